@@ -1,0 +1,157 @@
+"""A catalog folder that jobs can append to and rewrite safely.
+
+Plain Parquet folders give no atomic multi-table change, and no table-format
+package is assumed.  The folder therefore keeps each table as a list of
+immutable segments (each one ordinary Parquet written by Spark) and a commit
+log of empty marker files.  A commit writes all of its segments first and
+then one marker per table change; a version counts only once all of its
+markers exist, so a commit stopped half-way is ignored and its segments
+are never read.  Labels on commits let a restarted job see which of its
+steps are already done.
+
+Layout::
+
+    <root>/data/<table>/<segment>/part-*.parquet
+    <root>/_log/<version>.<i>.<k>.<action>.<table>.<segment-or-value>
+
+Actions: ``add`` appends a segment, ``replace`` makes a segment the whole
+table, ``issued`` records the highest generated id ever handed out.
+File operations go through the Hadoop FileSystem of the session, so the
+folder may live on any file system the cluster can reach.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from herbarium.model import CATALOG
+from herbarium.sources.tables import conform_schema, read_table
+
+_LABEL = re.compile(r"^[A-Za-z0-9_-]+$")
+
+
+@dataclass
+class _State:
+    segments: dict[str, list[str]] = field(default_factory=dict)
+    issued: dict[str, int] = field(default_factory=dict)
+    labels: set[str] = field(default_factory=set)
+    version: int = 0
+
+
+class CatalogStore:
+    """The five catalog tables (and any side tables) kept under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._Path(f"{self.root}/_log"))
+
+    # -- log -----------------------------------------------------------------
+    def _state(self) -> _State:
+        entries: dict[int, list[tuple[int, int, str, str, str]]] = {}
+        for status in self._fs.listStatus(self._Path(f"{self.root}/_log")):
+            parts = status.getPath().getName().split(".")
+            if len(parts) != 6:
+                continue
+            version, i, k, action, table, value = parts
+            entries.setdefault(int(version), []).append((int(i), int(k), action, table, value))
+        state = _State()
+        for version in sorted(entries):
+            marks = entries[version]
+            if len({m[0] for m in marks}) != marks[0][1]:
+                continue  # an incomplete commit: ignored
+            state.version = version
+            for _, _, action, table, value in sorted(marks):
+                if action == "add":
+                    state.segments.setdefault(table, []).append(value)
+                elif action == "replace":
+                    state.segments[table] = [value]
+                elif action == "issued":
+                    state.issued[table] = max(state.issued.get(table, 0), int(value))
+                elif action == "label":
+                    state.labels.add(value)
+        return state
+
+    def has_label(self, label: str) -> bool:
+        return label in self._state().labels
+
+    def issued_high_water(self, table: str) -> int:
+        return self._state().issued.get(table, 0)
+
+    # -- reads ---------------------------------------------------------------
+    def exists(self, table: str) -> bool:
+        return table in self._state().segments
+
+    def read(self, table: str, schema=None) -> DataFrame:
+        """All committed segments of a table as one DataFrame."""
+        spec_schema = schema or (CATALOG[table].schema if table in CATALOG else None)
+        segments = self._state().segments.get(table, [])
+        if not segments:
+            if spec_schema is None:
+                raise KeyError(f"table {table!r} has no committed rows and no declared schema")
+            return self.spark.createDataFrame([], spec_schema)
+        paths = [f"{self.root}/data/{table}/{s}" for s in segments]
+        df = self.spark.read.parquet(*paths)
+        return conform_schema(df, spec_schema, table) if spec_schema is not None else df
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in CATALOG}
+
+    # -- writes --------------------------------------------------------------
+    def write_segment(self, table: str, df: DataFrame) -> str:
+        """Write one frame as a new, not yet visible segment of a table; returns its name."""
+        segment = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.root}/data/{table}/{segment}")
+        return segment
+
+    def publish(self, changes: list[tuple[str, str, str]], label: str | None = None) -> None:
+        """Make written segments visible in one new version.
+
+        ``changes`` holds (action, table, segment-or-value) entries.  One
+        empty marker file is created per entry; a reader accepts the version
+        only when all of them exist.
+        """
+        if label is not None:
+            if not _LABEL.match(label):
+                raise ValueError(f"commit label must match {_LABEL.pattern}: {label!r}")
+            changes = [*changes, ("label", "_", label)]
+        if not changes:
+            return
+        log = self._Path(f"{self.root}/_log")
+        taken = {s.getPath().getName().split(".")[0] for s in self._fs.listStatus(log)}
+        version = self._state().version + 1
+        while f"{version:012d}" in taken:
+            version += 1
+        k = len(changes)
+        for i, (action, table, value) in enumerate(changes):
+            name = f"{version:012d}.{i}.{k}.{action}.{table}.{value}"
+            if not self._fs.createNewFile(self._Path(f"{self.root}/_log/{name}")):
+                raise RuntimeError(f"another writer committed version {version} of {self.root}")
+
+    def commit(
+        self,
+        appends: dict[str, DataFrame] | None = None,
+        replaces: dict[str, DataFrame] | None = None,
+        issued: dict[str, int] | None = None,
+        label: str | None = None,
+    ) -> None:
+        """Write every frame as a new segment, in the order given, then publish them together."""
+        changes: list[tuple[str, str, str]] = []
+        for action, frames in (("add", appends or {}), ("replace", replaces or {})):
+            for table, df in frames.items():
+                changes.append((action, table, self.write_segment(table, df)))
+        for table, value in (issued or {}).items():
+            changes.append(("issued", table, str(int(value))))
+        self.publish(changes, label)
+
+    def seed(self, data_dir: str, tables: tuple[str, ...] = tuple(CATALOG)) -> None:
+        """Copy stored tables from a data folder into the catalog as its first version."""
+        frames = {name: read_table(self.spark, data_dir, name) for name in tables}
+        self.commit(replaces=frames, label="seed")
