@@ -78,22 +78,22 @@ def request_time_of_day(c: Column | str) -> Column:
     return (hh != "") & ~midnight
 
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
-
-
-@F.pandas_udf(T.StringType())
-def _fold_udf(names: pd.Series) -> pd.Series:
-    return names.map(_fold)
-
-
 def folded_name(c: Column | str) -> Column:
     """Loose form of a person's name for clustering spellings.
 
     Canonical decomposition, combining marks removed, lower case, runs of
     spaces collapsed to one and leading and trailing spaces removed.
     """
-    return F.trim(F.regexp_replace(_fold_udf(_col(c)), " +", " "))
+
+    # Defined here so Spark ships the function itself to the Python workers.
+    @F.pandas_udf(T.StringType())
+    def strip_marks(names: pd.Series) -> pd.Series:
+        def fold(text):
+            if text is None:
+                return None
+            decomposed = unicodedata.normalize("NFD", text)
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+
+        return names.map(fold)
+
+    return F.trim(F.regexp_replace(strip_marks(_col(c)), " +", " "))

@@ -44,7 +44,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stored gathering rows to the gathering table again, by position, without key checks."""
     store = seeded_store(spark, data_dir, "append")
     source = store.read("gathering")
-    append_by_position(store, "gathering", source.checkpoint(eager=True))
+    append_by_position(store, "gathering", source)
     return store.read("gathering")
 
 
@@ -115,7 +115,7 @@ def insert_specimen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = store.tables()
     judged = requests.apply_specimen_requests(
         read_source(spark, data_dir, "specimen_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
-    ).checkpoint(eager=True)
+    )
     inserted = judged.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns)
     store.commit(appends={"specimen": inserted})
     return judged.select("request_id", "status", "specimen_id")
@@ -126,7 +126,7 @@ def insert_taxon_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "insert-taxon")
     judged = requests.apply_taxon_requests(
         read_source(spark, data_dir, "taxon_requests"), store.read("taxon")
-    ).checkpoint(eager=True)
+    )
     inserted = judged.where(F.col("status") == "inserted").select(*CATALOG["taxon"].columns)
     store.commit(appends={"taxon": inserted})
     return judged.select("request_id", "status", "taxon_id")
@@ -141,7 +141,7 @@ def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["gathering"],
         tables["gathering_responsible"],
         tables["site"],
-    ).checkpoint(eager=True)
+    )
     start = max(high_water(tables["gathering"], "gathering_id"), store.issued_high_water("gathering"))
     inserted = assign_keys(
         judged.where(F.col("status") == "inserted").select("request_id", *requests.GATHERING_KEY),
@@ -165,9 +165,37 @@ def apply_removal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = store.tables()
     plan = requests.plan_removals(
         read_source(spark, data_dir, "removal_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
-    ).checkpoint(eager=True)
+    )
     specimen, taxon, gathering = requests.survivors_after_removals(
         plan, tables["specimen"], tables["taxon"], tables["gathering"]
     )
     store.commit(replaces={"specimen": specimen, "taxon": taxon, "gathering": gathering})
     return plan.select("request_id", "status", "rows_deleted")
+
+
+APPEND_ROWS_SQL = """
+SELECT gathering_id, gathering_date, gathering_responsible_id, site_id FROM gathering
+UNION ALL
+SELECT gathering_id, gathering_date, gathering_responsible_id, site_id FROM gathering
+"""
+
+INSERT_TAXON_REQUESTS_SQL = """
+WITH c AS (
+  SELECT request_id, requested_at,
+         CASE WHEN regexp_full_match(trim(taxon_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(taxon_id) AS BIGINT) END AS tid,
+         coalesce(length(rtrim(kingdom_name)) <= 50, true) AND coalesce(length(rtrim(phylum_division_name)) <= 50, true)
+         AND coalesce(length(rtrim(class_name)) <= 50, true) AND coalesce(length(rtrim(order_name)) <= 50, true)
+         AND coalesce(length(rtrim(family_name)) <= 50, true) AND coalesce(length(rtrim(genus_name)) <= 50, true)
+         AND coalesce(length(rtrim(species_name)) <= 50, true) AND coalesce(length(rtrim(scientific_name)) <= 250, true)
+         AS fits
+  FROM taxon_requests),
+f AS (SELECT *, tid IS NOT NULL AND fits AS valid,
+             tid IN (SELECT taxon_id FROM taxon WHERE taxon_id IS NOT NULL) AS stored FROM c)
+SELECT request_id,
+       CASE WHEN NOT valid THEN 'rejected'
+            WHEN stored THEN 'duplicate'
+            WHEN row_number() OVER (PARTITION BY tid, valid, stored ORDER BY requested_at, request_id) > 1 THEN 'duplicate'
+            ELSE 'inserted' END AS status,
+       tid AS taxon_id
+FROM f
+"""

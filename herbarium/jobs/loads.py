@@ -16,6 +16,7 @@ from herbarium.model import TAXON_NAMES
 from herbarium.operators import cleaning
 from herbarium.operators.keys import assign_keys, high_water
 from herbarium.plans import loads
+from herbarium.session import materialize
 from herbarium.sources.tables import read_catalog_tables, read_table
 
 
@@ -24,8 +25,8 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows checkpointed once, for jobs that read them in several actions."""
-    return _clean(spark, data_dir).checkpoint(eager=True)
+    """Cleaned rows written once, for jobs that read them in several actions."""
+    return materialize(_clean(spark, data_dir))
 
 
 def load_taxon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +53,12 @@ def _plan(spark: SparkSession, data_dir: str) -> loads.CatalogDelta:
 
 def load_gathering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collecting events of the import not stored yet, with new ids."""
-    return _plan(spark, data_dir).gathering
+    return _plan(spark, data_dir).additions()["gathering"]
 
 
 def load_specimen(spark: SparkSession, data_dir: str) -> DataFrame:
     """New specimen facts, each resolved to a taxon and exactly one gathering."""
-    return _plan(spark, data_dir).specimen
+    return _plan(spark, data_dir).additions()["specimen"]
 
 
 def normalize_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def normalize_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_load_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every staged specimen_id, whether the load adds it or the first reason it does not."""
     delta = _plan(spark, data_dir)
-    return loads.staging_outcome(staging(spark, data_dir), delta)
+    return loads.staging_outcome(staging(spark, data_dir), delta).drop(loads.BATCH)
 
 
 def load_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:

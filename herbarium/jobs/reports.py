@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herbarium.functions import match_key
+from herbarium.functions import match_key, request_time_of_day
 from herbarium.jobs.staging import staging
 from herbarium.model import RANKS, STAGING_COLUMNS, STAGING_SCHEMA, TAXON_NAMES
 from herbarium.operators import cleaning
 from herbarium.operators.constraints import union_all
+from herbarium.plans import requests
 from herbarium.plans.catalog_views import denormalize
-from herbarium.sources.tables import read_catalog_tables, read_table
+from herbarium.sources.tables import read_catalog_tables, read_source, read_table
 
 
 def denormalize_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,3 +360,129 @@ def lookup_gatherings_by_date_site(spark: SparkSession, data_dir: str, gathering
     if gathering_date is None and site_id is None:
         gathering_date, site_id = first_gathering_place(gathering)
     return gatherings_at(gathering, gathering_date, site_id)
+
+
+def conform_specimen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimen insert requests with ids converted to integers and a validity flag."""
+    return requests.conform_specimen_requests(read_source(spark, data_dir, "specimen_requests")).select(
+        "request_id", "specimen_id", "taxon_id", "gathering_id", "specimen_description", "specimen_cost", "valid"
+    )
+
+
+def conform_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gathering insert requests with date and ids converted and a validity flag."""
+    return requests.conform_gathering_requests(read_source(spark, data_dir, "gathering_requests")).select(
+        "request_id", "gathering_date", "gathering_responsible_id", "site_id", "valid"
+    )
+
+
+def gathering_request_time_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid gathering requests with a time of day whose key already names stored gatherings."""
+    conformed = requests.conform_gathering_requests(read_source(spark, data_dir, "gathering_requests"))
+    timed = conformed.where(F.col("valid") & request_time_of_day("date_text"))
+    stored = (
+        read_table(spark, data_dir, "gathering")
+        .where(F.col("gathering_id").isNotNull())
+        .select("gathering_id", *requests.GATHERING_KEY)
+        .distinct()
+        .groupBy(*requests.GATHERING_KEY)
+        .agg(F.array_sort(F.collect_list("gathering_id")).alias("matching_ids"))
+    )
+    return timed.join(stored, requests.GATHERING_KEY).select("request_id", "date_text", "matching_ids")
+
+
+RESPONSIBLE_NAME_VARIANTS_SQL = """
+WITH sp AS (SELECT gathering_responsible AS s, count(*) AS n FROM specimen_staging
+            WHERE gathering_responsible IS NOT NULL GROUP BY 1)
+SELECT rtrim(lower(s)) AS match_key, list_sort(list(s)) AS spellings, CAST(sum(n) AS BIGINT) AS rows
+FROM sp GROUP BY 1 HAVING count(*) >= 2
+"""
+
+MATCH_RESPONSIBLE_NAMES_SQL = """
+WITH sp AS (SELECT gathering_responsible AS spelling, count(*) AS rows FROM specimen_staging
+            WHERE gathering_responsible IS NOT NULL GROUP BY 1),
+     st AS (SELECT rtrim(lower(name)) AS k, list_sort(list(DISTINCT gathering_responsible_id)) AS ids
+            FROM gathering_responsible WHERE name IS NOT NULL AND gathering_responsible_id IS NOT NULL GROUP BY 1)
+SELECT spelling, rtrim(lower(spelling)) AS match_key, coalesce(st.ids, CAST([] AS BIGINT[])) AS stored_ids, rows
+FROM sp LEFT JOIN st ON st.k = rtrim(lower(spelling))
+"""
+
+IMPORT_BATCH_SUMMARY_SQL = """
+WITH base AS (
+  SELECT import_batch, count(*) AS rows,
+         count(*) FILTER (WHERE specimen_id IS NULL OR taxon_id IS NULL OR specimen_cost IS NULL OR gathering_date IS NULL
+                          OR gathering_responsible IS NULL OR latitude IS NULL OR longitude IS NULL
+                          OR site_description IS NULL) AS incomplete,
+         count(specimen_id) AS with_id,
+         count(*) FILTER (WHERE imported_at < CAST(date_add(DATE '2007-01-01', to_months(CAST(import_batch - 1 AS INTEGER))) AS TIMESTAMP)) AS late,
+         min(imported_at) AS min_imported_at, max(imported_at) AS max_imported_at
+  FROM specimen_staging GROUP BY 1),
+ids AS (SELECT DISTINCT import_batch, specimen_id FROM specimen_staging WHERE specimen_id IS NOT NULL),
+firsts AS (SELECT specimen_id, min(import_batch) AS f FROM ids GROUP BY 1),
+stored AS (SELECT DISTINCT specimen_id FROM specimen WHERE specimen_id IS NOT NULL),
+per AS (SELECT ids.import_batch, count(*) AS specimens,
+               count(*) FILTER (WHERE firsts.f < ids.import_batch) AS seen_before,
+               count(stored.specimen_id) AS stored
+        FROM ids JOIN firsts USING (specimen_id) LEFT JOIN stored USING (specimen_id) GROUP BY 1)
+SELECT base.import_batch, rows, incomplete, coalesce(specimens, 0) AS specimens,
+       with_id - coalesce(specimens, 0) AS extra_copies, coalesce(seen_before, 0) AS seen_before,
+       coalesce(stored, 0) AS stored, late, min_imported_at, max_imported_at
+FROM base LEFT JOIN per USING (import_batch)
+"""
+
+GATHERINGS_PER_RESPONSIBLE_YEAR_SQL = """
+WITH g AS (SELECT DISTINCT gathering_id, gathering_responsible_id, CAST(year(gathering_date) AS INTEGER) AS year
+           FROM gathering WHERE gathering_id IS NOT NULL),
+     s AS (SELECT DISTINCT specimen_id, gathering_id FROM specimen WHERE specimen_id IS NOT NULL),
+     n AS (SELECT gathering_responsible_id, min(name) AS name FROM gathering_responsible GROUP BY 1)
+SELECT g.gathering_responsible_id, g.year, n.name, count(DISTINCT g.gathering_id) AS gatherings,
+       count(DISTINCT s.specimen_id) AS specimens
+FROM g LEFT JOIN s ON s.gathering_id = g.gathering_id
+       LEFT JOIN n ON n.gathering_responsible_id = g.gathering_responsible_id
+GROUP BY 1, 2, 3
+"""
+
+TAXONOMY_RANK_CONFLICTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT kingdom_name, phylum_division_name, class_name, order_name, family_name, genus_name, species_name FROM taxon
+  UNION ALL
+  SELECT kingdom_name, phylum_division_name, class_name, order_name, family_name, genus_name, species_name
+  FROM specimen_staging
+  WHERE specimen_id IS NOT NULL AND taxon_id IS NOT NULL AND specimen_cost IS NOT NULL AND gathering_date IS NOT NULL
+    AND gathering_responsible IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND site_description IS NOT NULL),
+p AS (
+  SELECT 'genus_name' AS rank, genus_name AS name, family_name AS parent FROM r
+  UNION ALL SELECT 'family_name', family_name, order_name FROM r
+  UNION ALL SELECT 'order_name', order_name, class_name FROM r
+  UNION ALL SELECT 'class_name', class_name, phylum_division_name FROM r
+  UNION ALL SELECT 'phylum_division_name', phylum_division_name, kingdom_name FROM r),
+d AS (SELECT DISTINCT * FROM p WHERE name IS NOT NULL AND parent IS NOT NULL)
+SELECT rank, name, list_sort(list(parent)) AS parents FROM d GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+DENORMALIZE_CATALOG_SQL = """
+SELECT s.specimen_id, s.specimen_description, s.specimen_cost, s.taxon_id,
+       t.kingdom_name, t.phylum_division_name, t.class_name, t.order_name, t.family_name, t.genus_name,
+       t.species_name, t.scientific_name, s.gathering_id, g.gathering_date, g.gathering_responsible_id,
+       r.name AS gathering_responsible, g.site_id, si.latitude, si.longitude, si.site_description
+FROM (SELECT DISTINCT * FROM specimen) s
+LEFT JOIN (SELECT DISTINCT * FROM taxon) t ON s.taxon_id = t.taxon_id
+LEFT JOIN (SELECT DISTINCT * FROM gathering) g ON s.gathering_id = g.gathering_id
+LEFT JOIN (SELECT DISTINCT * FROM gathering_responsible) r ON g.gathering_responsible_id = r.gathering_responsible_id
+LEFT JOIN (SELECT DISTINCT * FROM site) si ON g.site_id = si.site_id
+"""
+
+READ_CATALOG_TABLE_SQL = """
+SELECT gathering_id, gathering_date, gathering_responsible_id, site_id FROM gathering
+"""
+
+CONFORM_SPECIMEN_REQUESTS_SQL = """
+WITH c AS (
+  SELECT request_id,
+         CASE WHEN regexp_full_match(trim(specimen_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(specimen_id) AS BIGINT) END AS specimen_id,
+         CASE WHEN regexp_full_match(trim(taxon_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(taxon_id) AS BIGINT) END AS taxon_id,
+         CASE WHEN regexp_full_match(trim(gathering_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(gathering_id) AS BIGINT) END AS gathering_id,
+         specimen_description, specimen_cost
+  FROM specimen_requests)
+SELECT *, specimen_id IS NOT NULL AND taxon_id IS NOT NULL AND gathering_id IS NOT NULL AS valid FROM c
+"""

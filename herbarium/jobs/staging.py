@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herbarium.model import STAGING_COLUMNS
+from herbarium.model import REQUIRED_FIELDS, STAGING_COLUMNS
 from herbarium.operators import cleaning
 from herbarium.sources.tables import read_staging, table_path
 
@@ -104,3 +104,18 @@ def duplicate_specimen_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("rows") >= 2)
     )
+
+
+_COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_FIELDS)
+
+DROP_INCOMPLETE_ROWS_SQL = f"SELECT * FROM specimen_staging WHERE {_COMPLETE_SQL}"
+
+QUARANTINE_INCOMPLETE_ROWS_SQL = (
+    "SELECT *, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in REQUIRED_FIELDS)
+    + f"], lambda x: x IS NOT NULL) AS missing_fields FROM specimen_staging WHERE NOT ({_COMPLETE_SQL})"
+)
+
+READ_STAGING_TYPED_SQL = f"SELECT {', '.join(STAGING_COLUMNS)} FROM specimen_staging"
+
+PROJECT_ENTITY_COLUMNS_SQL = "SELECT site_id, latitude, longitude, site_description FROM specimen_staging"

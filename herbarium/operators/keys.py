@@ -1,10 +1,11 @@
 """Generated keys: dense numbering after a stored high-water mark.
 
-A global ``row_number()`` would pull every row through one task.  Instead the
-rows are range-partitioned and sorted by the natural key, each row records its
-partition and position, the numbered frame is checkpointed so that positions
-cannot change on recomputation, and only the per-partition row counts (one
-row per partition) travel to the driver to become offsets.
+A global ``row_number()`` would pull every row through one task.  Instead each
+row keeps the partition it already lives in, partitions are sorted by the
+natural key, each row records its position, the numbered frame is
+written once to the shared checkpoint folder so that positions cannot change on recomputation, and only the
+per-partition row counts (one row per partition) travel to the driver to
+become offsets.  No extra shuffle or sampling pass is needed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herbarium.session import checkpoint_dir
+from herbarium.session import materialize
 
 
 def high_water(df: DataFrame, key: str) -> int:
@@ -24,18 +25,16 @@ def high_water(df: DataFrame, key: str) -> int:
 
 
 def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: int) -> DataFrame:
-    """Add ``key`` numbering the rows start+1 .. start+n in ``order``.
+    """Add ``key`` numbering the rows start+1 .. start+n, each id used once.
 
-    The result is materialized in the checkpoint folder, so the ids it holds
-    are fixed for every later action on it.
+    Within a partition ids follow ``order``; which partition gets the lower
+    ids follows the partition index.  The result is written once to the
+    checkpoint folder, so the ids it holds are fixed for every later action.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    positioned = (
-        df.orderBy(*order)
+    positioned = materialize(
+        df.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = sorted(
         (r["_part"], r["n"]) for r in positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -19,111 +19,191 @@ from pyspark.sql import types as T
 from herbarium.model import LOAD_ORDER, REFERENCES
 from herbarium.operators import cleaning, constraints
 from herbarium.plans import loads
+from herbarium.session import materialize
 from herbarium.sources.catalog_store import CatalogStore
 
 log = logging.getLogger(__name__)
 
-REPORT_TABLE = "load_report"
 OUTCOME_TABLE = "load_outcome"
+# Partition column of the written deltas: the batch that adds each row.
+PARTITION = "load_batch"
 WITHHELD_TABLE = "load_withheld"
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("load_label", T.StringType()),
-        T.StructField("import_batch", T.IntegerType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("rows_added", T.LongType()),
-    ]
-)
 
 
 class LoadRejected(RuntimeError):
     """A delta broke a catalog rule; nothing was written."""
 
 
+def _tagged_keys(frames: dict[str, DataFrame], columns: dict[str, str]) -> DataFrame:
+    return constraints.union_all(
+        [
+            frames[name].select(F.lit(name).alias("table_name"), F.col(col).cast("bigint").alias("key"))
+            for name, col in columns.items()
+        ]
+    )
+
+
 def validate_delta(stored: dict[str, DataFrame], delta: loads.CatalogDelta) -> None:
     """Check keys, references and mandatory values of the rows about to be appended.
 
-    All checks run as one job.  The loads build deltas that satisfy them, so
-    a failure means the stored catalog or the plan is broken, and the load
-    stops before any write.
+    All rules run as one job over three tagged unions (new keys, parent
+    keys, references), so the cost is a few shuffles whatever the number of
+    tables.  The loads build deltas that satisfy the rules, so a failure
+    means the stored catalog or the plan is broken, and the load stops
+    before any write.
     """
     added = delta.additions()
-    after = {name: stored[name].unionByName(added[name]) for name in LOAD_ORDER}
-    problems = []
-    for name in LOAD_ORDER:
-        pk = constraints.CATALOG[name].primary_key
-        new_keys = added[name].select(pk)
-        clash = after[name].select(pk).join(new_keys, pk, "left_semi").groupBy(pk).count().where("count > 1")
-        problems.append(clash.select(F.lit(f"primary key {name}.{pk}").alias("problem")))
-        nulls = added[name].where(~cleaning.is_complete(constraints.CATALOG[name].not_null))
-        problems.append(nulls.select(F.lit(f"NULL in a mandatory column of {name}").alias("problem")))
-    for ref in REFERENCES:
-        orphans = constraints.dangling_references(added[ref.child], after[ref.parent], ref)
-        problems.append(orphans.select(F.lit(f"reference {ref.name}").alias("problem")))
-    found = constraints.union_all(problems).distinct().collect()
+    pks = {name: constraints.CATALOG[name].primary_key for name in LOAD_ORDER}
+    new_keys = _tagged_keys(added, pks)
+    stored_keys = _tagged_keys(stored, pks).where(F.col("key").isNotNull()).distinct()
+
+    repeated = (
+        new_keys.groupBy("table_name", "key")
+        .count()
+        .where("count > 1 OR key IS NULL")
+        .select(F.concat(F.lit("repeated or NULL new key in "), "table_name").alias("problem"))
+    )
+    clashes = new_keys.join(stored_keys, ["table_name", "key"], "left_semi").select(
+        F.concat(F.lit("new key already stored in "), "table_name").alias("problem")
+    )
+    parents = stored_keys.unionByName(new_keys)
+    refs = constraints.union_all(
+        [
+            added[r.child].select(
+                F.lit(r.parent).alias("table_name"), F.col(r.column).cast("bigint").alias("key"), F.lit(r.name).alias("ref")
+            )
+            for r in REFERENCES
+        ]
+    )
+    orphans = refs.join(parents, ["table_name", "key"], "left_anti").select(
+        F.concat(F.lit("dangling or NULL reference "), "ref").alias("problem")
+    )
+    nulls = constraints.union_all(
+        [
+            added[name].where(~cleaning.is_complete(constraints.CATALOG[name].not_null)).select(
+                F.lit(f"NULL in a mandatory column of {name}").alias("problem")
+            )
+            for name in LOAD_ORDER
+        ]
+    )
+    found = repeated.unionByName(clashes).unionByName(orphans).unionByName(nulls).distinct().collect()
     if found:
         raise LoadRejected("; ".join(sorted(r["problem"] for r in found)))
 
 
-def load_import(
-    store: CatalogStore, staging: DataFrame, label: str, import_batch: int | None = None
-) -> dict[str, int] | None:
-    """Load one staging import into the store; returns rows added per table.
+def _write_load(
+    store: CatalogStore, staging: DataFrame, batch: str | None, labels: dict[int, str]
+) -> dict[int, dict[str, int]]:
+    """Plan every batch in one pass, write each delta once, then publish batch by batch.
 
-    Returns None when the label was already committed (the load is done).
+    ``batch`` names the staging column that splits the import (None: one
+    load, batch 0).  Each batch is published as its own labelled commit in
+    ascending order, parents before children inside it; a restart plans only
+    the batches whose labels are missing, against the catalog as the
+    committed batches left it.
     """
-    if store.has_label(label):
-        return None
+    spark = staging.sparkSession
     stored = store.tables()
-    clean, counts = cleaning.clean_staging_observed(staging)
-    clean = clean.checkpoint(eager=True)
+    batch_col = F.col(batch) if batch else F.lit(0)
+    keyed = staging.withColumn(PARTITION, batch_col.cast("int"))
+    clean = materialize(loads.clean_batches(keyed, PARTITION))
     issued = {name: store.issued_high_water(name) for name in ("gathering_responsible", "gathering")}
-    delta = loads.plan_catalog_load(clean, stored, issued)
+    delta = loads.plan_batched_load(clean, stored, issued)
+
     additions = {
-        name: df.checkpoint(eager=True) if name in ("taxon", "site", "specimen") else df
-        for name, df in delta.additions().items()
+        name: df.withColumnRenamed(loads.BATCH, PARTITION) for name, df in delta.additions(with_batch=True).items()
     }
-    delta.taxon, delta.site, delta.specimen = additions["taxon"], additions["site"], additions["specimen"]
-    validate_delta(stored, delta)
-
-    changes: list[tuple[str, str, str]] = []
-    added: dict[str, int] = {}
-    for name in LOAD_ORDER:
-        obs = Observation(f"{label}-{name}")
-        changes.append(("add", name, store.write_segment(name, additions[name].observe(obs, F.count(F.lit(1)).alias("n")))))
-        added[name] = int(obs.get["n"])
-    spark = staging.sparkSession
-    outcome = loads.staging_outcome(staging, delta).withColumn("load_label", F.lit(label))
-    changes.append(("add", OUTCOME_TABLE, store.write_segment(OUTCOME_TABLE, outcome)))
-    withheld = delta.withheld_taxon.select(
-        F.lit("taxon").alias("table_name"), F.col("taxon_id").alias("id"), "versions", "within_limits"
-    ).unionByName(
-        delta.withheld_site.select(F.lit("site").alias("table_name"), F.col("site_id").alias("id"), "versions", "within_limits")
-    ).withColumn("load_label", F.lit(label))
-    changes.append(("add", WITHHELD_TABLE, store.write_segment(WITHHELD_TABLE, withheld)))
-    report = spark.createDataFrame(
-        [(label, import_batch, name, added[name]) for name in LOAD_ORDER], REPORT_SCHEMA
+    segments = {name: store.write_partitioned(name, additions[name], PARTITION) for name in LOAD_ORDER}
+    written = {}
+    for name, parts in segments.items():
+        schema = T.StructType([*constraints.CATALOG[name].schema.fields, T.StructField(PARTITION, T.IntegerType())])
+        if parts:
+            base = store.segment_path(name, next(iter(parts.values())).split("+")[0])
+            written[name] = spark.read.schema(schema).parquet(base)
+        else:
+            written[name] = spark.createDataFrame([], schema)
+    check = loads.CatalogDelta(
+        taxon=written["taxon"],
+        gathering_responsible=written["gathering_responsible"],
+        site=written["site"],
+        gathering=written["gathering"],
+        specimen=written["specimen"],
+        withheld_taxon=delta.withheld_taxon,
+        withheld_site=delta.withheld_site,
+        outcome_rows=delta.outcome_rows,
+        starts=delta.starts,
     )
-    changes.append(("add", REPORT_TABLE, store.write_segment(REPORT_TABLE, report)))
-    marks = {
-        "gathering_responsible": delta.gathering_responsible.agg(F.max("gathering_responsible_id")).first()[0],
-        "gathering": delta.gathering.agg(F.max("gathering_id")).first()[0],
-    }
-    changes += [("issued", name, str(int(v))) for name, v in marks.items() if v is not None]
-    store.publish(changes, label)
-    log.info("load %s: cleaning %s, rows added %s", label, counts.as_dict(), added)
-    return added
+    validate_delta(stored, check)
+
+    outcome = loads.staging_outcome(keyed, delta, F.col(PARTITION)).withColumnRenamed(loads.BATCH, PARTITION)
+    outcome_parts = store.write_partitioned(OUTCOME_TABLE, outcome, PARTITION)
+    withheld = (
+        delta.withheld_taxon.select(
+            loads.BATCH, F.lit("taxon").alias("table_name"), F.col("taxon_id").alias("id"), "versions", "within_limits"
+        )
+        .unionByName(
+            delta.withheld_site.select(
+                loads.BATCH, F.lit("site").alias("table_name"), F.col("site_id").alias("id"), "versions", "within_limits"
+            )
+        )
+        .withColumnRenamed(loads.BATCH, PARTITION)
+    )
+    withheld_parts = store.write_partitioned(WITHHELD_TABLE, withheld, PARTITION)
+
+    keys = {"gathering_responsible": "gathering_responsible_id", "gathering": "gathering_id"}
+    stats = constraints.union_all(
+        [
+            written[name].groupBy(PARTITION).agg(
+                F.lit(name).alias("table_name"),
+                F.count(F.lit(1)).alias("n"),
+                (F.max(keys[name]) if name in keys else F.lit(None)).cast("bigint").alias("top"),
+            )
+            for name in LOAD_ORDER
+        ]
+    ).collect()
+    per_batch: dict[int, dict[str, int]] = {b: {name: 0 for name in LOAD_ORDER} for b in labels}
+    tops: dict[int, dict[str, int]] = {b: {} for b in labels}
+    for r in stats:
+        per_batch[r[PARTITION]][r["table_name"]] = int(r["n"])
+        if r["top"] is not None:
+            tops[r[PARTITION]][r["table_name"]] = int(r["top"])
+
+    for b in sorted(labels):
+        changes = [("add", name, segments[name][b]) for name in LOAD_ORDER if b in segments[name]]
+        changes += [("add", t, parts[b]) for t, parts in ((OUTCOME_TABLE, outcome_parts), (WITHHELD_TABLE, withheld_parts)) if b in parts]
+        changes += [("added", name, str(n)) for name, n in per_batch[b].items()]
+        changes += [("issued", name, str(top)) for name, top in tops[b].items()]
+        store.publish(changes, labels[b])
+        log.info("load %s: rows added %s", labels[b], per_batch[b])
+    return per_batch
+
+
+def load_import(store: CatalogStore, staging: DataFrame, label: str) -> dict[str, int] | None:
+    """Load one staging import into the store; returns rows added per table.
+
+    Returns None when the label was already committed (the load is done).
+    """
+    if store.has_label(label):
+        return None
+    return _write_load(store, staging, None, {0: label})[0]
 
 
 def load_report(store: CatalogStore) -> DataFrame:
-    return store.read(REPORT_TABLE, REPORT_SCHEMA)
+    """Rows added per labelled load and table, from the catalog's commit log."""
+    rows = [(label, table, n) for label, table, n in store.added_rows()]
+    schema = "load_label string, table_name string, rows_added bigint"
+    return store.spark.createDataFrame(rows, schema)
+
+
+def batch_label(prefix: str, batch: int) -> str:
+    return f"{prefix}-{batch:06d}"
 
 
 def replay_batches(store: CatalogStore, staging: DataFrame, prefix: str = "batch") -> DataFrame:
     """Load the import batch by batch in ascending import_batch order.
 
-    Each batch is one labelled load, so a replay stopped after any batch
+    Each batch is one labelled commit, so a replay stopped after any batch
     resumes with the next one, and replaying completed batches adds nothing.
     Returns rows added per (import_batch, table) over every batch loaded
     under ``prefix``.
@@ -131,10 +211,16 @@ def replay_batches(store: CatalogStore, staging: DataFrame, prefix: str = "batch
     batches = sorted(
         r[0] for r in staging.select("import_batch").where(F.col("import_batch").isNotNull()).distinct().collect()
     )
-    for batch in batches:
-        load_import(store, staging.where(F.col("import_batch") == batch), f"{prefix}-{batch:06d}", batch)
+    pending = {b: batch_label(prefix, b) for b in batches if not store.has_label(batch_label(prefix, b))}
+    if pending:
+        rows = staging.where(F.col("import_batch").isin(list(pending)))
+        _write_load(store, rows, "import_batch", pending)
     return (
         load_report(store)
         .where(F.col("load_label").startswith(f"{prefix}-"))
-        .select("import_batch", "table_name", "rows_added")
+        .select(
+            F.regexp_extract("load_label", r"-([0-9]+)$", 1).cast("int").alias("import_batch"),
+            "table_name",
+            "rows_added",
+        )
     )

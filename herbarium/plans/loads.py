@@ -14,15 +14,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herbarium.functions import match_key, trimmed_length
 from herbarium.model import RANK_LIMIT, RANKS, TAXON_NAMES, TEXT_LIMIT
+from herbarium.operators.cleaning import drop_incomplete, survivor_order
 from herbarium.operators.keys import assign_keys, high_water
+from herbarium.session import materialize
 
 GATHERING_KEY = ["gathering_date", "gathering_responsible_id", "site_id"]
 SITE_VALUES = ["latitude", "longitude", "site_description"]
+TAXON_LIMITS = {**{c: RANK_LIMIT for c in RANKS}, "scientific_name": TEXT_LIMIT}
+SITE_LIMITS = {"latitude": TEXT_LIMIT, "longitude": TEXT_LIMIT}
+
+# The import batch a row belongs to while loads are planned.
+BATCH = "_batch"
+# Stored rows are known from before the first batch.
+ALWAYS = -(2**31)
 
 
 def _within(limits: dict[str, int]):
@@ -32,45 +41,18 @@ def _within(limits: dict[str, int]):
     return cond
 
 
-def _single_version(clean: DataFrame, key: str, values: list[str], stored: DataFrame, limits: dict[str, int]):
-    """New keys and whether each has exactly one value set within limits.
-
-    Returns (accepted, withheld): accepted carries the key and its one value
-    set; withheld lists new keys held back, with the number of versions.
-    The distinct over (key, values) is aggregated map-side, so a key held by
-    a large share of the rows costs no more than one row per version after
-    the partial aggregate.
-    """
-    stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
-    versions = (
-        clean.where(F.col(key).isNotNull())
-        .select(key, *values)
-        .distinct()
-        .join(stored_keys, key, "left_anti")
-        .withColumn("_ok", _within(limits))
-    )
-    per_key = versions.groupBy(key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min(F.col("_ok").cast("int")).alias("_ok"),
-        *[F.first(c).alias(c) for c in values],
-    )
-    accepted = per_key.where((F.col("versions") == 1) & (F.col("_ok") == 1)).select(key, *values)
-    withheld = per_key.where((F.col("versions") > 1) | (F.col("_ok") == 0)).select(
-        key, "versions", (F.col("_ok") == 1).alias("within_limits")
-    )
-    return accepted, withheld
-
-
 def load_taxon(clean: DataFrame, taxon: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New taxa with one consistent name set within limits, and the withheld ids."""
-    limits = {**{c: RANK_LIMIT for c in RANKS}, "scientific_name": TEXT_LIMIT}
-    return _single_version(clean, "taxon_id", list(TAXON_NAMES), taxon, limits)
+    one = clean.withColumn(BATCH, F.lit(0))
+    added, withheld = _first_accepted(one, "taxon_id", list(TAXON_NAMES), taxon, TAXON_LIMITS)
+    return added.drop(BATCH), withheld.drop(BATCH)
 
 
 def load_site(clean: DataFrame, site: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New sites with one consistent coordinate and description set, and the withheld ids."""
-    limits = {"latitude": TEXT_LIMIT, "longitude": TEXT_LIMIT}
-    return _single_version(clean, "site_id", SITE_VALUES, site, limits)
+    one = clean.withColumn(BATCH, F.lit(0))
+    added, withheld = _first_accepted(one, "site_id", SITE_VALUES, site, SITE_LIMITS)
+    return added.drop(BATCH), withheld.drop(BATCH)
 
 
 def stored_responsible_keys(responsible: DataFrame) -> DataFrame:
@@ -99,76 +81,33 @@ def new_responsible_names(clean: DataFrame, responsible: DataFrame) -> DataFrame
     return spellings.join(stored_responsible_keys(responsible), "responsible_key", "left_anti")
 
 
-def load_responsible(clean: DataFrame, responsible: DataFrame, floor: int = 0) -> DataFrame:
-    """New responsibles (responsible_key, gathering_responsible_id, name), ids after the stored maximum.
+def load_responsible(clean: DataFrame, responsible: DataFrame, start: int | None = None) -> DataFrame:
+    """New responsibles (responsible_key, gathering_responsible_id, name).
 
-    ``floor`` is the highest id ever issued, so ids of deleted rows are not reused.
+    Ids continue after ``start``, by default the highest stored id; a caller
+    that knows the highest id ever issued passes it, so deleted ids are not reused.
     """
     new = new_responsible_names(clean, responsible)
-    start = max(high_water(responsible, "gathering_responsible_id"), floor)
+    if start is None:
+        start = high_water(responsible, "gathering_responsible_id")
     return assign_keys(new, ["responsible_key"], "gathering_responsible_id", start)
 
 
-def resolvable_responsibles(responsible: DataFrame, added: DataFrame) -> DataFrame:
-    """Match key -> the one responsible id it resolves to, stored or just added.
-
-    A key held by several stored ids resolves to nothing.
-    """
-    stored = stored_responsible_keys(responsible).where(F.col("stored_ids") == 1)
-    return stored.select("responsible_key", "gathering_responsible_id").unionByName(
-        added.select("responsible_key", "gathering_responsible_id")
-    )
-
-
-def with_responsible_id(rows: DataFrame, resolvable: DataFrame) -> DataFrame:
-    """Inner join of rows to the id their responsible name resolves to."""
-    keyed = rows.withColumn("responsible_key", match_key("gathering_responsible"))
-    return keyed.join(resolvable, "responsible_key", "inner")
-
-
-def known_keys(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
-    return (
-        stored.select(key)
-        .where(F.col(key).isNotNull())
-        .unionByName(added.select(key))
-        .distinct()
-    )
-
-
 def new_gathering_candidates(rows_with_ids: DataFrame, gathering: DataFrame) -> DataFrame:
     """Distinct (date, responsible id, site) of the rows that no stored gathering has."""
     cands = rows_with_ids.where(F.col("site_id").isNotNull()).select(*GATHERING_KEY).distinct()
     return cands.join(gathering.select(*GATHERING_KEY), GATHERING_KEY, "left_anti")
 
 
-def load_gathering(
-    clean: DataFrame, resolvable: DataFrame, sites: DataFrame, gathering: DataFrame, floor: int = 0
-) -> DataFrame:
-    """New collecting events with generated ids after the stored maximum (and ``floor``)."""
-    rows = with_responsible_id(clean.where(F.col("site_id").isNotNull()), resolvable).join(
-        sites, "site_id", "left_semi"
-    )
-    new = new_gathering_candidates(rows, gathering)
-    start = max(high_water(gathering, "gathering_id"), floor)
-    return assign_keys(new, GATHERING_KEY, "gathering_id", start).select("gathering_id", *GATHERING_KEY)
-
-
-def gathering_keys(gathering: DataFrame, added: DataFrame) -> DataFrame:
-    """Natural key -> number of distinct gathering ids holding it and the smallest id."""
-    rows = (
-        gathering.select("gathering_id", *GATHERING_KEY)
-        .where(F.col("gathering_id").isNotNull())
-        .unionByName(added.select("gathering_id", *GATHERING_KEY))
-        .distinct()
-    )
-    return rows.groupBy(*GATHERING_KEY).agg(
-        F.count(F.lit(1)).alias("gathering_ids"), F.min("gathering_id").alias("gathering_id")
-    )
 
 
 @dataclass
 class CatalogDelta:
-    """Rows each table gains from one cleaned import, plus what was held back."""
+    """Rows each table gains from a cleaned import, plus what was held back.
+
+    Every frame carries ``_batch``: the import batch whose load adds (or
+    withholds) the row.  A single load uses one batch.
+    """
 
     taxon: DataFrame
     gathering_responsible: DataFrame
@@ -177,63 +116,191 @@ class CatalogDelta:
     specimen: DataFrame
     withheld_taxon: DataFrame
     withheld_site: DataFrame
-    outcome_rows: DataFrame  # one row per clean row with every test the specimen load makes
-
-    def additions(self) -> dict[str, DataFrame]:
-        return {
+    outcome_rows: DataFrame  # one row per (batch, clean row) with the first reason it is held back
+    starts: dict[str, int]  # generated ids of each table continue after these
+
+    def additions(self, with_batch: bool = False) -> dict[str, DataFrame]:
+        extra = [BATCH] if with_batch else []
+        cols = {
+            "taxon": ["taxon_id", *TAXON_NAMES],
+            "gathering_responsible": ["gathering_responsible_id", "name"],
+            "site": ["site_id", *SITE_VALUES],
+            "gathering": ["gathering_id", *GATHERING_KEY],
+            "specimen": ["specimen_id", "specimen_description", "specimen_cost", "taxon_id", "gathering_id"],
+        }
+        frames = {
             "taxon": self.taxon,
-            "gathering_responsible": self.gathering_responsible.select("gathering_responsible_id", "name"),
+            "gathering_responsible": self.gathering_responsible,
             "site": self.site,
             "gathering": self.gathering,
             "specimen": self.specimen,
         }
+        return {name: frames[name].select(*cols[name], *extra) for name in cols}
 
 
-def plan_catalog_load(
+def _first_accepted(clean: DataFrame, key: str, values: list[str], stored: DataFrame, limits: dict[str, int]):
+    """Per new key, the first batch with exactly one value set within limits.
+
+    Returns (added, withheld): added carries the key, its value set and the
+    batch that adds it; withheld lists (batch, key) pairs held back while
+    the key was still unknown, with the number of versions.
+    """
+    stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
+    versions = (
+        clean.where(F.col(key).isNotNull())
+        .select(BATCH, key, *values)
+        .distinct()
+        .join(stored_keys, key, "left_anti")
+        .withColumn("_ok", _within(limits))
+    )
+    per_batch = versions.groupBy(BATCH, key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min(F.col("_ok").cast("int")).alias("_ok"),
+        *[F.first(c).alias(c) for c in values],
+    )
+    good = (F.col("versions") == 1) & (F.col("_ok") == 1)
+    first = per_batch.where(good).groupBy(key).agg(F.min(BATCH).alias("_added"))
+    judged = per_batch.join(first, key, "left")
+    added = judged.where(F.col(BATCH) == F.col("_added")).select(key, *values, BATCH)
+    withheld = judged.where(F.col("_added").isNull() | (F.col(BATCH) < F.col("_added"))).select(
+        BATCH, key, "versions", (F.col("_ok") == 1).alias("within_limits")
+    )
+    return added, withheld
+
+
+def _known_from(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """Key -> the first batch at which it is known (stored keys: always)."""
+    return (
+        stored.select(key, F.lit(ALWAYS).alias("_from"))
+        .where(F.col(key).isNotNull())
+        .unionByName(added.select(key, F.col(BATCH).alias("_from")))
+        .groupBy(key)
+        .agg(F.min("_from").alias("_from"))
+    )
+
+
+def plan_batched_load(
     clean: DataFrame, stored: dict[str, DataFrame], issued: dict[str, int] | None = None
 ) -> CatalogDelta:
-    """Apply the five loads in order; each sees the rows the earlier ones add.
-
-    Responsible and gathering ids are materialized as they are generated,
-    so every later use sees the same numbering.  ``issued`` holds the
-    highest id ever handed out per generated key, when it is known.
+    """The five ordered loads for every import batch of ``clean`` at once.
+
+    ``clean`` holds one cleaned row per (``_batch``, specimen_id).  The
+    result equals loading the batches one after another in ascending order,
+    each seeing what earlier ones stored: a key is added by the first batch
+    in which it qualifies, and from then on counts as stored.  Computing all
+    batches in one plan replaces a sequence of small jobs by a few shuffles,
+    whatever the number of batches.  Generated ids grow with the batch, as
+    they would in sequence.
     """
     issued = issued or {}
-    taxon_new, taxon_withheld = load_taxon(clean, stored["taxon"])
-    responsible_new = load_responsible(
-        clean, stored["gathering_responsible"], issued.get("gathering_responsible", 0)
-    )
-    site_new, site_withheld = load_site(clean, stored["site"])
+    starts = {}
+    for name, key in (("gathering_responsible", "gathering_responsible_id"), ("gathering", "gathering_id")):
+        known = issued.get(name)
+        starts[name] = known if known is not None else high_water(stored[name], key)
+
+    taxon_new, taxon_withheld = _first_accepted(clean, "taxon_id", list(TAXON_NAMES), stored["taxon"], TAXON_LIMITS)
+    site_new, site_withheld = _first_accepted(clean, "site_id", SITE_VALUES, stored["site"], SITE_LIMITS)
 
-    resolvable = resolvable_responsibles(stored["gathering_responsible"], responsible_new)
-    taxa = known_keys(stored["taxon"], taxon_new, "taxon_id")
-    sites = known_keys(stored["site"], site_new, "site_id")
-    gathering_new = load_gathering(clean, resolvable, sites, stored["gathering"], issued.get("gathering", 0))
-    keys = gathering_keys(stored["gathering"], gathering_new)
+    stored_keys = stored_responsible_keys(stored["gathering_responsible"])
+    spellings = (
+        clean.select(BATCH, F.col("gathering_responsible").alias("name"))
+        .where(F.col("name").isNotNull() & (trimmed_length("name") <= TEXT_LIMIT))
+        .withColumn("responsible_key", match_key("name"))
+        .groupBy(BATCH, "responsible_key")
+        .agg(F.min("name").alias("name"))
+        .join(stored_keys, "responsible_key", "left_anti")
+    )
+    first_spelling = spellings.groupBy("responsible_key").agg(F.min(BATCH).alias("_added"))
+    responsible_rows = spellings.join(first_spelling, "responsible_key").where(F.col(BATCH) == F.col("_added"))
+    responsible_new = assign_keys(
+        responsible_rows.select(BATCH, "responsible_key", "name").repartitionByRange(BATCH, "responsible_key"),
+        [BATCH, "responsible_key"],
+        "gathering_responsible_id",
+        starts["gathering_responsible"],
+    )
 
-    stored_specimens = stored["specimen"].select("specimen_id").where(F.col("specimen_id").isNotNull()).distinct()
-    flagged = (
+    resolvable = (
+        stored_keys.where(F.col("stored_ids") == 1)
+        .select("responsible_key", "gathering_responsible_id", F.lit(ALWAYS).alias("_r_from"))
+        .unionByName(
+            responsible_new.select("responsible_key", "gathering_responsible_id", F.col(BATCH).alias("_r_from"))
+        )
+    )
+    sites = _known_from(stored["site"], site_new, "site_id").withColumnRenamed("_from", "_s_from")
+    taxa = _known_from(stored["taxon"], taxon_new, "taxon_id").withColumnRenamed("_from", "_t_from")
+
+    usable = (
+        clean.where(F.col("site_id").isNotNull())
+        .withColumn("responsible_key", match_key("gathering_responsible"))
+        .join(resolvable, "responsible_key")
+        .where(F.col(BATCH) >= F.col("_r_from"))
+        .join(sites, "site_id")
+        .where(F.col(BATCH) >= F.col("_s_from"))
+    )
+    candidates = usable.select(BATCH, *GATHERING_KEY).distinct().join(
+        stored["gathering"].select(*GATHERING_KEY), GATHERING_KEY, "left_anti"
+    )
+    first_use = candidates.groupBy(*GATHERING_KEY).agg(F.min(BATCH).alias(BATCH))
+    gathering_new = assign_keys(
+        first_use.repartitionByRange(BATCH, *GATHERING_KEY),
+        [BATCH, *GATHERING_KEY],
+        "gathering_id",
+        starts["gathering"],
+    ).select("gathering_id", *GATHERING_KEY, BATCH)
+
+    keys = (
+        stored["gathering"]
+        .select("gathering_id", *GATHERING_KEY)
+        .where(F.col("gathering_id").isNotNull())
+        .distinct()
+        .groupBy(*GATHERING_KEY)
+        .agg(F.count(F.lit(1)).alias("gathering_ids"), F.min("gathering_id").alias("gathering_id"))
+        .withColumn("_g_from", F.lit(ALWAYS))
+        .unionByName(
+            gathering_new.select(
+                *GATHERING_KEY, F.lit(1).cast("long").alias("gathering_ids"), "gathering_id", F.col(BATCH).alias("_g_from")
+            )
+        )
+    )
+    stored_specimens = (
+        stored["specimen"].select("specimen_id").where(F.col("specimen_id").isNotNull()).distinct()
+        .withColumn("_stored", F.lit(True))
+    )
+    checked = (
         clean.withColumn("responsible_key", match_key("gathering_responsible"))
-        .join(stored_specimens.withColumn("_stored", F.lit(True)), "specimen_id", "left")
-        .join(taxa.withColumn("_taxon_known", F.lit(True)), "taxon_id", "left")
-        .join(sites.withColumn("_site_known", F.lit(True)), "site_id", "left")
+        .join(stored_specimens, "specimen_id", "left")
+        .join(taxa, "taxon_id", "left")
+        .join(sites, "site_id", "left")
         .join(resolvable, "responsible_key", "left")
         .join(keys, GATHERING_KEY, "left")
-        .join(gathering_new.select(*GATHERING_KEY).withColumn("gathering_is_new", F.lit(True)), GATHERING_KEY, "left")
+    )
+    def known(since: str) -> Column:
+        return F.col(since).isNotNull() & (F.col(BATCH) >= F.col(since))
+
+    first_reason = (
+        F.when(F.col("_stored"), F.lit("stored"))
+        .when(F.col("site_id").isNull(), F.lit("no_site"))
+        .when(~known("_t_from"), F.lit("taxon_withheld"))
+        .when(~known("_s_from"), F.lit("site_withheld"))
+        .when(~known("_r_from"), F.lit("responsible_unresolved"))
+        .when((F.col("gathering_ids") == 1) & known("_g_from"), F.lit("loaded"))
+        .otherwise(F.lit("ambiguous_gathering"))
+    )
+    checked = checked.withColumn("_reason", first_reason)
+    first_load = checked.where(F.col("_reason") == "loaded").groupBy("specimen_id").agg(F.min(BATCH).alias("_loaded"))
+    outcome = materialize(
+        checked.join(first_load, "specimen_id", "left")
         .withColumn(
             "outcome",
-            F.when(F.col("_stored"), F.lit("stored"))
-            .when(F.col("site_id").isNull(), F.lit("no_site"))
-            .when(F.col("_taxon_known").isNull(), F.lit("taxon_withheld"))
-            .when(F.col("_site_known").isNull(), F.lit("site_withheld"))
-            .when(F.col("gathering_responsible_id").isNull(), F.lit("responsible_unresolved"))
-            .when(F.col("gathering_ids") == 1, F.lit("loaded"))
-            .otherwise(F.lit("ambiguous_gathering")),
+            F.when(F.col("_loaded").isNotNull() & (F.col(BATCH) > F.col("_loaded")), F.lit("stored")).otherwise(
+                F.col("_reason")
+            ),
         )
-        .withColumn("gathering_is_new", F.coalesce("gathering_is_new", F.lit(False)))
+        .withColumn("gathering_is_new", F.col("_g_from") != F.lit(ALWAYS))
+        .drop("_stored", "_t_from", "_s_from", "_r_from", "_g_from", "_reason", "_loaded")
     )
-    specimen_new = flagged.where(F.col("outcome") == "loaded").select(
-        "specimen_id", "specimen_description", "specimen_cost", "taxon_id", "gathering_id"
+    specimen_new = outcome.where(F.col("outcome") == "loaded").select(
+        "specimen_id", "specimen_description", "specimen_cost", "taxon_id", "gathering_id", BATCH
     )
     return CatalogDelta(
         taxon=taxon_new,
@@ -243,14 +310,41 @@ def plan_catalog_load(
         specimen=specimen_new,
         withheld_taxon=taxon_withheld,
         withheld_site=site_withheld,
-        outcome_rows=flagged,
+        outcome_rows=outcome,
+        starts=starts,
     )
 
 
-def staging_outcome(staging: DataFrame, delta: CatalogDelta) -> DataFrame:
-    """Per staged specimen_id (NULL included): its rows and the first reason it is held back."""
-    counts = staging.groupBy("specimen_id").agg(F.count(F.lit(1)).alias("staging_rows"))
-    outcomes = delta.outcome_rows.select("specimen_id", "outcome")
-    return counts.join(outcomes, "specimen_id", "left").select(
-        "specimen_id", F.coalesce("outcome", F.lit("incomplete")).alias("outcome"), "staging_rows"
+def plan_catalog_load(
+    clean: DataFrame, stored: dict[str, DataFrame], issued: dict[str, int] | None = None
+) -> CatalogDelta:
+    """The five ordered loads for one import; each sees the rows the earlier ones add.
+
+    ``issued`` holds the highest id ever handed out per generated key when
+    the caller tracks it; otherwise ids continue after the stored maximum.
+    """
+    return plan_batched_load(clean.withColumn(BATCH, F.lit(0)), stored, issued)
+
+
+def clean_batches(staging: DataFrame, batch: str = "import_batch") -> DataFrame:
+    """Cleaned rows of every import batch on its own: one per (batch, specimen_id)."""
+    w = Window.partitionBy(batch, "specimen_id").orderBy(*survivor_order(staging.columns))
+    return (
+        drop_incomplete(staging)
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
+        .withColumn(BATCH, F.col(batch))
+    )
+
+
+def staging_outcome(staging: DataFrame, delta: CatalogDelta, batch: Column | None = None) -> DataFrame:
+    """Per staged specimen_id (NULL included) and batch: its rows and the first reason it is held back."""
+    batch = batch if batch is not None else F.lit(0)
+    counts = staging.withColumn(BATCH, batch).groupBy(BATCH, "specimen_id").agg(
+        F.count(F.lit(1)).alias("staging_rows")
+    )
+    outcomes = delta.outcome_rows.select(BATCH, "specimen_id", "outcome")
+    return counts.join(outcomes, [BATCH, "specimen_id"], "left").select(
+        BATCH, "specimen_id", F.coalesce("outcome", F.lit("incomplete")).alias("outcome"), "staging_rows"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster deployment can override any of them.
 DEFAULT_CONF = {
@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -52,3 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a writing job."""
     return f"{checkpoint_dir(spark).rstrip('/')}/herbarium-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame once to the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the frame only
+    once (a reliable checkpoint of an unpersisted frame computes it twice),
+    and the files survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/herbarium-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -15,7 +15,9 @@ Layout::
     <root>/_log/<version>.<i>.<k>.<action>.<table>.<segment-or-value>
 
 Actions: ``add`` appends a segment, ``replace`` makes a segment the whole
-table, ``issued`` records the highest generated id ever handed out.
+table, ``issued`` records the highest generated id ever handed out,
+``added`` records how many rows a labelled commit appended to a table and
+``label`` names the commit.
 File operations go through the Hadoop FileSystem of the session, so the
 folder may live on any file system the cluster can reach.
 """
@@ -27,6 +29,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herbarium.model import CATALOG
 from herbarium.sources.tables import conform_schema, read_table
@@ -39,6 +42,7 @@ class _State:
     segments: dict[str, list[str]] = field(default_factory=dict)
     issued: dict[str, int] = field(default_factory=dict)
     labels: set[str] = field(default_factory=set)
+    added: list[tuple[str, str, int]] = field(default_factory=list)  # (label, table, rows)
     version: int = 0
 
 
@@ -68,6 +72,7 @@ class CatalogStore:
             if len({m[0] for m in marks}) != marks[0][1]:
                 continue  # an incomplete commit: ignored
             state.version = version
+            label = next((m[4] for m in marks if m[2] == "label"), None)
             for _, _, action, table, value in sorted(marks):
                 if action == "add":
                     state.segments.setdefault(table, []).append(value)
@@ -77,13 +82,20 @@ class CatalogStore:
                     state.issued[table] = max(state.issued.get(table, 0), int(value))
                 elif action == "label":
                     state.labels.add(value)
+                elif action == "added" and label is not None:
+                    state.added.append((label, table, int(value)))
         return state
 
     def has_label(self, label: str) -> bool:
         return label in self._state().labels
 
-    def issued_high_water(self, table: str) -> int:
-        return self._state().issued.get(table, 0)
+    def issued_high_water(self, table: str) -> int | None:
+        """Highest generated id ever issued for a table, None when never recorded."""
+        return self._state().issued.get(table)
+
+    def added_rows(self) -> list[tuple[str, str, int]]:
+        """(label, table, rows) of every labelled commit that appended rows."""
+        return self._state().added
 
     # -- reads ---------------------------------------------------------------
     def exists(self, table: str) -> bool:
@@ -97,9 +109,10 @@ class CatalogStore:
             if spec_schema is None:
                 raise KeyError(f"table {table!r} has no committed rows and no declared schema")
             return self.spark.createDataFrame([], spec_schema)
-        paths = [f"{self.root}/data/{table}/{s}" for s in segments]
-        df = self.spark.read.parquet(*paths)
-        return conform_schema(df, spec_schema, table) if spec_schema is not None else df
+        paths = [self.segment_path(table, s) for s in segments]
+        if spec_schema is None:
+            return self.spark.read.parquet(*paths)
+        return conform_schema(self.spark.read.schema(spec_schema).parquet(*paths), spec_schema, table)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in CATALOG}
@@ -111,6 +124,24 @@ class CatalogStore:
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{table}/{segment}")
         return segment
 
+    def write_partitioned(self, table: str, df: DataFrame, by: str) -> dict[int, str]:
+        """Write a frame once, split by an integer column into one segment per value.
+
+        Returns value -> segment name; nothing is visible until published.
+        """
+        segment = uuid.uuid4().hex
+        base = f"{self.root}/data/{table}/{segment}"
+        df.write.partitionBy(by).parquet(base)
+        parts = {}
+        for status in self._fs.listStatus(self._Path(base)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{by}="):
+                parts[int(name.split("=", 1)[1])] = f"{segment}+{name}"
+        return parts
+
+    def segment_path(self, table: str, segment: str) -> str:
+        return f"{self.root}/data/{table}/{segment.replace('+', '/')}"
+
     def publish(self, changes: list[tuple[str, str, str]], label: str | None = None) -> None:
         """Make written segments visible in one new version.
 
@@ -152,6 +183,16 @@ class CatalogStore:
         self.publish(changes, label)
 
     def seed(self, data_dir: str, tables: tuple[str, ...] = tuple(CATALOG)) -> None:
-        """Copy stored tables from a data folder into the catalog as its first version."""
+        """Copy stored tables from a data folder into the catalog as its first version.
+
+        The highest stored generated ids are recorded as issued, so later
+        commits can number new rows without scanning the tables again.
+        """
         frames = {name: read_table(self.spark, data_dir, name) for name in tables}
-        self.commit(replaces=frames, label="seed")
+        issued = {}
+        for name in tables:
+            spec = CATALOG[name]
+            if spec.generated_key:
+                top = frames[name].agg(F.max(spec.primary_key)).first()[0]
+                issued[name] = int(top) if top is not None else 0
+        self.commit(replaces=frames, issued=issued, label="seed")
