@@ -24,29 +24,38 @@ def high_water(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: int) -> DataFrame:
+def assign_keys(
+    df: DataFrame, order: Sequence[str | Column], key: str, start: int, group: str | None = None
+) -> DataFrame:
     """Add ``key`` numbering the rows start+1 .. start+n, each id used once.
 
-    Within a partition ids follow ``order``; which partition gets the lower
-    ids follows the partition index.  The result is written once to the
-    checkpoint folder, so the ids it holds are fixed for every later action.
+    With ``group`` (an integer column such as an import batch), every id of a
+    smaller group is lower than every id of a larger one, as if the groups
+    were numbered one after another.  Within a partition ids follow
+    ``order``.  The result is written once to the checkpoint folder, so the
+    ids it holds are fixed for every later action on it.
     """
+    lead = [F.col(group)] if group else []
     positioned = materialize(
-        df.sortWithinPartitions(*order)
+        df.sortWithinPartitions(*lead, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    cell = [F.col(group).cast("bigint") if group else F.lit(0).cast("bigint"), F.col("_part").cast("bigint")]
     counts = sorted(
-        (r["_part"], r["n"]) for r in positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+        (r["_g"], r["_part"], r["n"], r["first"])
+        for r in positioned.groupBy(cell[0].alias("_g"), cell[1].alias("_part"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"))
+        .collect()
     )
+    if not counts:
+        return positioned.drop("_part", "_pos").withColumn(key, F.lit(None).cast("bigint"))
+    parts = max(p for _, p, _, _ in counts) + 1
     offsets: list[Column] = []
     running = start
-    for part, n in counts:
-        offsets += [F.lit(part), F.lit(running)]
+    for g, p, n, first in counts:
+        # Rows of one (group, partition) cell hold consecutive positions from ``first``.
+        offsets += [F.lit(g * parts + p), F.lit(running - first)]
         running += n
-    if not offsets:
-        return positioned.drop("_part", "_pos").withColumn(key, F.lit(None).cast("bigint"))
-    offset = F.create_map(*offsets)[F.col("_part")]
-    # monotonically_increasing_id puts the partition index in the upper 31 bits.
-    within = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return positioned.withColumn(key, (offset + within + 1).cast("bigint")).drop("_part", "_pos")
+    offset = F.create_map(*offsets)[cell[0] * F.lit(parts) + cell[1]]
+    return positioned.withColumn(key, (offset + F.col("_pos") + 1).cast("bigint")).drop("_part", "_pos")

@@ -213,10 +213,11 @@ def plan_batched_load(
     first_spelling = spellings.groupBy("responsible_key").agg(F.min(BATCH).alias("_added"))
     responsible_rows = spellings.join(first_spelling, "responsible_key").where(F.col(BATCH) == F.col("_added"))
     responsible_new = assign_keys(
-        responsible_rows.select(BATCH, "responsible_key", "name").repartitionByRange(BATCH, "responsible_key"),
-        [BATCH, "responsible_key"],
+        responsible_rows.select(BATCH, "responsible_key", "name"),
+        ["responsible_key"],
         "gathering_responsible_id",
         starts["gathering_responsible"],
+        group=BATCH,
     )
 
     resolvable = (
@@ -242,10 +243,7 @@ def plan_batched_load(
     )
     first_use = candidates.groupBy(*GATHERING_KEY).agg(F.min(BATCH).alias(BATCH))
     gathering_new = assign_keys(
-        first_use.repartitionByRange(BATCH, *GATHERING_KEY),
-        [BATCH, *GATHERING_KEY],
-        "gathering_id",
-        starts["gathering"],
+        first_use, GATHERING_KEY, "gathering_id", starts["gathering"], group=BATCH
     ).select("gathering_id", *GATHERING_KEY, BATCH)
 
     keys = (
@@ -297,7 +295,19 @@ def plan_batched_load(
             ),
         )
         .withColumn("gathering_is_new", F.col("_g_from") != F.lit(ALWAYS))
-        .drop("_stored", "_t_from", "_s_from", "_r_from", "_g_from", "_reason", "_loaded")
+        .select(
+            BATCH,
+            "specimen_id",
+            "specimen_description",
+            "specimen_cost",
+            "taxon_id",
+            "gathering_id",
+            "gathering_date",
+            "site_id",
+            "responsible_key",
+            "gathering_is_new",
+            "outcome",
+        )
     )
     specimen_new = outcome.where(F.col("outcome") == "loaded").select(
         "specimen_id", "specimen_description", "specimen_cost", "taxon_id", "gathering_id", BATCH
