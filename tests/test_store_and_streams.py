@@ -1,0 +1,60 @@
+"""The catalog folder's commits and the streaming jobs' restart behaviour."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from herbarium.model import STAGING_SCHEMA
+from herbarium.sources.catalog_store import CatalogStore
+from herbarium.streaming import staging_streams
+from tests.conftest import staging_row
+
+
+def test_incomplete_commit_is_invisible(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "c"))
+    rows = spark.createDataFrame([(1, "Ana")], "gathering_responsible_id bigint, name string")
+    store.commit(appends={"gathering_responsible": rows}, label="first")
+    # A commit stopped after one of its two markers: written, never published whole.
+    segment = store.write_segment("gathering_responsible", rows)
+    store._fs.createNewFile(store._Path(f"{store.root}/_log/000000000099.0.2.add.gathering_responsible.{segment}"))
+    assert store.read("gathering_responsible").count() == 1
+    assert store.has_label("first") and not store.has_label("second")
+    store.commit(appends={"gathering_responsible": rows}, label="second")
+    assert store.read("gathering_responsible").count() == 2
+
+
+def test_replace_of_several_tables_is_one_version(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "c"))
+    a = spark.createDataFrame([(1, "x")], "gathering_responsible_id bigint, name string")
+    store.commit(appends={"gathering_responsible": a.unionByName(a)})
+    store.commit(replaces={"gathering_responsible": a.distinct()}, issued={"gathering": 5})
+    assert store.read("gathering_responsible").count() == 1
+    assert store.issued_high_water("gathering") == 5
+
+
+def _files(spark, folder, rows, parts):
+    df = spark.createDataFrame(rows, STAGING_SCHEMA)
+    for i in range(parts):
+        df.where(F.col("import_batch") == i + 1).coalesce(1).write.parquet(f"{folder}/tmp{i}")
+        (src,) = [p for p in (folder / f"tmp{i}").iterdir() if p.name.endswith(".parquet")]
+        src.rename(folder / f"staging-{i:03d}.parquet")
+    return str(folder)
+
+
+def test_streams_survive_a_restart(spark, tmp_path):
+    rows = [staging_row(1, import_batch=1), staging_row(2, import_batch=1, taxon_id=None),
+            staging_row(1, import_batch=2, specimen_cost="9", imported_at=dt.datetime(2007, 2, 3)),
+            staging_row(3, import_batch=2, imported_at=dt.datetime(2007, 2, 3)),
+            staging_row(3, import_batch=3, latitude=None, imported_at=dt.datetime(2007, 1, 20))]
+    src = tmp_path / "incoming"
+    src.mkdir()
+    source = _files(spark, src, rows, 3)
+    store = CatalogStore(spark, str(tmp_path / "c"))
+    for _ in range(2):  # the second run restarts from saved progress and adds nothing
+        dedup = {r["specimen_id"]: r for r in staging_streams.stream_dedup(store, source).collect()}
+        quarantine = staging_streams.stream_quarantine(store, source).collect()
+        daily = {r["day"]: tuple(r)[1:] for r in staging_streams.stream_daily_counts(store, source).collect()}
+        assert sorted(dedup) == [1, 2, 3]
+        assert dedup[1]["specimen_cost"] == "10.00"
+        assert sorted(tuple(r["missing_fields"]) for r in quarantine) == [("latitude",), ("taxon_id",)]
+        assert daily == {dt.date(2007, 1, 5): (2, 1, 1), dt.date(2007, 2, 3): (2, 0, 1), dt.date(2007, 1, 20): (1, 1, 1)}
