@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herbarium.functions import match_key
-from herbarium.jobs.staging import staging
+from herbarium.jobs.staging import CLEAN_CTE_SQL, staging
 from herbarium.model import TAXON_NAMES
 from herbarium.operators import cleaning
 from herbarium.operators.keys import assign_keys, high_water
@@ -79,7 +79,7 @@ def load_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of one load, from staging to each table's new rows."""
     raw = staging(spark, data_dir)
     clean = _clean_materialized(spark, data_dir)
-    delta = loads.plan_catalog_load(clean, read_catalog_tables(spark, data_dir))
+    delta = loads.plan_batched_load(clean.withColumn(loads.BATCH, F.lit(0)), read_catalog_tables(spark, data_dir), reuse_outcome=True)
     stages = {
         "staging": raw,
         "complete": cleaning.drop_incomplete(raw),
@@ -185,3 +185,51 @@ def assign_gathering_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_taxon_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct nine-column taxon rows carried by clean staging, with row counts."""
     return _clean(spark, data_dir).groupBy("taxon_id", *TAXON_NAMES).agg(F.count(F.lit(1)).alias("rows"))
+
+
+_NAMES = ", ".join(TAXON_NAMES)
+_TAXON_FITS = " AND ".join(
+    f"coalesce(length(rtrim({c})) <= {50 if c != 'scientific_name' else 250}, true)" for c in TAXON_NAMES
+)
+_RESOLVED = f"""{CLEAN_CTE_SQL},
+rr AS (SELECT c.*, r.gathering_responsible_id AS rid FROM clean c
+       JOIN (SELECT DISTINCT rtrim(lower(name)) AS k, gathering_responsible_id FROM gathering_responsible) r
+         ON r.k = rtrim(lower(c.gathering_responsible)))"""
+
+NEW_TAXON_KEYS_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT taxon_id, count(*) AS clean_rows FROM clean
+WHERE taxon_id NOT IN (SELECT taxon_id FROM taxon WHERE taxon_id IS NOT NULL) GROUP BY 1"""
+
+DISTINCT_TAXON_ROWS_SQL = f"""WITH {CLEAN_CTE_SQL}
+SELECT taxon_id, {_NAMES}, count(*) AS rows FROM clean GROUP BY ALL"""
+
+LOAD_TAXON_SQL = f"""WITH {CLEAN_CTE_SQL},
+v AS (SELECT DISTINCT taxon_id, {_NAMES} FROM clean
+      WHERE taxon_id NOT IN (SELECT taxon_id FROM taxon WHERE taxon_id IS NOT NULL)),
+k AS (SELECT taxon_id FROM v GROUP BY 1 HAVING count(*) = 1)
+SELECT v.* FROM v JOIN k USING (taxon_id) WHERE {_TAXON_FITS}"""
+
+LOAD_SITE_SQL = f"""WITH {CLEAN_CTE_SQL},
+v AS (SELECT DISTINCT site_id, latitude, longitude, site_description FROM clean
+      WHERE site_id IS NOT NULL AND site_id NOT IN (SELECT site_id FROM site WHERE site_id IS NOT NULL)),
+k AS (SELECT site_id FROM v GROUP BY 1 HAVING count(*) = 1)
+SELECT v.* FROM v JOIN k USING (site_id)
+WHERE coalesce(length(rtrim(latitude)) <= 250, true) AND coalesce(length(rtrim(longitude)) <= 250, true)"""
+
+RESOLVE_RESPONSIBLE_IDS_SQL = f"""WITH {_RESOLVED}
+SELECT DISTINCT specimen_id, rid AS gathering_responsible_id FROM rr"""
+
+RESOLVE_GATHERING_IDS_SQL = f"""WITH {_RESOLVED}
+SELECT DISTINCT rr.specimen_id, g.gathering_id FROM rr JOIN gathering g
+  ON g.gathering_date = rr.gathering_date AND g.gathering_responsible_id = rr.rid AND g.site_id = rr.site_id"""
+
+SPECIMEN_GATHERING_FANOUT_SQL = f"""WITH {_RESOLVED},
+p AS (SELECT DISTINCT rr.specimen_id, g.gathering_id FROM rr JOIN gathering g
+        ON g.gathering_date = rr.gathering_date AND g.gathering_responsible_id = rr.rid AND g.site_id = rr.site_id)
+SELECT specimen_id, list_sort(list(gathering_id)) AS gathering_ids FROM p GROUP BY 1 HAVING count(*) >= 2"""
+
+NEW_GATHERING_KEYS_SQL = f"""WITH {_RESOLVED}
+SELECT DISTINCT gathering_date, rid AS gathering_responsible_id, site_id FROM rr r
+WHERE site_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM gathering g WHERE g.gathering_date = r.gathering_date
+     AND g.gathering_responsible_id = r.rid AND g.site_id = r.site_id)"""

@@ -486,3 +486,34 @@ WITH c AS (
   FROM specimen_requests)
 SELECT *, specimen_id IS NOT NULL AND taxon_id IS NOT NULL AND gathering_id IS NOT NULL AS valid FROM c
 """
+
+_COMPLETE = (
+    "specimen_id IS NOT NULL AND taxon_id IS NOT NULL AND specimen_cost IS NOT NULL AND gathering_date IS NOT NULL"
+    " AND gathering_responsible IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
+    " AND site_description IS NOT NULL"
+)
+
+
+def _conflicts_sql(key: str, values: list[str], stored: str, stored_filter: str, extra: str = "") -> str:
+    cols = ", ".join(values)
+    same = " AND ".join(f"s.{c} IS NOT DISTINCT FROM v.{c}" for c in values)
+    return f"""
+WITH v AS (SELECT {key}, {cols}, count(*) AS n FROM specimen_staging WHERE {_COMPLETE} {extra} GROUP BY ALL),
+st AS (SELECT DISTINCT {key}, {cols} FROM {stored} WHERE {key} IS NOT NULL {stored_filter}),
+ids AS (SELECT DISTINCT {key} FROM {stored} WHERE {key} IS NOT NULL),
+m AS (SELECT v.*, EXISTS (SELECT 1 FROM st s WHERE s.{key} = v.{key} AND {same}) AS matched FROM v),
+g AS (SELECT {key}, count(*) AS versions, {key} IN (SELECT {key} FROM ids) AS is_stored,
+             bool_and(matched) AS all_matched, CAST(sum(n) AS BIGINT) AS rows FROM m GROUP BY {key})
+SELECT {key}, versions, is_stored, is_stored AND all_matched AS matches_stored, rows FROM g
+WHERE versions > 1 OR (is_stored AND NOT all_matched)
+"""
+
+
+CONFLICTING_TAXON_ATTRIBUTES_SQL = _conflicts_sql("taxon_id", list(TAXON_NAMES), "taxon", "")
+CONFLICTING_SITE_ATTRIBUTES_SQL = _conflicts_sql(
+    "site_id",
+    ["latitude", "longitude", "site_description"],
+    "site",
+    "AND latitude IS NOT NULL AND longitude IS NOT NULL AND site_description IS NOT NULL",
+    "AND site_id IS NOT NULL",
+)

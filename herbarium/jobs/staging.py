@@ -119,3 +119,17 @@ QUARANTINE_INCOMPLETE_ROWS_SQL = (
 READ_STAGING_TYPED_SQL = f"SELECT {', '.join(STAGING_COLUMNS)} FROM specimen_staging"
 
 PROJECT_ENTITY_COLUMNS_SQL = "SELECT site_id, latitude, longitude, site_description FROM specimen_staging"
+
+# The cleaned rows in SQL: complete rows, then the first copy per specimen_id
+# under the same survivor order as the Spark job.
+_SURVIVOR_SQL = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in ("import_batch", "imported_at", *[c for c in STAGING_COLUMNS if c not in ("specimen_id", "import_batch", "imported_at")])
+)
+CLEAN_CTE_SQL = (
+    "clean AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY specimen_id ORDER BY "
+    + _SURVIVOR_SQL
+    + f") AS rn FROM specimen_staging WHERE {_COMPLETE_SQL}) WHERE rn = 1)"
+)
+
+CLEAN_STAGING_SQL = f"WITH {CLEAN_CTE_SQL} SELECT * FROM clean"

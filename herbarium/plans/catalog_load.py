@@ -109,7 +109,7 @@ def _write_load(
     keyed = staging.withColumn(PARTITION, batch_col.cast("int"))
     clean = materialize(loads.clean_batches(keyed, PARTITION))
     issued = {name: store.issued_high_water(name) for name in ("gathering_responsible", "gathering")}
-    delta = loads.plan_batched_load(clean, stored, issued)
+    delta = loads.plan_batched_load(clean, stored, issued, reuse_outcome=True)
 
     additions = {
         name: df.withColumnRenamed(loads.BATCH, PARTITION) for name, df in delta.additions(with_batch=True).items()

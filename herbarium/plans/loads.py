@@ -180,7 +180,10 @@ def _known_from(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
 
 
 def plan_batched_load(
-    clean: DataFrame, stored: dict[str, DataFrame], issued: dict[str, int] | None = None
+    clean: DataFrame,
+    stored: dict[str, DataFrame],
+    issued: dict[str, int] | None = None,
+    reuse_outcome: bool = False,
 ) -> CatalogDelta:
     """The five ordered loads for every import batch of ``clean`` at once.
 
@@ -190,7 +193,8 @@ def plan_batched_load(
     in which it qualifies, and from then on counts as stored.  Computing all
     batches in one plan replaces a sequence of small jobs by a few shuffles,
     whatever the number of batches.  Generated ids grow with the batch, as
-    they would in sequence.
+    they would in sequence.  With ``reuse_outcome`` the per-row outcome is
+    written once, for callers that read it in several actions.
     """
     issued = issued or {}
     starts = {}
@@ -286,7 +290,7 @@ def plan_batched_load(
     )
     checked = checked.withColumn("_reason", first_reason)
     first_load = checked.where(F.col("_reason") == "loaded").groupBy("specimen_id").agg(F.min(BATCH).alias("_loaded"))
-    outcome = materialize(
+    outcome = (
         checked.join(first_load, "specimen_id", "left")
         .withColumn(
             "outcome",
@@ -309,6 +313,8 @@ def plan_batched_load(
             "outcome",
         )
     )
+    if reuse_outcome:
+        outcome = materialize(outcome)
     specimen_new = outcome.where(F.col("outcome") == "loaded").select(
         "specimen_id", "specimen_description", "specimen_cost", "taxon_id", "gathering_id", BATCH
     )
