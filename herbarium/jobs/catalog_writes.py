@@ -199,3 +199,29 @@ SELECT request_id,
        tid AS taxon_id
 FROM f
 """
+
+_ID_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
+INSERT_SPECIMEN_REQUESTS_SQL = f"""
+WITH c AS (
+  SELECT request_id, requested_at, {_ID_SQL.format(c="specimen_id")} AS sid, {_ID_SQL.format(c="taxon_id")} AS tid,
+         {_ID_SQL.format(c="gathering_id")} AS gid, specimen_cost FROM specimen_requests),
+f AS (
+  SELECT *, sid IS NOT NULL AND tid IS NOT NULL AND gid IS NOT NULL
+            AND coalesce(length(rtrim(specimen_cost)) <= 250, true) AS well_formed,
+         coalesce(sid IN (SELECT specimen_id FROM specimen WHERE specimen_id IS NOT NULL), false) AS stored,
+         coalesce(tid IN (SELECT taxon_id FROM taxon WHERE taxon_id IS NOT NULL), false)
+         AND coalesce(gid IN (SELECT gathering_id FROM gathering WHERE gathering_id IS NOT NULL), false) AS refs
+  FROM c),
+w AS (SELECT sid, requested_at AS w_at, request_id AS w_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY sid ORDER BY requested_at, request_id) AS rn
+        FROM f WHERE well_formed AND NOT stored AND refs) WHERE rn = 1)
+SELECT f.request_id,
+       CASE WHEN NOT well_formed THEN 'rejected'
+            WHEN stored THEN 'duplicate'
+            WHEN w.sid IS NOT NULL AND (f.requested_at > w.w_at OR (f.requested_at = w.w_at AND f.request_id > w.w_id))
+                 THEN 'duplicate'
+            WHEN NOT refs THEN 'rejected'
+            ELSE 'inserted' END AS status,
+       f.sid AS specimen_id
+FROM f LEFT JOIN w ON w.sid = f.sid
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herbarium.functions import match_key
-from herbarium.jobs.staging import CLEAN_CTE_SQL, staging
+from herbarium.jobs.staging import COMPLETE_SQL, CLEAN_CTE_SQL, staging
 from herbarium.model import TAXON_NAMES
 from herbarium.operators import cleaning
 from herbarium.operators.keys import assign_keys, high_water
@@ -233,3 +233,59 @@ SELECT DISTINCT gathering_date, rid AS gathering_responsible_id, site_id FROM rr
 WHERE site_id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM gathering g WHERE g.gathering_date = r.gathering_date
      AND g.gathering_responsible_id = r.rid AND g.site_id = r.site_id)"""
+
+# One load in SQL: which clean rows the five ordered loads add, and why the others are held back.
+# New responsibles get ids that no stored gathering holds, so their events are always new.
+_LOAD_CTE = f"""{CLEAN_CTE_SQL},
+stored_t AS (SELECT DISTINCT taxon_id FROM taxon WHERE taxon_id IS NOT NULL),
+tv AS (SELECT DISTINCT taxon_id, {_NAMES} FROM clean WHERE taxon_id NOT IN (SELECT taxon_id FROM stored_t)),
+tn AS (SELECT taxon_id FROM tv GROUP BY 1 HAVING count(*) = 1 AND bool_and({_TAXON_FITS})),
+taxa AS (SELECT taxon_id FROM stored_t UNION SELECT taxon_id FROM tn),
+stored_s AS (SELECT DISTINCT site_id FROM site WHERE site_id IS NOT NULL),
+sv AS (SELECT DISTINCT site_id, latitude, longitude, site_description FROM clean
+       WHERE site_id IS NOT NULL AND site_id NOT IN (SELECT site_id FROM stored_s)),
+sn AS (SELECT site_id FROM sv GROUP BY 1 HAVING count(*) = 1
+       AND bool_and(coalesce(length(rtrim(latitude)) <= 250, true) AND coalesce(length(rtrim(longitude)) <= 250, true))),
+sites AS (SELECT site_id FROM stored_s UNION SELECT site_id FROM sn),
+rk AS (SELECT rtrim(lower(name)) AS k, count(DISTINCT gathering_responsible_id) AS n, min(gathering_responsible_id) AS id
+       FROM gathering_responsible WHERE name IS NOT NULL AND gathering_responsible_id IS NOT NULL GROUP BY 1),
+newk AS (SELECT DISTINCT rtrim(lower(gathering_responsible)) AS k FROM clean
+         WHERE length(rtrim(gathering_responsible)) <= 250 AND rtrim(lower(gathering_responsible)) NOT IN (SELECT k FROM rk)),
+resolv AS (SELECT k, id FROM rk WHERE n = 1 UNION ALL SELECT k, NULL FROM newk),
+gk AS (SELECT gathering_date, gathering_responsible_id, site_id, count(DISTINCT gathering_id) AS n
+       FROM gathering WHERE gathering_id IS NOT NULL GROUP BY 1, 2, 3),
+o AS (
+  SELECT c.specimen_id, c.taxon_id, c.gathering_date, c.site_id, rtrim(lower(c.gathering_responsible)) AS responsible_key,
+         r.k IS NOT NULL AS resolvable, r.id AS rid, c.site_id IN (SELECT site_id FROM sites) AS site_known, gk.n AS stored_n,
+         CASE WHEN c.specimen_id IN (SELECT specimen_id FROM specimen WHERE specimen_id IS NOT NULL) THEN 'stored'
+              WHEN c.site_id IS NULL THEN 'no_site'
+              WHEN c.taxon_id NOT IN (SELECT taxon_id FROM taxa) THEN 'taxon_withheld'
+              WHEN c.site_id NOT IN (SELECT site_id FROM sites) THEN 'site_withheld'
+              WHEN r.k IS NULL THEN 'responsible_unresolved'
+              WHEN coalesce(gk.n, 1) = 1 THEN 'loaded'
+              ELSE 'ambiguous_gathering' END AS outcome,
+         gk.n IS NULL AS gathering_is_new
+  FROM clean c
+  LEFT JOIN resolv r ON r.k = rtrim(lower(c.gathering_responsible))
+  LEFT JOIN gk ON gk.gathering_date = c.gathering_date AND gk.gathering_responsible_id = r.id AND gk.site_id = c.site_id)"""
+
+NORMALIZE_CLEAN_ROWS_SQL = f"""WITH {_LOAD_CTE}
+SELECT specimen_id, taxon_id, gathering_date, site_id, responsible_key, gathering_is_new FROM o WHERE outcome = 'loaded'"""
+
+STAGING_LOAD_OUTCOME_SQL = f"""WITH {_LOAD_CTE}
+SELECT st.specimen_id, coalesce(o.outcome, 'incomplete') AS outcome, count(*) AS staging_rows
+FROM specimen_staging st LEFT JOIN o ON o.specimen_id = st.specimen_id GROUP BY st.specimen_id, o.outcome"""
+
+LOAD_SUMMARY_COUNTS_SQL = f"""WITH {_LOAD_CTE}
+SELECT 'staging' AS stage, (SELECT count(*) FROM specimen_staging) AS rows
+UNION ALL SELECT 'complete', (SELECT count(*) FROM specimen_staging WHERE {COMPLETE_SQL})
+UNION ALL SELECT 'clean', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'new_taxon', (SELECT count(*) FROM tn)
+UNION ALL SELECT 'new_responsible', (SELECT count(*) FROM newk)
+UNION ALL SELECT 'new_site', (SELECT count(*) FROM sn)
+UNION ALL SELECT 'new_gathering', (SELECT count(DISTINCT (gathering_date, coalesce(CAST(rid AS VARCHAR), 'new ' || responsible_key), site_id))
+                                   FROM o WHERE site_id IS NOT NULL AND site_known AND resolvable AND stored_n IS NULL)
+UNION ALL SELECT 'new_specimen', (SELECT count(*) FROM o WHERE outcome = 'loaded')
+UNION ALL SELECT 'withheld_taxon', (SELECT count(DISTINCT taxon_id) FROM tv) - (SELECT count(*) FROM tn)
+UNION ALL SELECT 'withheld_site', (SELECT count(DISTINCT site_id) FROM sv) - (SELECT count(*) FROM sn)
+UNION ALL SELECT 'already_stored', (SELECT count(*) FROM o WHERE outcome = 'stored')"""

@@ -517,3 +517,36 @@ CONFLICTING_SITE_ATTRIBUTES_SQL = _conflicts_sql(
     "AND latitude IS NOT NULL AND longitude IS NOT NULL AND site_description IS NOT NULL",
     "AND site_id IS NOT NULL",
 )
+
+_RANK_UNION = " UNION ALL ".join(
+    f"SELECT '{r}' AS rank, CASE WHEN missing THEN NULL ELSE {r} END AS name, missing AS rank_missing, specimen_id, taxon_id FROM j"
+    for r in RANKS[:-1]
+)
+SPECIMENS_PER_TAXON_RANK_SQL = f"""
+WITH s AS (SELECT DISTINCT specimen_id, taxon_id FROM specimen WHERE specimen_id IS NOT NULL),
+t AS (SELECT DISTINCT * FROM taxon),
+j AS (SELECT s.specimen_id, s.taxon_id, t.taxon_id IS NULL AS missing, t.* EXCLUDE (taxon_id)
+      FROM s LEFT JOIN t ON s.taxon_id = t.taxon_id),
+u AS ({_RANK_UNION})
+SELECT rank, name, rank_missing, count(DISTINCT specimen_id) AS specimens, count(DISTINCT taxon_id) AS taxa
+FROM u GROUP BY 1, 2, 3
+"""
+
+STAGING_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE trim({f.name}) = '')" if f.dataType.simpleString() == "string" else "0")
+    + f" AS empties, count(DISTINCT {f.name}) AS distinct_values, "
+    + (f"CAST(max(length({f.name})) AS INTEGER)" if f.dataType.simpleString() == "string" else "CAST(NULL AS INTEGER)")
+    + " AS max_length FROM specimen_staging"
+    for f in STAGING_SCHEMA.fields
+)
+
+LOOKUP_SPECIMEN_BY_ID_SQL = """
+SELECT * FROM specimen WHERE specimen_id = (SELECT max(specimen_id) FROM specimen)
+"""
+
+LOOKUP_GATHERINGS_BY_DATE_SITE_SQL = """
+WITH f AS (SELECT gathering_date, site_id FROM gathering WHERE gathering_id IS NOT NULL
+           ORDER BY gathering_id, gathering_date NULLS LAST, site_id NULLS LAST LIMIT 1)
+SELECT g.* FROM gathering g JOIN f ON g.gathering_date = f.gathering_date AND g.site_id = f.site_id
+"""

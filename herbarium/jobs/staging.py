@@ -106,14 +106,14 @@ def duplicate_specimen_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_FIELDS)
+COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_FIELDS)
 
-DROP_INCOMPLETE_ROWS_SQL = f"SELECT * FROM specimen_staging WHERE {_COMPLETE_SQL}"
+DROP_INCOMPLETE_ROWS_SQL = f"SELECT * FROM specimen_staging WHERE {COMPLETE_SQL}"
 
 QUARANTINE_INCOMPLETE_ROWS_SQL = (
     "SELECT *, list_filter(["
     + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in REQUIRED_FIELDS)
-    + f"], lambda x: x IS NOT NULL) AS missing_fields FROM specimen_staging WHERE NOT ({_COMPLETE_SQL})"
+    + f"], lambda x: x IS NOT NULL) AS missing_fields FROM specimen_staging WHERE NOT ({COMPLETE_SQL})"
 )
 
 READ_STAGING_TYPED_SQL = f"SELECT {', '.join(STAGING_COLUMNS)} FROM specimen_staging"
@@ -129,7 +129,7 @@ _SURVIVOR_SQL = ", ".join(
 CLEAN_CTE_SQL = (
     "clean AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY specimen_id ORDER BY "
     + _SURVIVOR_SQL
-    + f") AS rn FROM specimen_staging WHERE {_COMPLETE_SQL}) WHERE rn = 1)"
+    + f") AS rn FROM specimen_staging WHERE {COMPLETE_SQL}) WHERE rn = 1)"
 )
 
 CLEAN_STAGING_SQL = f"WITH {CLEAN_CTE_SQL} SELECT * FROM clean"
