@@ -225,3 +225,9 @@ SELECT f.request_id,
        f.sid AS specimen_id
 FROM f LEFT JOIN w ON w.sid = f.sid
 """
+
+REPAIR_STORED_COPIES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_before, (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS rows_after, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS removed FROM {name}"
+    for name in CATALOG
+)

@@ -550,3 +550,31 @@ WITH f AS (SELECT gathering_date, site_id FROM gathering WHERE gathering_id IS N
            ORDER BY gathering_id, gathering_date NULLS LAST, site_id NULLS LAST LIMIT 1)
 SELECT g.* FROM gathering g JOIN f ON g.gathering_date = f.gathering_date AND g.site_id = f.site_id
 """
+
+_DATE_RE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,7})?)?"
+_CONFORMED_GATHERING_SQL = f"""
+c AS (
+  SELECT request_id, gathering_date AS date_text,
+         CASE WHEN regexp_full_match(gathering_date, '{_DATE_RE}')
+                   AND coalesce(TRY_CAST(nullif(regexp_extract(gathering_date, '{_DATE_RE}', 3), '') AS INTEGER) <= 23, true)
+                   AND coalesce(TRY_CAST(nullif(regexp_extract(gathering_date, '{_DATE_RE}', 4), '') AS INTEGER) <= 59, true)
+                   AND coalesce(TRY_CAST(nullif(regexp_extract(gathering_date, '{_DATE_RE}', 5), '') AS INTEGER) <= 59, true)
+              THEN TRY_CAST(regexp_extract(gathering_date, '{_DATE_RE}', 1) AS DATE) END AS gathering_date,
+         CASE WHEN regexp_full_match(trim(gathering_responsible_id), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(gathering_responsible_id) AS BIGINT) END AS gathering_responsible_id,
+         CASE WHEN regexp_full_match(trim(site_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(site_id) AS BIGINT) END AS site_id,
+         regexp_extract(gathering_date, '{_DATE_RE}', 2) AS time_part
+  FROM gathering_requests),
+v AS (SELECT *, gathering_date IS NOT NULL AND gathering_responsible_id IS NOT NULL AND site_id IS NOT NULL AS valid FROM c)"""
+
+CONFORM_GATHERING_REQUESTS_SQL = f"""WITH {_CONFORMED_GATHERING_SQL}
+SELECT request_id, gathering_date, gathering_responsible_id, site_id, valid FROM v"""
+
+GATHERING_REQUEST_TIME_COLLISIONS_SQL = f"""WITH {_CONFORMED_GATHERING_SQL},
+t AS (SELECT * FROM v WHERE valid AND time_part <> ''
+      AND NOT regexp_full_match(time_part, '[ T]00:00:00(\\.0*)?'))
+SELECT t.request_id, t.date_text, list_sort(list(DISTINCT g.gathering_id)) AS matching_ids
+FROM t JOIN gathering g ON g.gathering_date = t.gathering_date AND g.gathering_responsible_id = t.gathering_responsible_id
+     AND g.site_id = t.site_id AND g.gathering_id IS NOT NULL
+GROUP BY t.request_id, t.date_text
+"""
