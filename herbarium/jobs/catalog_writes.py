@@ -16,7 +16,7 @@ from herbarium.model import CATALOG
 from herbarium.operators.constraints import union_all
 from herbarium.operators.keys import assign_keys, high_water
 from herbarium.plans import catalog_load, requests
-from herbarium.session import new_workspace
+from herbarium.session import materialize, new_workspace
 from herbarium.sources.catalog_store import CatalogStore
 from herbarium.sources.tables import read_source
 
@@ -113,8 +113,10 @@ def insert_specimen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the specimen insert log in order; one status per request."""
     store = seeded_store(spark, data_dir, "insert-specimen")
     tables = store.tables()
-    judged = requests.apply_specimen_requests(
-        read_source(spark, data_dir, "specimen_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
+    judged = materialize(
+        requests.apply_specimen_requests(
+            read_source(spark, data_dir, "specimen_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
+        )
     )
     inserted = judged.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns)
     store.commit(appends={"specimen": inserted})
@@ -124,9 +126,7 @@ def insert_specimen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_taxon_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the taxon insert log in order; one status per request."""
     store = seeded_store(spark, data_dir, "insert-taxon")
-    judged = requests.apply_taxon_requests(
-        read_source(spark, data_dir, "taxon_requests"), store.read("taxon")
-    )
+    judged = materialize(requests.apply_taxon_requests(read_source(spark, data_dir, "taxon_requests"), store.read("taxon")))
     inserted = judged.where(F.col("status") == "inserted").select(*CATALOG["taxon"].columns)
     store.commit(appends={"taxon": inserted})
     return judged.select("request_id", "status", "taxon_id")
@@ -136,11 +136,13 @@ def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the gathering insert log in order, generating ids that were never issued before."""
     store = seeded_store(spark, data_dir, "insert-gathering")
     tables = store.tables()
-    judged = requests.apply_gathering_requests(
-        read_source(spark, data_dir, "gathering_requests"),
-        tables["gathering"],
-        tables["gathering_responsible"],
-        tables["site"],
+    judged = materialize(
+        requests.apply_gathering_requests(
+            read_source(spark, data_dir, "gathering_requests"),
+            tables["gathering"],
+            tables["gathering_responsible"],
+            tables["site"],
+        )
     )
     start = max(high_water(tables["gathering"], "gathering_id"), store.issued_high_water("gathering"))
     inserted = assign_keys(
@@ -163,8 +165,10 @@ def apply_removal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the removal log in order, refusing deletes that would leave dangling references."""
     store = seeded_store(spark, data_dir, "remove")
     tables = store.tables()
-    plan = requests.plan_removals(
-        read_source(spark, data_dir, "removal_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
+    plan = materialize(
+        requests.plan_removals(
+            read_source(spark, data_dir, "removal_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
+        )
     )
     specimen, taxon, gathering = requests.survivors_after_removals(
         plan, tables["specimen"], tables["taxon"], tables["gathering"]

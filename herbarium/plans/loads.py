@@ -159,8 +159,8 @@ def _first_accepted(clean: DataFrame, key: str, values: list[str], stored: DataF
         *[F.first(c).alias(c) for c in values],
     )
     good = (F.col("versions") == 1) & (F.col("_ok") == 1)
-    first = per_batch.where(good).groupBy(key).agg(F.min(BATCH).alias("_added"))
-    judged = per_batch.join(first, key, "left")
+    # At most one row per (batch, key) remains, so a window per key is small and never skewed.
+    judged = per_batch.withColumn("_added", F.min(F.when(good, F.col(BATCH))).over(Window.partitionBy(key)))
     added = judged.where(F.col(BATCH) == F.col("_added")).select(key, *values, BATCH)
     withheld = judged.where(F.col("_added").isNull() | (F.col(BATCH) < F.col("_added"))).select(
         BATCH, key, "versions", (F.col("_ok") == 1).alias("within_limits")
@@ -214,8 +214,9 @@ def plan_batched_load(
         .agg(F.min("name").alias("name"))
         .join(stored_keys, "responsible_key", "left_anti")
     )
-    first_spelling = spellings.groupBy("responsible_key").agg(F.min(BATCH).alias("_added"))
-    responsible_rows = spellings.join(first_spelling, "responsible_key").where(F.col(BATCH) == F.col("_added"))
+    responsible_rows = spellings.withColumn(
+        "_added", F.min(BATCH).over(Window.partitionBy("responsible_key"))
+    ).where(F.col(BATCH) == F.col("_added"))
     responsible_new = assign_keys(
         responsible_rows.select(BATCH, "responsible_key", "name"),
         ["responsible_key"],
@@ -289,9 +290,10 @@ def plan_batched_load(
         .otherwise(F.lit("ambiguous_gathering"))
     )
     checked = checked.withColumn("_reason", first_reason)
-    first_load = checked.where(F.col("_reason") == "loaded").groupBy("specimen_id").agg(F.min(BATCH).alias("_loaded"))
+    # One clean row per (batch, specimen_id): the window per specimen holds at most one row per batch.
+    first_load = F.min(F.when(F.col("_reason") == "loaded", F.col(BATCH))).over(Window.partitionBy("specimen_id"))
     outcome = (
-        checked.join(first_load, "specimen_id", "left")
+        checked.withColumn("_loaded", first_load)
         .withColumn(
             "outcome",
             F.when(F.col("_loaded").isNotNull() & (F.col(BATCH) > F.col("_loaded")), F.lit("stored")).otherwise(
