@@ -140,13 +140,6 @@ DEDUP_SPECIMENS_BY_ID_SQL = (
     + ") AS rn FROM specimen_staging WHERE specimen_id IS NOT NULL) WHERE rn = 1"
 )
 
-RANK_SPECIMEN_DUPLICATES_SQL = (
-    "SELECT specimen_id, import_batch, imported_at, specimen_cost, count(*) OVER (PARTITION BY specimen_id) AS copies, "
-    "CAST(row_number() OVER (PARTITION BY specimen_id ORDER BY "
-    + _SURVIVOR_SQL
-    + ") AS INTEGER) AS rn FROM specimen_staging WHERE specimen_id IS NOT NULL"
-)
-
 IMPORT_COUNTS_DAILY_SQL = f"""
 SELECT CAST(imported_at AS DATE) AS day, count(*) AS rows, count(*) FILTER (WHERE NOT ({COMPLETE_SQL})) AS incomplete,
        count(DISTINCT import_batch) AS batches

@@ -55,12 +55,33 @@ def survivor_order(columns: Sequence[str] = STAGING_COLUMNS) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in first + rest]
 
 
-def rank_duplicates(df: DataFrame, key: str = "specimen_id", order: Sequence[Column] | None = None) -> DataFrame:
-    """Number the rows within each key (rn) and count them (copies)."""
+def rank_duplicates(
+    df: DataFrame, key: str = "specimen_id", order: Sequence[Column] | None = None, buckets: int = 64
+) -> DataFrame:
+    """Number the rows within each key 1..copies (rn) and count them (copies).
+
+    Which copy gets which number is free, so the work is split to survive a
+    key holding a large share of the rows: each row falls into one of
+    ``buckets`` sub-groups by a hash of its values, rows are numbered within
+    (key, bucket) under ``order``, and each sub-group's numbers are shifted
+    by the sizes of the key's earlier sub-groups, taken from a small table of
+    per-(key, bucket) counts.  No task ever holds more than one bucket of a key.
+    """
     order = list(order) if order is not None else survivor_order(df.columns)
+    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    local = salted.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)))
+    sizes = salted.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(key)
-    return df.withColumn("copies", F.count(F.lit(1)).over(by_key)).withColumn(
-        "rn", F.row_number().over(by_key.orderBy(*order))
+    offsets = sizes.select(
+        key,
+        "_bucket",
+        (F.sum("_n").over(by_key.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
+        F.sum("_n").over(by_key).alias("copies"),
+    )
+    return (
+        local.join(offsets, [key, "_bucket"])
+        .withColumn("rn", (F.col("_offset") + F.col("_rn")).cast("int"))
+        .drop("_bucket", "_rn", "_offset")
     )
 
 

@@ -84,3 +84,20 @@ def test_drop_incomplete_reaches_the_parquet_scan(spark, tmp_path):
     plan = cleaning.drop_incomplete(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(specimen_cost)" in plan and "PushedFilters" in plan
     assert F is not None
+
+
+def test_ranks_cover_one_to_copies_even_for_a_hot_key(spark, sf001):
+    from pyspark.sql import functions as G
+
+    rows = spark.read.parquet(f"{sf001}/specimen_staging.parquet").where(G.col("specimen_id").isNotNull())
+    # Make one id hold a third of the rows, as a re-sent batch under a bogus id would.
+    third = rows.count() // 3
+    hot = rows.limit(third).withColumn("specimen_id", G.lit(-1).cast("bigint"))
+    skewed = rows.unionByName(hot)
+    ranked = cleaning.rank_duplicates(skewed).groupBy("specimen_id").agg(
+        G.count(G.lit(1)).alias("n"), G.max("copies").alias("copies"), G.min("copies").alias("c0"),
+        G.min("rn").alias("lo"), G.max("rn").alias("hi"), G.countDistinct("rn").alias("distinct"),
+    )
+    bad = ranked.where("n != copies OR c0 != copies OR lo != 1 OR hi != n OR distinct != n").count()
+    assert bad == 0
+    assert ranked.where(G.col("specimen_id") == -1).first()["n"] >= third
