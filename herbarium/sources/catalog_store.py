@@ -16,8 +16,8 @@ Layout::
 
 Actions: ``add`` appends a segment, ``replace`` makes a segment the whole
 table, ``issued`` records the highest generated id ever handed out,
-``added`` records how many rows a labelled commit appended to a table and
-``label`` names the commit.
+``restart`` sets that high-water mark (after a reset), ``added`` records how
+many rows a labelled commit appended to a table and ``label`` names the commit.
 File operations go through the Hadoop FileSystem of the session, so the
 folder may live on any file system the cluster can reach.
 """
@@ -80,6 +80,8 @@ class CatalogStore:
                     state.segments[table] = [value]
                 elif action == "issued":
                     state.issued[table] = max(state.issued.get(table, 0), int(value))
+                elif action == "restart":
+                    state.issued[table] = int(value)
                 elif action == "label":
                     state.labels.add(value)
                 elif action == "added" and label is not None:
@@ -182,6 +184,20 @@ class CatalogStore:
             changes.append(("issued", table, str(int(value))))
         self.publish(changes, label)
 
+    def reset(self, tables: tuple[str, ...] = tuple(CATALOG)) -> None:
+        """Make the catalog tables empty, with their declared schemas, in one commit.
+
+        Safe to run any number of times.  Generated ids start again from 1,
+        as they would for tables created anew.
+        """
+        changes = []
+        for name in tables:
+            empty = self.spark.createDataFrame([], CATALOG[name].schema)
+            changes.append(("replace", name, self.write_segment(name, empty)))
+            if CATALOG[name].generated_key:
+                changes.append(("restart", name, "0"))
+        self.publish(changes)
+
     def seed(self, data_dir: str, tables: tuple[str, ...] = tuple(CATALOG)) -> None:
         """Copy stored tables from a data folder into the catalog as its first version.
 

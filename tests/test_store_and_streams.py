@@ -58,3 +58,23 @@ def test_streams_survive_a_restart(spark, tmp_path):
         assert dedup[1]["specimen_cost"] == "10.00"
         assert sorted(tuple(r["missing_fields"]) for r in quarantine) == [("latitude",), ("taxon_id",)]
         assert daily == {dt.date(2007, 1, 5): (2, 1, 1), dt.date(2007, 2, 3): (2, 0, 1), dt.date(2007, 1, 20): (1, 1, 1)}
+
+
+def test_reset_twice_gives_empty_typed_tables_and_an_empty_load_adds_nothing(spark, tmp_path):
+    from herbarium.model import CATALOG
+    from herbarium.plans import catalog_load
+    from tests.helpers import write_folder
+
+    folder = write_folder(spark, tmp_path / "data", [staging_row(1)])
+    store = CatalogStore(spark, str(tmp_path / "c"))
+    store.seed(folder)
+    catalog_load.load_import(store, spark.read.parquet(f"{folder}/specimen_staging.parquet"), "first")
+    assert store.issued_high_water("gathering") == 1
+    store.reset()
+    store.reset()
+    for name, spec in CATALOG.items():
+        table = store.read(name)
+        assert table.count() == 0 and table.schema == spec.schema
+    assert store.issued_high_water("gathering") == 0
+    empty = spark.createDataFrame([], STAGING_SCHEMA)
+    assert catalog_load.load_import(store, empty, "empty") == {name: 0 for name in CATALOG}
