@@ -26,12 +26,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def match_key(c: Column | str) -> Column:
+def match_key(c: Column | str, exact: bool = False) -> Column:
     """The name equality the loads use: Unicode lower case, trailing spaces removed.
 
-    Accents, leading and inner spaces and the Unicode form still count.
+    Accents, leading and inner spaces and the Unicode form still count.  With
+    ``exact`` names must be equal character for character.
     """
-    return F.rtrim(F.lower(_col(c)))
+    return _col(c) if exact else F.rtrim(F.lower(_col(c)))
 
 
 def trimmed_length(c: Column | str) -> Column:

@@ -55,11 +55,11 @@ def load_site(clean: DataFrame, site: DataFrame) -> tuple[DataFrame, DataFrame]:
     return added.drop(BATCH), withheld.drop(BATCH)
 
 
-def stored_responsible_keys(responsible: DataFrame) -> DataFrame:
+def stored_responsible_keys(responsible: DataFrame, exact_names: bool = False) -> DataFrame:
     """Match key -> number of distinct stored ids and the smallest of them."""
     return (
         responsible.where(F.col("name").isNotNull() & F.col("gathering_responsible_id").isNotNull())
-        .select(match_key("name").alias("responsible_key"), "gathering_responsible_id")
+        .select(match_key("name", exact_names).alias("responsible_key"), "gathering_responsible_id")
         .distinct()
         .groupBy("responsible_key")
         .agg(
@@ -184,6 +184,7 @@ def plan_batched_load(
     stored: dict[str, DataFrame],
     issued: dict[str, int] | None = None,
     reuse_outcome: bool = False,
+    exact_names: bool = False,
 ) -> CatalogDelta:
     """The five ordered loads for every import batch of ``clean`` at once.
 
@@ -194,7 +195,9 @@ def plan_batched_load(
     batches in one plan replaces a sequence of small jobs by a few shuffles,
     whatever the number of batches.  Generated ids grow with the batch, as
     they would in sequence.  With ``reuse_outcome`` the per-row outcome is
-    written once, for callers that read it in several actions.
+    written once, for callers that read it in several actions.  With
+    ``exact_names`` collectors' names must match character for character
+    instead of by :func:`herbarium.functions.match_key`.
     """
     issued = issued or {}
     starts = {}
@@ -205,11 +208,11 @@ def plan_batched_load(
     taxon_new, taxon_withheld = _first_accepted(clean, "taxon_id", list(TAXON_NAMES), stored["taxon"], TAXON_LIMITS)
     site_new, site_withheld = _first_accepted(clean, "site_id", SITE_VALUES, stored["site"], SITE_LIMITS)
 
-    stored_keys = stored_responsible_keys(stored["gathering_responsible"])
+    stored_keys = stored_responsible_keys(stored["gathering_responsible"], exact_names)
     spellings = (
         clean.select(BATCH, F.col("gathering_responsible").alias("name"))
         .where(F.col("name").isNotNull() & (trimmed_length("name") <= TEXT_LIMIT))
-        .withColumn("responsible_key", match_key("name"))
+        .withColumn("responsible_key", match_key("name", exact_names))
         .groupBy(BATCH, "responsible_key")
         .agg(F.min("name").alias("name"))
         .join(stored_keys, "responsible_key", "left_anti")
@@ -237,7 +240,7 @@ def plan_batched_load(
 
     usable = (
         clean.where(F.col("site_id").isNotNull())
-        .withColumn("responsible_key", match_key("gathering_responsible"))
+        .withColumn("responsible_key", match_key("gathering_responsible", exact_names))
         .join(resolvable, "responsible_key")
         .where(F.col(BATCH) >= F.col("_r_from"))
         .join(sites, "site_id")
@@ -270,7 +273,7 @@ def plan_batched_load(
         .withColumn("_stored", F.lit(True))
     )
     checked = (
-        clean.withColumn("responsible_key", match_key("gathering_responsible"))
+        clean.withColumn("responsible_key", match_key("gathering_responsible", exact_names))
         .join(stored_specimens, "specimen_id", "left")
         .join(taxa, "taxon_id", "left")
         .join(sites, "site_id", "left")

@@ -177,3 +177,18 @@ def test_replay_equals_loading_each_batch_in_turn(spark, tmp_path):
         a = sorted(tuple(r) for r in batched.read(name).collect())
         b = sorted(tuple(r) for r in stepwise.read(name).collect())
         assert a == b, name
+
+
+def test_exact_name_mode_keeps_case_and_trailing_spaces_apart(spark):
+    rows = [staging_row(1, gathering_responsible="Ana"), staging_row(2, gathering_responsible="ana "),
+            staging_row(3, gathering_responsible="Aná")]
+    from herbarium.model import CATALOG
+    from herbarium.operators import cleaning
+    from herbarium.plans import loads
+    from tests.conftest import staging_frame
+
+    clean = cleaning.clean_staging(staging_frame(spark, rows)).withColumn(loads.BATCH, F.lit(0))
+    empty = {name: spark.createDataFrame([], spec.schema) for name, spec in CATALOG.items()}
+    default = loads.plan_batched_load(clean, empty).gathering_responsible.count()
+    exact = loads.plan_batched_load(clean, empty, exact_names=True).gathering_responsible.count()
+    assert (default, exact) == (2, 3)
