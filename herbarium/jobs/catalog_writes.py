@@ -113,30 +113,30 @@ def insert_specimen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the specimen insert log in order; one status per request."""
     store = seeded_store(spark, data_dir, "insert-specimen")
     tables = store.tables()
-    judged = materialize(
+    decided = materialize(
         requests.apply_specimen_requests(
             read_source(spark, data_dir, "specimen_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
         )
     )
-    inserted = judged.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns)
+    inserted = decided.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns)
     store.commit(appends={"specimen": inserted})
-    return judged.select("request_id", "status", "specimen_id")
+    return decided.select("request_id", "status", "specimen_id")
 
 
 def insert_taxon_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the taxon insert log in order; one status per request."""
     store = seeded_store(spark, data_dir, "insert-taxon")
-    judged = materialize(requests.apply_taxon_requests(read_source(spark, data_dir, "taxon_requests"), store.read("taxon")))
-    inserted = judged.where(F.col("status") == "inserted").select(*CATALOG["taxon"].columns)
+    decided = materialize(requests.apply_taxon_requests(read_source(spark, data_dir, "taxon_requests"), store.read("taxon")))
+    inserted = decided.where(F.col("status") == "inserted").select(*CATALOG["taxon"].columns)
     store.commit(appends={"taxon": inserted})
-    return judged.select("request_id", "status", "taxon_id")
+    return decided.select("request_id", "status", "taxon_id")
 
 
 def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the gathering insert log in order, generating ids that were never issued before."""
     store = seeded_store(spark, data_dir, "insert-gathering")
     tables = store.tables()
-    judged = materialize(
+    decided = materialize(
         requests.apply_gathering_requests(
             read_source(spark, data_dir, "gathering_requests"),
             tables["gathering"],
@@ -146,7 +146,7 @@ def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     start = max(high_water(tables["gathering"], "gathering_id"), store.issued_high_water("gathering"))
     inserted = assign_keys(
-        judged.where(F.col("status") == "inserted").select("request_id", *requests.GATHERING_KEY),
+        decided.where(F.col("status") == "inserted").select("request_id", *requests.GATHERING_KEY),
         requests.GATHERING_KEY,
         "gathering_id",
         start,
@@ -156,7 +156,7 @@ def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         appends={"gathering": inserted.select(*CATALOG["gathering"].columns)},
         issued={"gathering": top} if top is not None else None,
     )
-    return judged.join(inserted.select("request_id", "gathering_id"), "request_id", "left").select(
+    return decided.join(inserted.select("request_id", "gathering_id"), "request_id", "left").select(
         "request_id", "status", "gathering_date", "gathering_id"
     )
 

@@ -160,9 +160,9 @@ def _first_accepted(clean: DataFrame, key: str, values: list[str], stored: DataF
     )
     good = (F.col("versions") == 1) & (F.col("_ok") == 1)
     # At most one row per (batch, key) remains, so a window per key is small and never skewed.
-    judged = per_batch.withColumn("_added", F.min(F.when(good, F.col(BATCH))).over(Window.partitionBy(key)))
-    added = judged.where(F.col(BATCH) == F.col("_added")).select(key, *values, BATCH)
-    withheld = judged.where(F.col("_added").isNull() | (F.col(BATCH) < F.col("_added"))).select(
+    decided = per_batch.withColumn("_added", F.min(F.when(good, F.col(BATCH))).over(Window.partitionBy(key)))
+    added = decided.where(F.col(BATCH) == F.col("_added")).select(key, *values, BATCH)
+    withheld = decided.where(F.col("_added").isNull() | (F.col(BATCH) < F.col("_added"))).select(
         BATCH, key, "versions", (F.col("_ok") == 1).alias("within_limits")
     )
     return added, withheld

@@ -81,7 +81,7 @@ def _guarded_status(
     flagged = flagged.join(stored, key, "left")
     candidates = flagged.where(F.col("_well_formed") & F.col("_stored").isNull())
     winners = _first_passing(candidates, key, F.col("_refs_ok"))
-    judged = flagged.join(winners, key, "left")
+    decided = flagged.join(winners, key, "left")
     order = _order_key()
     status = (
         F.when(~F.col("_well_formed"), F.lit("rejected"))
@@ -90,7 +90,7 @@ def _guarded_status(
         .when(~F.col("_refs_ok"), F.lit("rejected"))
         .otherwise(F.lit("inserted"))
     )
-    return judged.withColumn("status", status).drop("_winner", "_stored")
+    return decided.withColumn("status", status).drop("_winner", "_stored")
 
 
 def apply_specimen_requests(requests: DataFrame, specimen: DataFrame, taxon: DataFrame, gathering: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def stream_quarantine(store: CatalogStore, source: str) -> DataFrame:
 def stream_requests(store: CatalogStore, source: str, schema) -> DataFrame:
     """Apply specimen insert requests as they arrive, as if the whole log ran in order.
 
-    Each micro-batch is judged against the specimens stored so far
+    Each micro-batch is decided against the specimens stored so far
     (including those inserted by earlier micro-batches) and commits its
     inserted rows and statuses together.
     """
@@ -165,11 +165,11 @@ def stream_requests(store: CatalogStore, source: str, schema) -> DataFrame:
         if store.has_label(label):
             return
         tables = store.tables()
-        judged = requests.apply_specimen_requests(batch, tables["specimen"], tables["taxon"], tables["gathering"])
+        decided = requests.apply_specimen_requests(batch, tables["specimen"], tables["taxon"], tables["gathering"])
         store.commit(
             appends={
-                "specimen": judged.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns),
-                REQUEST_STATUS_TABLE: judged.select("request_id", "status", "specimen_id"),
+                "specimen": decided.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns),
+                REQUEST_STATUS_TABLE: decided.select("request_id", "status", "specimen_id"),
             },
             label=label,
         )
