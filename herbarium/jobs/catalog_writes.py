@@ -235,3 +235,12 @@ REPAIR_STORED_COPIES_SQL = " UNION ALL ".join(
     f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS removed FROM {name}"
     for name in CATALOG
 )
+
+DELETE_GATHERINGS_AT_SQL = """
+WITH f AS (SELECT gathering_date AS d, site_id AS s FROM gathering WHERE gathering_id IS NOT NULL
+           ORDER BY gathering_id DESC, gathering_date NULLS LAST, site_id NULLS LAST LIMIT 1),
+t AS (SELECT g.gathering_id FROM gathering g JOIN f ON g.gathering_date = f.d AND g.site_id = f.s),
+blocked AS (SELECT count(*) > 0 AS b FROM specimen WHERE gathering_id IN (SELECT gathering_id FROM t))
+SELECT g.* FROM gathering g CROSS JOIN f CROSS JOIN blocked
+WHERE blocked.b OR NOT coalesce(g.gathering_date = f.d AND g.site_id = f.s, false)
+"""

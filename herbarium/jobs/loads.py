@@ -289,3 +289,11 @@ UNION ALL SELECT 'new_specimen', (SELECT count(*) FROM o WHERE outcome = 'loaded
 UNION ALL SELECT 'withheld_taxon', (SELECT count(DISTINCT taxon_id) FROM tv) - (SELECT count(*) FROM tn)
 UNION ALL SELECT 'withheld_site', (SELECT count(DISTINCT site_id) FROM sv) - (SELECT count(*) FROM sn)
 UNION ALL SELECT 'already_stored', (SELECT count(*) FROM o WHERE outcome = 'stored')"""
+
+LOAD_SPECIMEN_CATALOG_SQL = f"""WITH {_LOAD_CTE}
+SELECT 'taxon' AS table_name, (SELECT count(*) FROM tn) AS rows_added
+UNION ALL SELECT 'gathering_responsible', (SELECT count(*) FROM newk)
+UNION ALL SELECT 'site', (SELECT count(*) FROM sn)
+UNION ALL SELECT 'gathering', (SELECT count(DISTINCT (gathering_date, coalesce(CAST(rid AS VARCHAR), 'new ' || responsible_key), site_id))
+                               FROM o WHERE site_id IS NOT NULL AND site_known AND resolvable AND stored_n IS NULL)
+UNION ALL SELECT 'specimen', (SELECT count(*) FROM o WHERE outcome = 'loaded')"""

@@ -578,3 +578,28 @@ FROM t JOIN gathering g ON g.gathering_date = t.gathering_date AND g.gathering_r
      AND g.site_id = t.site_id AND g.gathering_id IS NOT NULL
 GROUP BY t.request_id, t.date_text
 """
+
+
+def _reimport_sql() -> str:
+    def text(alias: str, c: str) -> str:
+        return f"strftime({alias}.{c}, '%Y-%m-%d')" if c == "gathering_date" else f"CAST({alias}.{c} AS VARCHAR)"
+
+    def same(c: str) -> str:
+        if c == "gathering_responsible":
+            return "rtrim(lower(s.gathering_responsible)) IS NOT DISTINCT FROM rtrim(lower(d.gathering_responsible))"
+        return f"s.{c} IS NOT DISTINCT FROM d.{c}"
+
+    diffs = " UNION ALL ".join(
+        f"SELECT s.specimen_id, '{c}' AS column_name, {text('s', c)} AS staged_value, {text('d', c)} AS stored_value "
+        f"FROM s JOIN d USING (specimen_id) WHERE NOT ({same(c)})"
+        for c in REIMPORT_COLUMNS
+    )
+    return f"""
+WITH d AS ({DENORMALIZE_CATALOG_SQL}),
+s AS (SELECT * FROM specimen_staging WHERE {_COMPLETE}
+      AND specimen_id IN (SELECT specimen_id FROM specimen WHERE specimen_id IS NOT NULL))
+SELECT DISTINCT * FROM ({diffs})
+"""
+
+
+REIMPORT_CHANGES_SQL = _reimport_sql()
