@@ -72,7 +72,8 @@ def normalize_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_load_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every staged specimen_id, whether the load adds it or the first reason it does not."""
     delta = _plan(spark, data_dir)
-    return loads.staging_outcome(staging(spark, data_dir), delta).drop(loads.BATCH)
+    # Written as a table of its own beside the load's other output.
+    return materialize(loads.staging_outcome(staging(spark, data_dir), delta).drop(loads.BATCH))
 
 
 def load_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:

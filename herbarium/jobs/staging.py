@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from herbarium.model import REQUIRED_FIELDS, STAGING_COLUMNS
 from herbarium.operators import cleaning
+from herbarium.session import materialize
 from herbarium.sources.tables import read_staging, table_path
 
 
@@ -25,8 +26,14 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows missing a required value, with the names of the missing fields."""
-    return cleaning.quarantine_incomplete(staging(spark, data_dir))
+    """Staging rows missing a required value, with the names of the missing fields.
+
+    The rows are written to their own quarantine table (in a new folder under
+    the checkpoint folder) so they can be fixed and re-imported; the job
+    returns that table.
+    """
+    quarantined = cleaning.quarantine_incomplete(staging(spark, data_dir))
+    return materialize(quarantined)
 
 
 def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
