@@ -88,7 +88,7 @@ def repair_stored_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "repair")
     before = store.tables()
     repaired = {name: df.distinct() for name, df in before.items()}
-    store.commit(replaces=repaired)
+    store.commit(replaces=repaired, concurrent=True)
     after = store.tables()
     counts = union_all(
         [
@@ -173,7 +173,7 @@ def apply_removal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     specimen, taxon, gathering = requests.survivors_after_removals(
         plan, tables["specimen"], tables["taxon"], tables["gathering"]
     )
-    store.commit(replaces={"specimen": specimen, "taxon": taxon, "gathering": gathering})
+    store.commit(replaces={"specimen": specimen, "taxon": taxon, "gathering": gathering}, concurrent=True)
     return plan.select("request_id", "status", "rows_deleted")
 
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,12 +175,25 @@ class CatalogStore:
         replaces: dict[str, DataFrame] | None = None,
         issued: dict[str, int] | None = None,
         label: str | None = None,
+        concurrent: bool = False,
     ) -> None:
-        """Write every frame as a new segment, in the order given, then publish them together."""
-        changes: list[tuple[str, str, str]] = []
-        for action, frames in (("add", appends or {}), ("replace", replaces or {})):
-            for table, df in frames.items():
-                changes.append((action, table, self.write_segment(table, df)))
+        """Write every frame as a new segment, then publish them together.
+
+        Frames are written in the order given; with ``concurrent`` (for
+        commits whose write order does not matter, such as a seed or a
+        repair) they are written as simultaneous Spark jobs.
+        """
+        work = [
+            (action, table, df)
+            for action, frames in (("add", appends or {}), ("replace", replaces or {}))
+            for table, df in frames.items()
+        ]
+        if concurrent and len(work) > 1:
+            with ThreadPoolExecutor(max_workers=len(work)) as pool:
+                segments = list(pool.map(lambda w: self.write_segment(w[1], w[2]), work))
+        else:
+            segments = [self.write_segment(table, df) for _, table, df in work]
+        changes: list[tuple[str, str, str]] = [(a, t, seg) for (a, t, _), seg in zip(work, segments)]
         for table, value in (issued or {}).items():
             changes.append(("issued", table, str(int(value))))
         self.publish(changes, label)
@@ -205,10 +219,17 @@ class CatalogStore:
         commits can number new rows without scanning the tables again.
         """
         frames = {name: read_table(self.spark, data_dir, name) for name in tables}
+        keyed = [name for name in tables if CATALOG[name].generated_key]
         issued = {}
-        for name in tables:
-            spec = CATALOG[name]
-            if spec.generated_key:
-                top = frames[name].agg(F.max(spec.primary_key)).first()[0]
-                issued[name] = int(top) if top is not None else 0
-        self.commit(replaces=frames, issued=issued, label="seed")
+        if keyed:
+            tops = [
+                frames[name].agg(F.max(CATALOG[name].primary_key).cast("bigint").alias("top")).select(
+                    F.lit(name).alias("table_name"), "top"
+                )
+                for name in keyed
+            ]
+            merged = tops[0]
+            for frame in tops[1:]:
+                merged = merged.unionByName(frame)
+            issued = {r["table_name"]: int(r["top"]) if r["top"] is not None else 0 for r in merged.collect()}
+        self.commit(replaces=frames, issued=issued, label="seed", concurrent=True)
