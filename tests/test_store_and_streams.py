@@ -78,3 +78,37 @@ def test_reset_twice_gives_empty_typed_tables_and_an_empty_load_adds_nothing(spa
     assert store.issued_high_water("gathering") == 0
     empty = spark.createDataFrame([], STAGING_SCHEMA)
     assert catalog_load.load_import(store, empty, "empty") == {name: 0 for name in CATALOG}
+
+
+def test_request_stream_across_micro_batches_matches_the_whole_log(spark, tmp_path):
+    from herbarium.plans import requests
+    from tests.helpers import gathering_row, site_row, taxon_row, write_folder
+
+    folder = write_folder(
+        spark, tmp_path / "data", [staging_row(1)], taxon=[taxon_row(10)], site=[site_row(2216)],
+        gathering_responsible=[(2, "Ana Mora")], gathering=[gathering_row(7)], specimen=[(1, "a", "1", 10, 7)],
+    )
+    schema = ("request_id bigint, requested_at timestamp_ntz, specimen_id string, specimen_description string, "
+              "specimen_cost string, taxon_id string, gathering_id string")
+    t = dt.datetime(2009, 1, 1)
+    logs = [
+        [(1, t, "5", "x", "1", "10", "7"), (2, t + dt.timedelta(minutes=1), "1", "y", "1", "10", "7")],
+        [(3, t + dt.timedelta(minutes=2), "5", "z", "2", "10", "7"), (4, t + dt.timedelta(minutes=3), "6", "w", "2", "99", "7")],
+        [(5, t + dt.timedelta(minutes=4), "6", "v", "2", "10", "7")],
+    ]
+    src = tmp_path / "requests"
+    src.mkdir()
+    for i, rows in enumerate(logs):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src / f"tmp{i}"))
+        (part,) = [p for p in (src / f"tmp{i}").iterdir() if p.name.endswith(".parquet")]
+        part.rename(src / f"log-{i:03d}.parquet")
+    store = CatalogStore(spark, str(tmp_path / "c"))
+    store.seed(folder)
+    whole = spark.createDataFrame([r for rows in logs for r in rows], schema)
+    tables = store.tables()
+    want = {r["request_id"]: r["status"] for r in requests.apply_specimen_requests(
+        whole, tables["specimen"], tables["taxon"], tables["gathering"]).collect()}
+    for _ in range(2):  # a restart adds nothing and changes no status
+        got = {r["request_id"]: r["status"] for r in staging_streams.stream_requests(store, str(src), spark.createDataFrame([], schema).schema).collect()}
+        assert got == want == {1: "inserted", 2: "duplicate", 3: "duplicate", 4: "rejected", 5: "inserted"}
+        assert sorted(r["specimen_id"] for r in store.read("specimen").collect()) == [1, 5, 6]
