@@ -9,7 +9,6 @@ from herbarium.functions import match_key, request_time_of_day
 from herbarium.jobs.staging import staging
 from herbarium.model import RANKS, STAGING_COLUMNS, STAGING_SCHEMA, TAXON_NAMES
 from herbarium.operators import cleaning
-from herbarium.operators.constraints import union_all
 from herbarium.plans import requests
 from herbarium.plans.catalog_views import denormalize
 from herbarium.sources.tables import read_catalog_tables, read_source, read_table
