@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An id typed by a user: optional sign and ASCII digits (range is checked by the cast).
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # A request date: 'YYYY-MM-DD', optionally a space or 'T' and 'HH:MM:SS' with
 # up to seven fraction digits.
-_REQUEST_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,7}))?)?$"
+_REQUEST_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,7}))?)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -9,7 +9,7 @@ from herbarium.functions import folded_name, match_key
 from herbarium.jobs.staging import staging
 from herbarium.model import STAGING_COLUMNS
 from herbarium.operators import cleaning, sketches
-from herbarium.operators.name_clusters import connected_components, one_edit_edges
+from herbarium.operators.name_clusters import clusters_of, one_edit_edges
 from herbarium.sources.tables import read_table
 
 # Seed of the reproducible review sample.
@@ -23,7 +23,7 @@ def approx_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in STAGING_COLUMNS:
         aggs += [
             F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"n_{c}"),
-            sketches.approx_distinct(sketches.sketchable(rows, c)).alias(f"d_{c}"),
+            sketches.approx_distinct(F.col(c)).alias(f"d_{c}"),
         ]
     wide = rows.agg(*aggs)
     per_column = F.explode(
@@ -50,8 +50,8 @@ def approx_distinct_taxa_per_site(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_responsibles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 collectors with the most staging rows, counts within 1% of all rows."""
-    top = sketches.approx_top_counts(staging(spark, data_dir), match_key("gathering_responsible"), 20, 0.01)
+    """The 20 collectors with the most staging rows."""
+    top = sketches.top_counts(staging(spark, data_dir), match_key("gathering_responsible"), 20)
     return top.select(F.col("key").alias("match_key"), "count_estimate")
 
 
@@ -73,7 +73,7 @@ def responsible_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("node", folded_name("spelling"))
     )
     nodes = spellings.select("node").distinct()
-    components = connected_components(nodes, one_edit_edges(nodes))
+    components = clusters_of(nodes, one_edit_edges(nodes))
     members = spellings.join(components, "node")
     clusters = members.groupBy("component").agg(F.min("spelling").alias("cluster"))
     ids = (

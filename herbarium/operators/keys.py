@@ -2,17 +2,17 @@
 
 A global ``row_number()`` would pull every row through one task.  Instead each
 row keeps the partition it already lives in, partitions are sorted by the
-natural key, each row records its position, the numbered frame is
-written once to the shared checkpoint folder so that positions cannot change on recomputation, and only the
-per-partition row counts (one row per partition) travel to the driver to
-become offsets.  No extra shuffle or sampling pass is needed.
+natural key, each row records its position, and the numbered frame is
+written once to the shared checkpoint folder so that positions cannot change
+on recomputation.  The row counts, one per partition and group, become a small
+table of offsets that is joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herbarium.session import materialize
@@ -41,21 +41,14 @@ def assign_keys(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    cell = [F.col(group).cast("bigint") if group else F.lit(0).cast("bigint"), F.col("_part").cast("bigint")]
-    counts = sorted(
-        (r["_g"], r["_part"], r["n"], r["first"])
-        for r in positioned.groupBy(cell[0].alias("_g"), cell[1].alias("_part"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"))
-        .collect()
+    cell = F.struct((F.col(group) if group else F.lit(0)).cast("bigint").alias("group"), F.col("_part").alias("part"))
+    counts = positioned.groupBy(cell.alias("_cell")).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"))
+    # Only the counts pass through this window; rows of one cell hold consecutive positions from ``first``.
+    before = F.sum("n").over(Window.orderBy("_cell")) - F.col("n")
+    offsets = counts.select("_cell", (before + F.lit(start) - F.col("first")).alias("_offset"))
+    return (
+        positioned.withColumn("_cell", cell)
+        .join(offsets, "_cell")
+        .withColumn(key, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
+        .drop("_cell", "_offset", "_part", "_pos")
     )
-    if not counts:
-        return positioned.drop("_part", "_pos").withColumn(key, F.lit(None).cast("bigint"))
-    parts = max(p for _, p, _, _ in counts) + 1
-    offsets: list[Column] = []
-    running = start
-    for g, p, n, first in counts:
-        # Rows of one (group, partition) cell hold consecutive positions from ``first``.
-        offsets += [F.lit(g * parts + p), F.lit(running - first)]
-        running += n
-    offset = F.create_map(*offsets)[cell[0] * F.lit(parts) + cell[1]]
-    return positioned.withColumn(key, (offset + F.col("_pos") + 1).cast("bigint")).drop("_part", "_pos")

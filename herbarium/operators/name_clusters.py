@@ -6,9 +6,7 @@ is deleted from both; forms that differ by one insertion are linked when the
 shorter form is a one-character deletion of the longer one.  Grouping on
 (deleted form, position, length) gives groups in which every member is
 linked to every other, so a star to the group's smallest member carries the
-same connectivity as all pairs.  Connected components then come from
-iterative minimum-label propagation, each round a join and an aggregate,
-with the labels written out every round to keep the plan short.
+same connectivity as all pairs; connected components then join the chains.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herbarium.session import materialize
+from herbarium.operators.components import connected_components
 
 
 def _deletions(nodes: DataFrame) -> DataFrame:
@@ -49,23 +47,7 @@ def one_edit_edges(nodes: DataFrame) -> DataFrame:
     return subst.unionByName(insert).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def clusters_of(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node of the node's connected group."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = materialize(both)
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = materialize(
-            labels.join(best, "node", "left").select(
-                "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-            )
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    linked = connected_components(edges, "a", "b")
+    return nodes.select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -3,7 +3,6 @@
 Distinct counts use theta sketches: they are exact while a group holds at
 most ``2**lg_entries`` distinct values and keep a relative standard error
 of about ``1/sqrt(2**lg_entries)`` beyond, in bounded memory per group.
-Heavy hitters use a uniform sample sized from the requested error bound.
 """
 
 from __future__ import annotations
@@ -18,39 +17,17 @@ LG_ENTRIES = 12
 
 
 def approx_distinct(c: Column, lg_entries: int = LG_ENTRIES) -> Column:
-    """Estimated number of distinct non-NULL values of a column (aggregate expression)."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_entries)).cast("double")
+    """Estimated number of distinct non-NULL values of a column (aggregate expression).
 
-
-def sketchable(df: DataFrame, name: str) -> Column:
-    """A column in a type the sketch accepts; values keep their identity."""
-    kind = df.schema[name].dataType.simpleString()
-    return F.col(name) if kind in ("bigint", "int", "string", "double", "float") else F.col(name).cast("string")
-
-
-def sample_fraction(total_rows: int, max_error: float, z: float = 4.0) -> float:
-    """Bernoulli fraction whose scaled counts stay within max_error x total rows at z sigma.
-
-    A count c estimated as X/f, X ~ Binomial(c, f), has standard deviation
-    at most sqrt(total/f); requiring z of them to fit the bound gives
-    f >= z^2 / (max_error^2 * total).
+    The sketch takes a 64-bit hash of each value, since it would skip empty strings.
     """
-    if total_rows <= 0:
-        return 1.0
-    return min(1.0, (z * z) / (max_error * max_error * total_rows))
-
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_entries)).cast("double")
 
-def approx_top_counts(df: DataFrame, key: Column, k: int, max_error: float, seed: int = 17) -> DataFrame:
-    """The k most frequent keys with counts within ``max_error`` x rows (at four sigma).
 
-    Counts come from a seeded Bernoulli sample whose size depends only on the
-    error bound, so the cost of the aggregation stops growing with the data.
-    """
-    total = df.count()
-    fraction = sample_fraction(total, max_error)
-    rows = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = rows.select(key.alias("key")).where(F.col("key").isNotNull()).groupBy("key").count()
-    return counts.select("key", (F.col("count") / F.lit(fraction)).alias("count_estimate")).orderBy(
+def top_counts(df: DataFrame, key: Column, k: int) -> DataFrame:
+    """The k most frequent non-NULL keys; every row counts, combined in each task before the shuffle."""
+    counts = df.select(key.alias("key")).where(F.col("key").isNotNull()).groupBy("key").count()
+    return counts.select("key", F.col("count").cast("double").alias("count_estimate")).orderBy(
         F.col("count_estimate").desc(), F.col("key")
     ).limit(k)
 
@@ -60,11 +37,13 @@ def hash_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     The choice depends only on the row's values and the seed, never on
     partitioning or file order, so a rerun returns the same rows.  Identical
-    copies of a row share one decision.
+    rows are counted first and each copy draws under its own number.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     threshold = int(math.floor(fraction * (1 << 53)))
-    # xxhash64 of the seed and every column; the low 53 bits are a uniform draw.
-    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).bitwiseAND(F.lit((1 << 53) - 1))
-    return df.where(draw < F.lit(threshold))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    # xxhash64 of the seed, every column and the copy number; the low 53 bits are a uniform draw.
+    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns], F.col("_copy")).bitwiseAND(F.lit((1 << 53) - 1))
+    return numbered.where(draw < F.lit(threshold)).drop("_copy")

@@ -24,13 +24,15 @@ REQUEST_STATUS_TABLE = "stream_request_status"
 
 
 def read_stream(spark: SparkSession, path: str, schema=STAGING_SCHEMA) -> DataFrame:
-    """Parquet files read as a stream, one new file per micro-batch.
+    """Parquet files read as a stream; all files waiting at a start form one micro-batch.
+
+    So the result does not depend on how the waiting rows were cut into files.
 
     ``path`` is a folder that receives files, or a file ``<name>.parquet``;
     then the stream takes every arriving file named ``<name>*.parquet``
     beside it, the first one included.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     if path.endswith(".parquet"):
         path = path[: -len(".parquet")] + "*.parquet"
     return reader.parquet(path)

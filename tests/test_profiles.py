@@ -6,8 +6,8 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from herbarium.jobs import profiles, reports
-from herbarium.operators.name_clusters import connected_components, one_edit_edges
-from herbarium.operators.sketches import hash_sample, sample_fraction
+from herbarium.operators.name_clusters import clusters_of, one_edit_edges
+from herbarium.operators.sketches import approx_distinct, hash_sample
 
 
 def test_approx_profile_within_ten_percent(spark, sf001):
@@ -38,7 +38,11 @@ def test_top_responsibles_meet_the_error_bound(spark, sf001):
     twentieth = sorted(exact.values(), reverse=True)[19]
     must = {k for k, c in exact.items() if c > twentieth + 0.02 * total}
     assert must <= {r["match_key"] for r in top}
-    assert sample_fraction(10**12, 0.01) < 1e-6
+
+
+def test_sketch_counts_the_empty_string(spark):
+    df = spark.createDataFrame([("",), ("a",), ("a",), (None,)], "v string")
+    assert df.agg(approx_distinct(F.col("v"))).first()[0] == 2
 
 
 def test_hash_sample_is_reproducible_and_near_its_rate(spark):
@@ -47,6 +51,13 @@ def test_hash_sample_is_reproducible_and_near_its_rate(spark):
     b = sorted(r["id"] for r in hash_sample(df.repartition(5), 0.01, 7).collect())
     assert a == b
     assert abs(len(a) - 200) <= 4 * 200**0.5 + 2
+    copies = spark.range(0, 20000).select(F.lit("same").alias("v"))
+    assert abs(hash_sample(copies, 0.01, 7).count() - 200) <= 4 * 200**0.5 + 2
+
+
+def test_a_long_chain_of_names_is_one_cluster(spark):
+    df = spark.createDataFrame([("a" * n,) for n in range(1, 301)], "node string")
+    assert {r["component"] for r in clusters_of(df, one_edit_edges(df)).collect()} == {"a"}
 
 
 def _fold(s):
@@ -83,5 +94,5 @@ def test_clusters_match_brute_force(spark):
             parent[max(ra, rb)] = min(ra, rb)
     want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
     df = spark.createDataFrame([(n,) for n in nodes], "node string")
-    got = {r["node"]: r["component"] for r in connected_components(df, one_edit_edges(df)).collect()}
+    got = {r["node"]: r["component"] for r in clusters_of(df, one_edit_edges(df)).collect()}
     assert got == want

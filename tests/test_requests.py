@@ -15,6 +15,11 @@ def at(minutes):
     return T0 + dt.timedelta(minutes=minutes)
 
 
+def test_text_ending_in_a_newline_is_neither_an_id_nor_a_date(spark):
+    df = spark.createDataFrame([("12\n", "1991-01-13\n")], "id string, day string")
+    assert tuple(df.select(strict_bigint("id"), parse_request_date("day")).first()) == (None, None)
+
+
 def test_strict_integer_text(spark):
     # Made-up id arguments, including malformed ones.
     values = ["12", " 42 ", "+7", "-3", "007", "12a", "", "   ", "TEST", "１２", "−42", "1e3", "0x1F",
