@@ -205,7 +205,9 @@ def _read(archive: PageArchive, blocks: DataFrame, keys: list[str] | None) -> Da
 
 def read_page_archive(archive: PageArchive) -> DataFrame:
     """Every record of the archive, found through its index entry; revisits have a NULL payload."""
-    return _read(archive, archive.directory().repartition("file", "offset"), None)
+    # A fixed number of tasks: the directory is tiny, and Spark would otherwise merge it into one.
+    tasks = int(archive.spark.conf.get("spark.sql.shuffle.partitions"))
+    return _read(archive, archive.directory().repartition(tasks, "file", "offset"), None)
 
 
 def find_captures(archive: PageArchive, urls: list[str]) -> DataFrame:
