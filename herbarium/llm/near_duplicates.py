@@ -6,9 +6,9 @@ banded; documents that share a band are candidates, and every link is confirmed
 the full shingle sets.
 
 Documents with equal shingle sets are reduced to one representative first.  Within a
-band, members are compared with its smallest member; what is still apart after those
-links are followed is compared pair by pair, so no link is lost and large groups of
-near copies do not turn into all their pairs.
+band, members are compared with the one that shares most bands with others; what is
+still apart after those links are followed is compared pair by pair, so no link is
+lost and large groups of near copies do not turn into all their pairs.
 """
 
 from __future__ import annotations
@@ -114,13 +114,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("band"))
         .distinct()
     )
-    centres = members.groupBy("band").agg(F.min(F.struct("id", "n_shingles")).alias("centre"), F.count("*").alias("size")).where("size > 1")
-    shared = materialize(members.join(centres.select("band", "centre"), "band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = members.join(sizes, "band")
+    # The original of a group shares more bands than its altered copies do, so most copies link to it at once.
+    standing = crowded.groupBy("id").agg(F.sum("size").alias("neighbours"))
+    crowded = materialize(crowded.join(standing, "id").select("band", "id", "n_shingles", "neighbours"))
+    centres = crowded.groupBy("band").agg(F.min(F.struct((-F.col("neighbours")).alias("order"), "id", "n_shingles")).alias("centre"))
+    shared = materialize(crowded.drop("neighbours").join(centres, "band"))
     fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     pairs = (
         shared.select(F.col("centre.id").alias("a"), F.col("id").alias("b"), F.col("centre.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
-        .where(f"a < b AND {fits}")
-        .select("a", "b")
+        .where(f"a <> b AND {fits}")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     wanted = shared.select(F.col("id")).distinct()
