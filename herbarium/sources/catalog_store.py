@@ -3,8 +3,8 @@
 Plain Parquet folders give no atomic multi-table change, and no table-format
 package is assumed.  The folder therefore keeps each table as a list of
 immutable segments (each one ordinary Parquet written by Spark) and a commit
-log of empty marker files.  A commit writes all of its segments first and
-then one marker per table change; a version counts only once all of its
+log of empty marker files.  A commit writes all of its segments first, claims
+the next version, and then writes one marker per table change; a version counts only once all of its
 markers exist, so a commit stopped half-way is ignored and its segments
 are never read.  Labels on commits let a restarted job see which of its
 steps are already done.
@@ -12,6 +12,7 @@ steps are already done.
 Layout::
 
     <root>/data/<table>/<segment>/part-*.parquet
+    <root>/_log/<version>.claim
     <root>/_log/<version>.<i>.<k>.<action>.<table>.<segment-or-value>
 
 Actions: ``add`` appends a segment, ``replace`` makes a segment the whole
@@ -163,11 +164,12 @@ class CatalogStore:
         version = self._state().version + 1
         while f"{version:012d}" in taken:
             version += 1
+        # The claim has the same name for every writer, so only one of them gets the version.
+        if not self._fs.createNewFile(self._Path(f"{self.root}/_log/{version:012d}.claim")):
+            raise RuntimeError(f"another writer committed version {version} of {self.root}")
         k = len(changes)
         for i, (action, table, value) in enumerate(changes):
-            name = f"{version:012d}.{i}.{k}.{action}.{table}.{value}"
-            if not self._fs.createNewFile(self._Path(f"{self.root}/_log/{name}")):
-                raise RuntimeError(f"another writer committed version {version} of {self.root}")
+            self._fs.createNewFile(self._Path(f"{self.root}/_log/{version:012d}.{i}.{k}.{action}.{table}.{value}"))
 
     def commit(
         self,

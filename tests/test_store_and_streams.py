@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from herbarium.model import STAGING_SCHEMA
@@ -23,6 +24,24 @@ def test_incomplete_commit_is_invisible(spark, tmp_path):
     assert store.read("gathering_responsible").count() == 2
 
 
+def test_only_one_of_two_writers_gets_a_version(spark, tmp_path, monkeypatch):
+    first, second = (CatalogStore(spark, str(tmp_path / "c")) for _ in range(2))
+    rows = spark.createDataFrame([(1, "Ana")], "gathering_responsible_id bigint, name string")
+    read_log = second._state
+
+    def overtaken():
+        state = read_log()
+        monkeypatch.undo()
+        first.commit(appends={"gathering_responsible": rows}, label="first")
+        return state
+
+    monkeypatch.setattr(second, "_state", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.commit(appends={"gathering_responsible": rows}, label="second")
+    assert first.read("gathering_responsible").count() == 1
+    assert first.has_label("first") and not first.has_label("second")
+
+
 def test_replace_of_several_tables_is_one_version(spark, tmp_path):
     store = CatalogStore(spark, str(tmp_path / "c"))
     a = spark.createDataFrame([(1, "x")], "gathering_responsible_id bigint, name string")
