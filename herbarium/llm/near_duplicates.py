@@ -6,9 +6,11 @@ banded; documents that share a band are candidates, and every link is confirmed
 the full shingle sets.
 
 Documents with equal shingle sets are reduced to one representative first.  Within a
-band, members are compared with the one that shares most bands with others; what is
-still apart after those links are followed is compared pair by pair, so no link is
-lost and large groups of near copies do not turn into all their pairs.
+band, members are compared with its centre, the one that shares most bands with others.
+Members still apart after those links are followed are described by the shingles in
+which they differ from the centre: two of them can only be similar when enough of these
+differences agree.  That bound is exact, so no link is lost, and large groups of near
+copies do not turn into all their pairs.
 """
 
 from __future__ import annotations
@@ -73,26 +75,72 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with both texts as text_a and text_b.
+
+    Pairs are narrow but slow to compare, so the last join keeps all its partitions.
+    """
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half = pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    return half.repartition(partitions, "b").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+
+
+def _sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The sorted shingle set of every text; equal texts share one."""
+    coded = texts.dictionary_encode()
+    sets = []
+    for part in hashed_words(coded.dictionary):
+        for k in range(len(part.bounds) - 1):
+            sets.append(np.unique(shingles(part.hashes[part.bounds[k] : part.bounds[k + 1]], shingle_words)))
+    return [sets[k] for k in coded.indices.to_numpy()]
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    with_texts = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
-    )
-
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for part in hashed_words(texts):
-            for k in range(len(part.bounds) - 1):
-                yield np.unique(shingles(part.hashes[part.bounds[k] : part.bounds[k + 1]], shingle_words))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(sets(batch.column("text_a")), sets(batch.column("text_b")), strict=True):
+            for x, y in zip(*(_sets(batch.column(c), shingle_words) for c in ("text_a", "text_b")), strict=True):
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.select("a", "b").schema)
+    return _with_texts(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.select("a", "b").schema)
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """How each member b differs from its centre a: a, b, far, slack, n_differences and differences.
+
+    Let D(x) be the shingles that only one of x and the centre has.  Members x and y are
+    similar exactly when D(x) and D(y) share at least (slack(x) + slack(y)) / (2 * (100 +
+    percent)) shingles.  ``far`` members are not similar to the centre itself.  ``differences`` lists the first part of D(x), in an order common to
+    all members of the centre, that meets the list of every similar member which is not
+    linked through the centre already.
+    """
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            far, slacks, counts, lists = [], [], [], []
+            for centre, own in zip(*(_sets(batch.column(c), shingle_words) for c in ("text_a", "text_b")), strict=True):
+                # Shingles that the centre lacks come first: few other members have the same.
+                found = np.concatenate([np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)])
+                slack = (100 + percent) * len(found) - (100 - percent) * len(own)
+                most = (100 - percent) * len(centre)  # up to this slack a member is similar to the centre
+                far.append(slack > most)
+                partner = -most if far[-1] else most  # the least slack of a member in another group
+                needed = max(1, -(-(slack + partner) // (2 * (100 + percent))))
+                slacks.append(slack)
+                counts.append(len(found))
+                lists.append(found[: max(0, len(found) - needed + 1)].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["a", "b"]).columns, pa.array(far, pa.bool_()), pa.array(slacks, pa.int64()), pa.array(counts, pa.int64()), pa.array(lists, pa.list_(pa.int64()))],
+                names=["a", "b", "far", "slack", "n_differences", "differences"],
+            )
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    schema = f"a {kind}, b {kind}, far boolean, slack long, n_differences long, differences array<long>"
+    return _with_texts(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(differ, schema)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -135,15 +183,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = materialize(_confirmed(pairs, texts, shingle_words, percent))
     groups = connected_components(links, "a", "b")
 
-    # Members of one band that are still apart: each such pair is compared once.
+    # Members of one band that are still apart are compared when their differences from its centre agree enough.
     placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "n_shingles", F.coalesce("component", "id").alias("component")
+        "band", "centre", "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
     mixed = placed.groupBy("band").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed").select("band")
-    apart = materialize(placed.join(mixed, "band"))
-    x = apart.select("band", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
-    y = apart.select("band", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
-    rest = x.join(y, "band").where(f"a < b AND c_a <> c_b AND {fits}").select("a", "b").distinct()
+    apart = materialize(
+        placed.join(mixed, "band").select(F.col("centre.id").alias("a"), F.col("id").alias("b"), "n_shingles", "component").distinct()
+    )
+    listed = materialize(
+        _differences(apart.select("a", "b"), texts, shingle_words, percent)
+        .join(apart, ["a", "b"])
+        .select("a", "b", "n_shingles", "component", "far", "slack", "n_differences", F.posexplode("differences").alias("place", "difference"))
+        .withColumn("left", F.col("n_differences") - F.col("place"))
+        .drop("n_differences", "place")
+    )
+    # Two members that are both similar to the centre are in one group already, so one side is a far one.
+    x, y = (
+        rows.select(
+            F.col("a").alias("centre"), "difference", F.col("b").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+            F.col("component").alias(f"c_{side}"), F.col("slack").alias(f"slack_{side}"), F.col("left").alias(f"left_{side}"),
+        )
+        for side, rows in (("a", listed.where("far")), ("b", listed))
+    )
+    enough = f"2 * (100 + {percent}) * least(left_a, left_b) >= slack_a + slack_b"
+    rest = x.join(y, ["centre", "difference"]).where(f"c_a <> c_b AND {fits} AND {enough}")
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = materialize(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, shingle_words, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
