@@ -202,12 +202,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     x, y = (
         rows.select(
             F.col("a").alias("centre"), "difference", F.col("b").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-            F.col("component").alias(f"c_{side}"), F.col("slack").alias(f"slack_{side}"), F.col("left").alias(f"left_{side}"),
+            F.col("component").alias(f"c_{side}"), F.col("far").alias(f"far_{side}"), F.col("slack").alias(f"slack_{side}"), F.col("left").alias(f"left_{side}"),
         )
         for side, rows in (("a", listed.where("far")), ("b", listed))
     )
     enough = f"2 * (100 + {percent}) * least(left_a, left_b) >= slack_a + slack_b"
-    rest = x.join(y, ["centre", "difference"]).where(f"c_a <> c_b AND {fits} AND {enough}")
+    rest = x.join(y, ["centre", "difference"]).where(f"(a < b OR NOT far_b) AND c_a <> c_b AND {fits} AND {enough}")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = materialize(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, shingle_words, percent))
     if not more.isEmpty():
