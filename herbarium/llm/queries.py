@@ -85,5 +85,5 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the probability that balances sources, languages and topics, and the draw."""
     return mix_sources(_read(spark, folder, "documents")).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected"
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "shortfall", "selected"
     )

@@ -3,7 +3,8 @@
 Tokens are counted per cell of source, language and topic.  The cells' weights are raked:
 scaled to the wanted source shares, then to the language shares, then to the topic shares,
 again and again until all three hold.  Documents are then drawn with the probability that
-gives their cell its weight.
+gives their cell its part of a stated total; cells too small for their part stay whole, and
+the others fill up the total.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from herbarium.llm.words import PUNCTUATION, hashed_words, mix
 from herbarium.session import materialize
 
 TOPIC_PLANES = 3  # topics are the cells between random planes in word space: 2 ** planes
+KEPT_SHARE = 0.4  # of all words, when no total is stated
 LEAST_WORD = 6  # bytes; shorter words are mostly grammar and would make topics follow the language
 
 
@@ -94,6 +96,23 @@ def rake(
     return fitted
 
 
+def _scale(weights: DataFrame, total: float) -> float:
+    """The factor k for which the sum of min(tokens, k * weight) is ``total``, or as near as the cells allow.
+
+    Every step sets k as if no further cell were used up; that never goes too far and ends at the exact factor.
+    """
+    k = 0.0
+    while True:
+        used_up = F.col("tokens") <= F.col("weight") * k
+        whole, free = weights.where("weight > 0").agg(
+            F.sum(F.when(used_up, F.col("tokens")).otherwise(0)), F.sum(F.when(used_up, 0.0).otherwise(F.col("weight")))
+        ).first()
+        following = (total - whole) / free if free else k
+        if following <= k * (1 + 1e-9):
+            return k
+        k = following
+
+
 def mix_sources(
     docs: DataFrame,
     source_shares: Mapping[str, float] | None = None,
@@ -101,17 +120,20 @@ def mix_sources(
     topic_shares: Mapping[str, float] | None = None,
     temperature: float = 0.5,
     seed: int = 0,
+    total_tokens: float | None = None,
 ) -> DataFrame:
-    """Add n_tokens, topic, probability and selected to every document.
+    """Add n_tokens, topic, probability, shortfall and selected to every document.
 
-    Reads ``doc_id``, ``text``, ``source`` and ``lang``; columns of those four new names are
+    Reads ``doc_id``, ``text``, ``source`` and ``lang``; columns of those five new names are
     replaced.  Shares are of tokens; without given shares the present ones are flattened by
-    ``temperature``.  The rarest cell against its target is kept whole and the others in
-    proportion, so expected token shares meet the targets.  Documents of cells without any
+    ``temperature``.  The mixture is expected to have ``total_tokens`` words, or KEPT_SHARE of
+    all words.  A cell with fewer words than its part of that is kept whole, ``shortfall`` says
+    how many words it lacks, and the other cells make up for them in proportion; where no
+    cell is short, expected token shares meet the targets.  Documents of cells without any
     word are kept, as they count for no target.  A draw depends on the doc_id and ``seed``
     alone: it can be repeated, and rows that share an id stay or go together.
     """
-    docs = docs.drop("n_tokens", "topic", "probability", "selected")
+    docs = docs.drop("n_tokens", "topic", "probability", "shortfall", "selected")
     source, lang = (fresh_name(docs, x) for x in ("cell_source", "cell_lang"))
     measured = with_topics(docs, "n_tokens", "topic")
     cells = measured.groupBy(F.col("source").alias(source), F.col("lang").alias(lang), F.col("topic").cast("string").alias("cell_topic")).agg(
@@ -119,9 +141,16 @@ def mix_sources(
     )
     cells = materialize(cells)
     weights = rake(cells, {source: source_shares, lang: language_shares, "cell_topic": topic_shares}, temperature)
-    ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    top = weights.agg(F.max(ratio)).first()[0] or 1.0
-    weights = weights.select(source, lang, "cell_topic", F.coalesce(ratio / top, F.lit(1.0)).alias("probability"))
+    present, weight = weights.agg(F.sum("tokens"), F.sum("weight")).first()
+    total = KEPT_SHARE * (present or 0) if total_tokens is None else total_tokens
+    wanted = F.col("weight") * (total / (weight or 1.0))
+    weights = weights.select(
+        source,
+        lang,
+        "cell_topic",
+        F.when(F.col("tokens") > 0, F.least(F.lit(1.0), F.col("weight") * _scale(weights, total) / F.col("tokens"))).otherwise(1.0).alias("probability"),
+        F.greatest(F.lit(0.0), wanted - F.col("tokens")).alias("shortfall"),
+    )
     same = (
         measured["source"].eqNullSafe(weights[source])
         & measured["lang"].eqNullSafe(weights[lang])
@@ -129,5 +158,5 @@ def mix_sources(
     )
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return measured.join(weights, same).select(
-        *measured.columns, "probability", (draw < F.col("probability")).alias("selected")
+        *measured.columns, "probability", "shortfall", (draw < F.col("probability")).alias("selected")
     )
