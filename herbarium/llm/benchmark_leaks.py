@@ -4,7 +4,9 @@ Retrieval is latent and semantic.  Documents and items are read as TF-IDF vector
 the items' informative words, with document frequencies counted over the whole corpus.  A randomised
 SVD of all overlapping document passages gives a small latent space: the passages'
 matrix is multiplied with a random one in the tasks, and only its word-sized product
-reaches the driver.  Passages near an item by cosine are candidates; the longest common
+reaches the driver.  Passages near an item by cosine are candidates, and so are places that
+share many runs of words with it, which finds copies of items that are widespread or made
+of everyday words, whatever their weights; the longest common
 subsequence of words, and for loose matches the item's closing words (where an
 answer stands), decide.
 
@@ -22,13 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herbarium.llm.words import PUNCTUATION, hashed_words
+from herbarium.llm.words import PUNCTUATION, hashed_words, shingles
 from herbarium.session import materialize
 
 BLOCK_ITEMS = 1000
 RANK = 64
 STEP, STEPS = 10, 4  # passages of 40 words, one every 10 words
-COMMON = 0.01  # words in more documents than this share say nothing about an item
+COMMON = 0.01  # words in more documents than this share count only for items that have few rarer ones
+RAREST = 8  # words of an item that always count
+LEAST_WEIGHT = 0.1  # of a word that every document has
+RUN = 5  # words
+RUNS_SHARED = 0.25  # of an item's runs, in one place
 ANSWER_WORDS = 6
 
 
@@ -132,18 +138,50 @@ def _common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+class _Runs:
+    """The runs of words of a block's items, to find where texts share many of them."""
+
+    def __init__(self, items: list[np.ndarray]) -> None:
+        runs = [shingles(words, RUN) if len(words) >= RUN else words[:0] for words in items]
+        self.sizes = np.array([len(x) for x in runs], np.int64)
+        hashes = np.concatenate([*runs, np.zeros(0, np.uint64)])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, heads = np.unique(hashes[order], return_index=True)
+        self.bounds = np.append(heads, len(hashes))
+        self.items = np.repeat(np.arange(len(items)), self.sizes)[order]
+        self.places = np.concatenate([*map(np.arange, self.sizes), np.zeros(0, np.int64)]).astype(np.int64)[order]
+
+    def shared(self, bounds: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and the word at which the item would begin, for every place that shares enough runs."""
+        at, place = _lookup(self.hashes, shingles(words, RUN))
+        text = np.searchsorted(bounds, at, "right") - 1
+        inside = at + RUN <= bounds[text + 1]
+        at, place, text = at[inside], place[inside], text[inside]
+        times = self.bounds[place + 1] - self.bounds[place]
+        entry = np.repeat(self.bounds[place] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item, text = self.items[entry], np.repeat(text, times)
+        start = np.repeat(at, times) - self.places[entry]
+        key = (text * len(self.sizes) + item << 32) + start // STEP + (1 << 31)
+        _, first, count = np.unique(key, return_index=True, return_counts=True)
+        first = first[count >= RUNS_SHARED * self.sizes[item[first]]]
+        return text[first], item[first], start[first]
+
+
 def _leaks_of_block(docs: DataFrame, block: _Block, cosine: float, copied: float, reworded: float) -> DataFrame:
     space = _latent_space(docs, block) * block.weights[:, None]
     items = np.zeros((len(block.ids), space.shape[1]), np.float32)
     for k, words in enumerate(block.words):
         items[k] = space[_lookup(block.vocabulary, words)[1]].sum(axis=0)
     items = _unit(items)
+    runs = _Runs(block.words)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item int, overlap double, answered boolean"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for part in hashed_words(pc.utf8_lower(batch.column(1)), PUNCTUATION):
+                doc, item, first = runs.shared(part.bounds, part.hashes)
+                found += zip(part.first + doc, item, first, part.bounds[doc], part.bounds[doc + 1], [part.hashes] * len(doc), strict=True)
                 at, place = _lookup(block.vocabulary, part.hashes)
                 if not len(at):
                     continue
@@ -158,7 +196,7 @@ def _leaks_of_block(docs: DataFrame, block: _Block, cosine: float, copied: float
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             for doc, item, first, begin, end, hashes in found:
                 words = block.words[item]
-                text = hashes[max(begin, first - len(words) // 2) : min(end, first + STEP * STEPS + len(words) // 2)]
+                text = hashes[max(begin, first - len(words) // 2) : min(end, first + max(len(words), STEP * STEPS) + len(words) // 2)]
                 overlap = _common_subsequence(words, text) / len(words)
                 answer = words[-ANSWER_WORDS:]
                 answered = _common_subsequence(answer, text) >= 0.8 * len(answer)
@@ -182,7 +220,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5,
     ``overlap`` is the share of the item's words found in order in one passage; a
     document is reported from ``copied`` on, or from ``reworded`` on when the closing words of the
     item stand there too.  Words ignore case and punctuation.  NULL and empty texts
-    match nothing, and neither do items made only of common words.  Repeated rows are reported once.
+    match nothing.  Repeated rows are reported once.
     """
     numbered = materialize(
         benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().withColumn("part", F.xxhash64("text"))
@@ -197,7 +235,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5,
         vocabulary = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
         counts, n_docs = _word_counts(docs, vocabulary)
         known = counts <= max(COMMON * n_docs, 5)
-        weights = np.log((1 + n_docs) / (1 + counts[known])).astype(np.float32)
+        for own in words:
+            places = np.searchsorted(vocabulary, np.unique(own))
+            known[places[np.argsort(counts[places], kind="stable")[:RAREST]]] = True
+        weights = np.maximum(np.log((1 + n_docs) / (1 + counts[known])), LEAST_WEIGHT).astype(np.float32)
         block = _Block(list(items.item_id), words, vocabulary[known], weights)
         if not known.any():
             continue
