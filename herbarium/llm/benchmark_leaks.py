@@ -4,7 +4,8 @@ Retrieval is latent and semantic.  Documents and items are read as TF-IDF vector
 the items' informative words, with document frequencies counted over the whole corpus.  A randomised
 SVD of all overlapping document passages gives a small latent space: the passages'
 matrix is multiplied with a random one in the tasks, and only its word-sized product
-reaches the driver.  Passages near an item by cosine are candidates, and so are places that
+reaches the driver.  Long items are cut into overlapping parts of a passage's length.
+Passages near an item's part by cosine are candidates, and so are places that
 share many runs of words with it, which finds copies of items that are widespread or made
 of everyday words, whatever their weights; the longest common
 subsequence of words, and for loose matches the item's closing words (where an
@@ -167,12 +168,21 @@ class _Runs:
         return text[first], item[first], start[first]
 
 
+def _parts(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """First word and words of an item's overlapping parts; short items are one part."""
+    size = STEP * STEPS
+    if 2 * len(words) <= 3 * size:
+        yield 0, words
+        return
+    for first in range(0, len(words) - size // 2, size // 2):
+        yield first, words[first : first + size]
+
+
 def _leaks_of_block(docs: DataFrame, block: _Block, cosine: float, copied: float, reworded: float) -> DataFrame:
     space = _latent_space(docs, block) * block.weights[:, None]
-    items = np.zeros((len(block.ids), space.shape[1]), np.float32)
-    for k, words in enumerate(block.words):
-        items[k] = space[_lookup(block.vocabulary, words)[1]].sum(axis=0)
-    items = _unit(items)
+    parts = [(k, first, words) for k, own in enumerate(block.words) for first, words in _parts(own)]
+    owners, offsets = (np.array([part[n] for part in parts], np.int64) for n in (0, 1))
+    items = _unit(np.array([space[_lookup(block.vocabulary, words)[1]].sum(axis=0) for _, _, words in parts], np.float32))
     runs = _Runs(block.words)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item int, overlap double, answered boolean"
 
@@ -189,14 +199,19 @@ def _leaks_of_block(docs: DataFrame, block: _Block, cosine: float, copied: float
                 filled = np.flatnonzero(passages.any(axis=1))
                 for low in range(0, len(filled), 4096):
                     rows = filled[low : low + 4096]
-                    near, item = np.nonzero(_unit(passages[rows]) @ items.T >= cosine)
+                    near, which = np.nonzero(_unit(passages[rows]) @ items.T >= cosine)
                     doc = np.searchsorted(base, rows[near], "right") - 1
-                    first = part.bounds[doc] + (rows[near] - base[doc] - STEPS + 1) * STEP
-                    found += zip(part.first + doc, item, first, part.bounds[doc], part.bounds[doc + 1], [part.hashes] * len(doc), strict=True)
+                    first = part.bounds[doc] + (rows[near] - base[doc] - STEPS + 1) * STEP - offsets[which]
+                    found += zip(part.first + doc, owners[which], first, part.bounds[doc], part.bounds[doc + 1], [part.hashes] * len(doc), strict=True)
             best: dict[tuple[int, int], tuple[float, bool]] = {}
+            compared = set()
             for doc, item, first, begin, end, hashes in found:
+                if (doc, item, first) in compared:
+                    continue
+                compared.add((doc, item, first))
                 words = block.words[item]
-                text = hashes[max(begin, first - len(words) // 2) : min(end, first + max(len(words), STEP * STEPS) + len(words) // 2)]
+                margin = min(len(words), len(words) // 2 + STEP * STEPS)
+                text = hashes[max(begin, first - margin) : max(begin, min(end, first + max(len(words), STEP * STEPS) + margin))]
                 overlap = _common_subsequence(words, text) / len(words)
                 answer = words[-ANSWER_WORDS:]
                 answered = _common_subsequence(answer, text) >= 0.8 * len(answer)
@@ -235,7 +250,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5,
         vocabulary = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
         counts, n_docs = _word_counts(docs, vocabulary)
         known = counts <= max(COMMON * n_docs, 5)
-        for own in words:
+        for own in (part for item in words for _, part in _parts(item)):
             places = np.searchsorted(vocabulary, np.unique(own))
             known[places[np.argsort(counts[places], kind="stable")[:RAREST]]] = True
         weights = np.maximum(np.log((1 + n_docs) / (1 + counts[known])), LEAST_WEIGHT).astype(np.float32)
