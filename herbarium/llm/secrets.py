@@ -53,12 +53,13 @@ def _candidates(found: DataFrame) -> DataFrame:
 def _linked(candidates: DataFrame) -> DataFrame:
     """The weak candidates with a complementary part in one of their scopes.
 
-    Scope k covers the characters from k to k + 2 times SCOPE, so a candidate lies in two.
+    Scope k covers the characters from k to k + 2 times SCOPE; a candidate lies in every scope
+    that it reaches, which is two or more.
     A user name needs a secret, a weak secret needs an identity, an endpoint needs either.
     """
     part = F.create_map(*[F.lit(x) for pair in PARTS.items() for x in pair])[F.col("kind")]
-    first = F.floor(F.col("start_at") / SCOPE)
-    placed = candidates.select("*", part.alias("part"), F.explode(F.array(first - 1, first)).alias("scope"))
+    first, last = (F.floor(F.col(c) / SCOPE) for c in ("start_at", "end_at"))
+    placed = candidates.select("*", part.alias("part"), F.explode(F.sequence(first - 1, last)).alias("scope"))
     scopes = placed.groupBy("row", "scope").agg(
         F.max(F.col("part") == "secret").alias("has_secret"), F.max(F.col("part") == "identity").alias("has_identity")
     )
