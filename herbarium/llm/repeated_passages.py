@@ -5,6 +5,8 @@ smaller id, that is, when the longest previous factor of a suffix reaches ``widt
 suffixes that agree in their first ``width`` bytes matter for that, so suffixes are dealt
 out by content: each string of ``width`` bytes belongs to the bucket of its smallest hashed
 sub-string, and neighbouring strings with the same bucket travel as one piece of text.
+Sub-strings with more text than a bucket should hold are counted first; the strings around
+them are dealt out one by one, by all their ``width`` bytes.
 A task orders the suffixes of one bucket, ties by document, and every suffix with a smaller
 document before it in its run of equals is a later copy.
 
@@ -71,6 +73,48 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1, least[starts], prints
 
 
+def _copies(ids: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Which of the strings with these document ids and fingerprints an earlier document here has too."""
+    copy = np.zeros(len(ids), bool)
+    if len(ids):
+        order = np.lexsort((ids, prints))
+        begins = np.append(True, prints[order][1:] != prints[order][:-1])
+        copy[order] = ids[order] > ids[order[begins][np.cumsum(begins) - 1]]
+    return copy
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Bytes, offsets, ids and text_ids of a few megabytes of texts at a time."""
+    for batch in batches:
+        ids, text_ids = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+        data, offsets = text_buffers(batch.column(2))
+        low = 0
+        while low < len(ids):
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+            own = offsets[low : high + 1]
+            yield data[own[0] : own[-1]], own - own[0], ids[low:high], text_ids[low:high]
+            low = high
+
+
+def _crowded(docs: DataFrame, width: int, cells: int) -> tuple[np.ndarray, int]:
+    """The cells of bucket keys with more text than a bucket should hold, and the strings of ``width`` bytes in them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, strings = np.zeros(cells, np.int64), np.zeros(cells, np.int64)
+        for data, offsets, ids, _ in _slices(batches):
+            starts, ends, text_no, keys, prints = _pieces(data, offsets, width)
+            sent = ~_copies(ids[text_no], prints)
+            cell, lengths = (keys[sent] % np.uint64(cells)).astype(np.int64), (ends - starts)[sent]
+            np.add.at(sizes, cell, lengths)
+            np.add.at(strings, cell, lengths - width + 1)
+        used = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_pydict({"cell": used, "size": sizes[used], "strings": strings[used]})
+
+    sums = docs.select("id", "text_id", "text").mapInArrow(count, "cell long, size long, strings long").groupBy("cell")
+    large = sums.agg(F.sum("size").alias("size"), F.sum("strings").alias("strings")).where(F.col("size") > BUCKET_BYTES).toPandas()
+    return np.sort(large.cell.to_numpy(np.int64)), int(large.strings.sum())
+
+
 def _packed(*arrays: np.ndarray) -> bytes:
     """Integer columns as compressed differences."""
     return zstandard.compress(b"".join(np.diff(x.astype(np.int64), prepend=0).tobytes() for x in arrays), 1)
@@ -106,35 +150,31 @@ def _later_copies(text: np.ndarray, docs: np.ndarray, lengths: np.ndarray, width
     return np.sort(at[shared[later[equal]]])
 
 
-def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
-    """Removed stretches per document: id, text_id, start_at and end_at (bytes, may overlap).
-
-    ``docs`` has the columns id (long), text_id (long) and text.
-    """
-    spark = docs.sparkSession
+def _dealt(docs: DataFrame, width: int) -> DataFrame:
+    """The pieces of all texts by bucket; ``known`` ones are later copies already."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = np.uint64(max(1, n_bytes // BUCKET_BYTES))
+    cells = max(1 << 12, 32 * n_bytes // BUCKET_BYTES)
+    crowded, strings = _crowded(docs, width, cells)
+    buckets = np.uint64(max(1, (n_bytes + width * strings) // BUCKET_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, text_ids = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            data, offsets = text_buffers(batch.column(2))
-            low = 0
-            while low < len(ids):
-                high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
-                own = offsets[low : high + 1]
-                yield from cut_slice(data[own[0] : own[-1]], own - own[0], ids[low:high], text_ids[low:high])
-                low = high
+        for part in _slices(batches):
+            yield from cut_slice(*part)
 
     def cut_slice(data, offsets, ids, text_ids) -> Iterator[pa.RecordBatch]:
         starts, ends, text_no, keys, prints = _pieces(data, offsets, width)
         if not len(starts):
             return
-        order = np.lexsort((ids[text_no], prints))
-        begins = np.append(True, prints[order][1:] != prints[order][:-1])
-        head = order[begins][np.cumsum(begins) - 1]
-        copy = np.zeros(len(starts), bool)
-        copy[order] = ids[text_no[order]] > ids[text_no[head]]
+        copy = _copies(ids[text_no], prints)
+        split = ~copy & np.isin((keys % np.uint64(cells)).astype(np.int64), crowded)
+        if split.any():
+            times = (ends - starts)[split] - width + 1
+            single, owner = _spread(starts[split], times), np.repeat(text_no[split], times)
+            total, down = polynomial_sums(data)
+            whole = mix((total[single + width] - total[single]) * down[single])
+            starts, ends = np.append(starts[~split], single), np.append(ends[~split], single + width)
+            text_no, keys = np.append(text_no[~split], owner), np.append(keys[~split], whole)
+            copy = np.append(copy[~split], _copies(ids[owner], whole))
         bucket = np.where(copy, np.int64(-1), (mix(keys) % buckets).astype(np.int64))
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))
@@ -151,6 +191,15 @@ def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
             names=["bucket", "known", "places", "pieces"],
         )
 
+    return docs.select("id", "text_id", "text").mapInArrow(cut, "bucket long, known boolean, places binary, pieces binary")
+
+
+def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
+    """Removed stretches per document: id, text_id, start_at and end_at (bytes, may overlap).
+
+    ``docs`` has the columns id (long), text_id (long) and text.
+    """
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(ids, text_ids, starts, ends) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, text_ids, starts, ends)], names=["id", "text_id", "start_at", "end_at"])
@@ -183,8 +232,7 @@ def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
         if waiting:
             yield compare(waiting)
 
-    cut_up = docs.select("id", "text_id", "text").mapInArrow(cut, "bucket long, known boolean, places binary, pieces binary")
-    dealt = cut_up.repartition("bucket").sortWithinPartitions("bucket")
+    dealt = _dealt(docs, width).repartition("bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(match, "id long, text_id long, start_at long, end_at long")
 
 
