@@ -15,7 +15,7 @@ from herbarium.session import build_session
 
 _MODULES = (staging, loads, checks, reports, catalog_writes, streams, profiles)
 # Helpers with the same signature that are building blocks, not jobs.
-_HELPERS = {"staging", "seeded_store"}
+_HELPERS = {"staging"}
 
 
 def available_jobs() -> dict:

@@ -1,13 +1,12 @@
-"""Jobs that change a catalog folder: loads, appends, deletes, repairs and request logs.
+"""Jobs that change catalog tables: loads, appends, deletes, repairs and request logs.
 
-Each job copies the stored tables of the data folder into a fresh catalog
-folder under the session's checkpoint folder, applies its change there and
-returns what it reads back, so the given data is never modified.
+Each job reads the stored tables where they are and writes what changes into a new folder
+under the session's checkpoint folder, so the given data is never modified.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herbarium.jobs.reports import first_gathering_place, gatherings_at
@@ -17,79 +16,68 @@ from herbarium.operators.constraints import union_all
 from herbarium.operators.keys import assign_keys, high_water
 from herbarium.plans import catalog_load, requests
 from herbarium.session import materialize, new_workspace
-from herbarium.sources.catalog_store import CatalogStore
-from herbarium.sources.tables import read_source
-
-
-def seeded_store(spark: SparkSession, data_dir: str, job: str) -> CatalogStore:
-    store = CatalogStore(spark, new_workspace(spark, job))
-    store.seed(data_dir)
-    return store
+from herbarium.sources.growing_catalog import GrowingCatalog, write_tables
+from herbarium.sources.tables import read_catalog_tables, read_source, read_table
 
 
 def load_specimen_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole staging import into the catalog; rows added per table."""
-    store = seeded_store(spark, data_dir, "load")
-    catalog_load.load_import(store, staging(spark, data_dir), "import")
-    return catalog_load.load_report(store).where(F.col("load_label") == "import").select("table_name", "rows_added")
+    catalog = GrowingCatalog(spark, data_dir, new_workspace(spark, "load"))
+    catalog_load.load_import(catalog, staging(spark, data_dir))
+    return catalog.report().select("table_name", "rows_added")
 
 
 def replay_import_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the import batch by batch; rows added per batch and table."""
-    store = seeded_store(spark, data_dir, "replay")
-    return catalog_load.replay_batches(store, staging(spark, data_dir))
+    catalog = GrowingCatalog(spark, data_dir, new_workspace(spark, "replay"))
+    return catalog_load.replay_batches(catalog, staging(spark, data_dir))
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the stored gathering rows to the gathering table again, by position, without key checks."""
-    store = seeded_store(spark, data_dir, "append")
-    source = store.read("gathering")
-    append_by_position(store, "gathering", source)
-    return store.read("gathering")
+    """The gathering table after its stored rows were appended again, by position, without key checks."""
+    gathering = read_table(spark, data_dir, "gathering")
+    return append_by_position(spark, "gathering", gathering, gathering)
 
 
-def append_by_position(store: CatalogStore, table: str, rows: DataFrame) -> None:
-    """Bind columns by position, cast to the target types, and append in one commit.
+def append_by_position(spark: SparkSession, table: str, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Bind columns by position, cast them to the target types and write the rows beside the stored ones.
 
-    Casts are strict: a value that does not convert fails the append before
-    anything becomes visible.
+    A value that does not convert fails the append, and nothing is added.
     """
     spec = CATALOG[table]
     if len(rows.columns) != len(spec.columns):
         raise ValueError(f"{table} has {len(spec.columns)} columns, the rows have {len(rows.columns)}")
-    bound = rows.select(
-        *[F.col(src).cast(f.dataType).alias(f.name) for src, f in zip(rows.columns, spec.schema.fields)]
-    )
-    store.commit(appends={table: bound})
+
+    def converted(source: str, target) -> Column:
+        value = F.col(source).try_cast(target.dataType)
+        problem = F.concat(F.lit(f"{table}.{target.name} cannot hold "), F.col(source).cast("string"))
+        return F.when(F.col(source).isNotNull() & value.isNull(), F.raise_error(problem)).otherwise(value).alias(target.name)
+
+    bound = rows.select(*[converted(source, field) for source, field in zip(rows.columns, spec.schema.fields)])
+    return stored.unionByName(write_tables(spark, "append", {table: bound})[table])
 
 
 def delete_gatherings_at(spark: SparkSession, data_dir: str, gathering_date=None, site_id=None) -> DataFrame:
-    """Delete all gatherings on a date at a site unless a stored specimen refers to one of them.
+    """The gathering table without those on a date at a site, unless a stored specimen refers to one of them.
 
     By default the date and site are those of the gathering with the largest id.
     """
-    store = seeded_store(spark, data_dir, "delete")
-    gathering = store.read("gathering")
+    gathering = read_table(spark, data_dir, "gathering")
     if gathering_date is None and site_id is None:
         gathering_date, site_id = first_gathering_place(gathering, largest=True)
     targets = gatherings_at(gathering, gathering_date, site_id)
-    referring = store.read("specimen").join(targets.select("gathering_id").distinct(), "gathering_id", "left_semi")
-    if referring.limit(1).count() == 0 and targets.limit(1).count() > 0:
-        keep = F.coalesce(
-            ~((F.col("gathering_date") == F.lit(gathering_date).cast("date")) & (F.col("site_id") == F.lit(site_id).cast("bigint"))),
-            F.lit(True),
-        )
-        store.commit(replaces={"gathering": gathering.where(keep)})
-    return store.read("gathering")
+    specimen = read_table(spark, data_dir, "specimen")
+    referring = specimen.join(targets.select("gathering_id").distinct(), "gathering_id", "left_semi")
+    if targets.isEmpty() or not referring.isEmpty():
+        return gathering
+    targeted = (F.col("gathering_date") == F.lit(gathering_date).cast("date")) & (F.col("site_id") == F.lit(site_id).cast("bigint"))
+    return write_tables(spark, "delete", {"gathering": gathering.where(~F.coalesce(targeted, F.lit(False)))})["gathering"]
 
 
 def repair_stored_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every catalog table without identical repeated rows, all five in one commit."""
-    store = seeded_store(spark, data_dir, "repair")
-    before = store.tables()
-    repaired = {name: df.distinct() for name, df in before.items()}
-    store.commit(replaces=repaired, concurrent=True)
-    after = store.tables()
+    """Write every catalog table without identical repeated rows; rows before and after."""
+    before = read_catalog_tables(spark, data_dir)
+    after = write_tables(spark, "repair", {name: df.distinct() for name, df in before.items()})
     counts = union_all(
         [
             frame.agg(F.count(F.lit(1)).alias("n")).select(
@@ -111,31 +99,32 @@ def repair_stored_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_specimen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the specimen insert log in order; one status per request."""
-    store = seeded_store(spark, data_dir, "insert-specimen")
-    tables = store.tables()
+    tables = read_catalog_tables(spark, data_dir)
     decided = materialize(
         requests.apply_specimen_requests(
             read_source(spark, data_dir, "specimen_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
         )
     )
     inserted = decided.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns)
-    store.commit(appends={"specimen": inserted})
+    write_tables(spark, "insert-specimen", {"specimen": inserted})
     return decided.select("request_id", "status", "specimen_id")
 
 
 def insert_taxon_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the taxon insert log in order; one status per request."""
-    store = seeded_store(spark, data_dir, "insert-taxon")
-    decided = materialize(requests.apply_taxon_requests(read_source(spark, data_dir, "taxon_requests"), store.read("taxon")))
-    inserted = decided.where(F.col("status") == "inserted").select(*CATALOG["taxon"].columns)
-    store.commit(appends={"taxon": inserted})
+    taxon = read_table(spark, data_dir, "taxon")
+    decided = materialize(requests.apply_taxon_requests(read_source(spark, data_dir, "taxon_requests"), taxon))
+    write_tables(spark, "insert-taxon", {"taxon": decided.where(F.col("status") == "inserted").select(*CATALOG["taxon"].columns)})
     return decided.select("request_id", "status", "taxon_id")
 
 
-def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the gathering insert log in order, generating ids that were never issued before."""
-    store = seeded_store(spark, data_dir, "insert-gathering")
-    tables = store.tables()
+def insert_gathering_requests(spark: SparkSession, data_dir: str, highest_issued: int = 0) -> DataFrame:
+    """Apply the gathering insert log in order, with new ids.
+
+    Ids continue after the highest stored one, or after ``highest_issued`` where a higher id
+    was given out before and its row has been deleted since.
+    """
+    tables = read_catalog_tables(spark, data_dir)
     decided = materialize(
         requests.apply_gathering_requests(
             read_source(spark, data_dir, "gathering_requests"),
@@ -144,18 +133,13 @@ def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             tables["site"],
         )
     )
-    start = max(high_water(tables["gathering"], "gathering_id"), store.issued_high_water("gathering"))
     inserted = assign_keys(
         decided.where(F.col("status") == "inserted").select("request_id", *requests.GATHERING_KEY),
         requests.GATHERING_KEY,
         "gathering_id",
-        start,
-    )
-    top = inserted.agg(F.max("gathering_id")).first()[0]
-    store.commit(
-        appends={"gathering": inserted.select(*CATALOG["gathering"].columns)},
-        issued={"gathering": top} if top is not None else None,
+        max(highest_issued, high_water(tables["gathering"], "gathering_id")),
     )
+    write_tables(spark, "insert-gathering", {"gathering": inserted.select(*CATALOG["gathering"].columns)})
     return decided.join(inserted.select("request_id", "gathering_id"), "request_id", "left").select(
         "request_id", "status", "gathering_date", "gathering_id"
     )
@@ -163,8 +147,7 @@ def insert_gathering_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_removal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the removal log in order, refusing deletes that would leave dangling references."""
-    store = seeded_store(spark, data_dir, "remove")
-    tables = store.tables()
+    tables = read_catalog_tables(spark, data_dir)
     plan = materialize(
         requests.plan_removals(
             read_source(spark, data_dir, "removal_requests"), tables["specimen"], tables["taxon"], tables["gathering"]
@@ -173,7 +156,7 @@ def apply_removal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     specimen, taxon, gathering = requests.survivors_after_removals(
         plan, tables["specimen"], tables["taxon"], tables["gathering"]
     )
-    store.commit(replaces={"specimen": specimen, "taxon": taxon, "gathering": gathering}, concurrent=True)
+    write_tables(spark, "remove", {"specimen": specimen, "taxon": taxon, "gathering": gathering})
     return plan.select("request_id", "status", "rows_deleted")
 
 

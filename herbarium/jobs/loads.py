@@ -2,7 +2,7 @@
 
 Nothing here writes: each job derives the rows a table would gain (or an
 intermediate step of the loads) from the staging import and the stored
-catalog.  :mod:`herbarium.jobs.catalog_loads` performs the writes.
+catalog.  :mod:`herbarium.jobs.catalog_writes` performs the writes.
 """
 
 from __future__ import annotations

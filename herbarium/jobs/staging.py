@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herbarium.model import REQUIRED_FIELDS, STAGING_COLUMNS
 from herbarium.operators import cleaning
 from herbarium.session import materialize
+from herbarium.sources.growing_catalog import write_tables
 from herbarium.sources.tables import read_staging, table_path
 
+log = logging.getLogger(__name__)
+
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staging(spark, table_path(data_dir, "specimen_staging"))
@@ -37,8 +42,17 @@ def quarantine_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One complete row per specimen_id, the earliest complete copy."""
-    return cleaning.clean_staging(staging(spark, data_dir))
+    """One complete row per specimen_id, the earliest complete copy.
+
+    The clean rows are written once; the row counts before and after both steps, taken on the
+    way, are logged and written as a small table of their own.
+    """
+    observed, counts = cleaning.clean_staging_observed(staging(spark, data_dir))
+    clean = write_tables(spark, "clean", {"clean_staging": observed})["clean_staging"]
+    rows = counts.as_dict()
+    log.info("cleaning the import: %s", rows)
+    write_tables(spark, "clean-counts", {"row_counts": spark.createDataFrame(list(rows.items()), "step string, rows long")})
+    return clean
 
 
 def dedup_specimens_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

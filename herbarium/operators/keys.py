@@ -43,9 +43,18 @@ def assign_keys(
     )
     cell = F.struct((F.col(group) if group else F.lit(0)).cast("bigint").alias("group"), F.col("_part").alias("part"))
     counts = positioned.groupBy(cell.alias("_cell")).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"))
-    # Only the counts pass through this window; rows of one cell hold consecutive positions from ``first``.
-    before = F.sum("n").over(Window.orderBy("_cell")) - F.col("n")
-    offsets = counts.select("_cell", (before + F.lit(start) - F.col("first")).alias("_offset"))
+    # Rows of one cell hold consecutive positions from ``first``.  Cells are summed within their
+    # group, and groups through one array that has an entry for each.
+    cells = counts.select("_cell", "_cell.*", "n", "first")
+    sizes = cells.groupBy("group").agg(F.sum("n").alias("n")).agg(F.sort_array(F.collect_list(F.struct("group", "n"))).alias("sizes"))
+    earlier = F.aggregate(F.slice("sizes", F.lit(1), F.col("at")), F.lit(0).cast("bigint"), lambda total, size: total + size["n"])
+    groups = sizes.select("sizes", F.posexplode("sizes").alias("at", "size")).select("size.group", earlier.alias("before_group"))
+    within = F.sum("n").over(Window.partitionBy("group").orderBy("part")) - F.col("n")
+    offsets = (
+        cells.withColumn("within", within)
+        .join(groups, "group")
+        .select("_cell", (F.col("before_group") + F.col("within") + F.lit(start) - F.col("first")).alias("_offset"))
+    )
     return (
         positioned.withColumn("_cell", cell)
         .join(offsets, "_cell")

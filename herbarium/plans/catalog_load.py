@@ -1,11 +1,9 @@
-"""Loading a staging import into a stored catalog folder.
-
-One load = clean the import, derive the five deltas, validate them all,
-then write them parents first and publish them in a single commit together
-with the per-row outcomes and the per-table counts.  The commit carries a
-label; loading the same label again is a no-op, and a load stopped before
-its commit leaves nothing visible, so rerunning it completes the load with
-the same ids as an uninterrupted run.
+"""Loading a staging import into a catalog that keeps growing.
+
+A load cleans the import, derives the rows that each table gains, holds them in the
+checkpoint folder, and validates them all.  Only then does it write: parents first, with the
+outcome of every staged specimen and the withheld keys, and the report last.  A load that
+stops before its report has added nothing, and running it again gives the same rows and ids.
 """
 
 from __future__ import annotations
@@ -20,15 +18,20 @@ from herbarium.model import LOAD_ORDER, REFERENCES
 from herbarium.operators import cleaning, constraints
 from herbarium.plans import loads
 from herbarium.session import materialize
-from herbarium.sources.catalog_store import CatalogStore
+from herbarium.sources.growing_catalog import ADDED_BY, GrowingCatalog
 
 log = logging.getLogger(__name__)
 
-OUTCOME_TABLE = "load_outcome"
-# Partition column of the written deltas: the batch that adds each row.
-PARTITION = "load_batch"
-WITHHELD_TABLE = "load_withheld"
-
+OUTCOMES = "load_outcome"
+WITHHELD = "load_withheld"
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("specimen_id", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("staging_rows", T.LongType()),
+    ]
+)
+GENERATED = {"gathering_responsible": "gathering_responsible_id", "gathering": "gathering_id"}
 
 
 class LoadRejected(RuntimeError):
@@ -44,7 +47,7 @@ def _tagged_keys(frames: dict[str, DataFrame], columns: dict[str, str]) -> DataF
     )
 
 
-def validate_delta(stored: dict[str, DataFrame], delta: loads.CatalogDelta) -> None:
+def validate_additions(stored: dict[str, DataFrame], added: dict[str, DataFrame]) -> None:
     """Check keys, references and mandatory values of the rows about to be appended.
 
     All rules run as one job over three tagged unions (new keys, parent
@@ -53,7 +56,6 @@ def validate_delta(stored: dict[str, DataFrame], delta: loads.CatalogDelta) -> N
     means the stored catalog or the plan is broken, and the load stops
     before any write.
     """
-    added = delta.additions()
     pks = {name: constraints.CATALOG[name].primary_key for name in LOAD_ORDER}
     new_keys = _tagged_keys(added, pks)
     stored_keys = _tagged_keys(stored, pks).where(F.col("key").isNotNull()).distinct()
@@ -92,135 +94,65 @@ def validate_delta(stored: dict[str, DataFrame], delta: loads.CatalogDelta) -> N
         raise LoadRejected("; ".join(sorted(r["problem"] for r in found)))
 
 
-def _write_load(
-    store: CatalogStore, staging: DataFrame, batch: str | None, labels: dict[int, str]
-) -> dict[int, dict[str, int]]:
-    """Plan every batch in one pass, write each delta once, then publish batch by batch.
-
-    ``batch`` names the staging column that splits the import (None: one
-    load, batch 0).  Each batch is published as its own labelled commit in
-    ascending order, parents before children inside it; a restart plans only
-    the batches whose labels are missing, against the catalog as the
-    committed batches left it.
-    """
-    spark = staging.sparkSession
-    stored = store.tables()
-    batch_col = F.col(batch) if batch else F.lit(0)
-    keyed = staging.withColumn(PARTITION, batch_col.cast("int"))
-    clean = materialize(loads.clean_batches(keyed, PARTITION))
-    issued = {name: store.issued_high_water(name) for name in ("gathering_responsible", "gathering")}
-    delta = loads.plan_batched_load(clean, stored, issued, reuse_outcome=True)
-
-    additions = {
-        name: df.withColumnRenamed(loads.BATCH, PARTITION) for name, df in delta.additions(with_batch=True).items()
-    }
-    segments = {name: store.write_partitioned(name, additions[name], PARTITION) for name in LOAD_ORDER}
-    written = {}
-    for name, parts in segments.items():
-        schema = T.StructType([*constraints.CATALOG[name].schema.fields, T.StructField(PARTITION, T.IntegerType())])
-        if parts:
-            base = store.segment_path(name, next(iter(parts.values())).split("+")[0])
-            written[name] = spark.read.schema(schema).parquet(base)
-        else:
-            written[name] = spark.createDataFrame([], schema)
-    check = loads.CatalogDelta(
-        taxon=written["taxon"],
-        gathering_responsible=written["gathering_responsible"],
-        site=written["site"],
-        gathering=written["gathering"],
-        specimen=written["specimen"],
-        withheld_taxon=delta.withheld_taxon,
-        withheld_site=delta.withheld_site,
-        outcome_rows=delta.outcome_rows,
-        starts=delta.starts,
-    )
-    validate_delta(stored, check)
-
-    outcome = loads.staging_outcome(keyed, delta, F.col(PARTITION)).withColumnRenamed(loads.BATCH, PARTITION)
-    outcome_parts = store.write_partitioned(OUTCOME_TABLE, outcome, PARTITION)
-    withheld = (
-        delta.withheld_taxon.select(
-            loads.BATCH, F.lit("taxon").alias("table_name"), F.col("taxon_id").alias("id"), "versions", "within_limits"
-        )
-        .unionByName(
-            delta.withheld_site.select(
-                loads.BATCH, F.lit("site").alias("table_name"), F.col("site_id").alias("id"), "versions", "within_limits"
-            )
-        )
-        .withColumnRenamed(loads.BATCH, PARTITION)
+def _withheld(delta: loads.CatalogDelta) -> DataFrame:
+    """Taxa and sites held back in each batch, with the number of versions that disagree."""
+    frames = {"taxon": (delta.withheld_taxon, "taxon_id"), "site": (delta.withheld_site, "site_id")}
+    return constraints.union_all(
+        [
+            df.select(loads.BATCH, F.lit(name).alias("table_name"), F.col(key).alias("id"), "versions", "within_limits")
+            for name, (df, key) in frames.items()
+        ]
     )
-    withheld_parts = store.write_partitioned(WITHHELD_TABLE, withheld, PARTITION)
 
-    keys = {"gathering_responsible": "gathering_responsible_id", "gathering": "gathering_id"}
-    stats = constraints.union_all(
+
+def _report(keyed: DataFrame, added: dict[str, DataFrame]) -> DataFrame:
+    """Rows added and highest generated id for every batch of the import and table, zero included."""
+    counts = constraints.union_all(
         [
-            written[name].groupBy(PARTITION).agg(
+            df.groupBy(ADDED_BY).agg(
                 F.lit(name).alias("table_name"),
-                F.count(F.lit(1)).alias("n"),
-                (F.max(keys[name]) if name in keys else F.lit(None)).cast("bigint").alias("top"),
+                F.count("*").alias("rows_added"),
+                (F.max(GENERATED[name]) if name in GENERATED else F.lit(None)).cast("bigint").alias("highest_id"),
             )
-            for name in LOAD_ORDER
+            for name, df in added.items()
         ]
-    ).collect()
-    per_batch: dict[int, dict[str, int]] = {b: {name: 0 for name in LOAD_ORDER} for b in labels}
-    tops: dict[int, dict[str, int]] = {b: {} for b in labels}
-    for r in stats:
-        per_batch[r[PARTITION]][r["table_name"]] = int(r["n"])
-        if r["top"] is not None:
-            tops[r[PARTITION]][r["table_name"]] = int(r["top"])
-
-    for b in sorted(labels):
-        changes = [("add", name, segments[name][b]) for name in LOAD_ORDER if b in segments[name]]
-        changes += [("add", t, parts[b]) for t, parts in ((OUTCOME_TABLE, outcome_parts), (WITHHELD_TABLE, withheld_parts)) if b in parts]
-        changes += [("added", name, str(n)) for name, n in per_batch[b].items()]
-        changes += [("issued", name, str(top)) for name, top in tops[b].items()]
-        store.publish(changes, labels[b])
-        log.info("load %s: rows added %s", labels[b], per_batch[b])
-    return per_batch
-
-
-def load_import(store: CatalogStore, staging: DataFrame, label: str) -> dict[str, int] | None:
-    """Load one staging import into the store; returns rows added per table.
-
-    Returns None when the label was already committed (the load is done).
-    """
-    if store.has_label(label):
-        return None
-    return _write_load(store, staging, None, {0: label})[0]
-
+    )
+    tables = F.explode(F.array(*[F.lit(name) for name in LOAD_ORDER])).alias("table_name")
+    every = keyed.select(ADDED_BY).distinct().select(ADDED_BY, tables)
+    return every.join(counts, [ADDED_BY, "table_name"], "left").select(
+        F.col(ADDED_BY).alias("import_batch"), "table_name", F.coalesce("rows_added", F.lit(0)).alias("rows_added"), "highest_id"
+    )
 
-def load_report(store: CatalogStore) -> DataFrame:
-    """Rows added per labelled load and table, from the catalog's commit log."""
-    rows = [(label, table, n) for label, table, n in store.added_rows()]
-    schema = "load_label string, table_name string, rows_added bigint"
-    return store.spark.createDataFrame(rows, schema)
 
+def load_import(catalog: GrowingCatalog, staging: DataFrame, batch: str | None = None) -> None:
+    """Load a staging import into the catalog; its report tells what was added.
 
-def batch_label(prefix: str, batch: int) -> str:
-    return f"{prefix}-{batch:06d}"
+    ``batch`` names the column that splits the import into batches, which add their rows as
+    if loaded in ascending order, each seeing what earlier ones stored.  Without it the
+    import is one batch, 0.
+    """
+    keyed = staging.withColumn(ADDED_BY, (F.col(batch) if batch else F.lit(0)).cast("int"))
+    stored = catalog.tables()
+    clean = materialize(loads.clean_batches(keyed, ADDED_BY))
+    delta = loads.plan_batched_load(clean, stored, catalog.highest_issued(), reuse_outcome=True)
+    added = {
+        name: materialize(df.withColumnRenamed(loads.BATCH, ADDED_BY)) for name, df in delta.additions(with_batch=True).items()
+    }
+    validate_additions(stored, added)
+    outcomes = loads.staging_outcome(keyed, delta, F.col(ADDED_BY))
+    beside = {OUTCOMES: outcomes, WITHHELD: _withheld(delta)}
+    beside = {name: df.withColumnRenamed(loads.BATCH, ADDED_BY) for name, df in beside.items()}
+    catalog.add({**{name: added[name] for name in LOAD_ORDER}, **beside}, _report(keyed, added))
 
 
-def replay_batches(store: CatalogStore, staging: DataFrame, prefix: str = "batch") -> DataFrame:
-    """Load the import batch by batch in ascending import_batch order.
+def replay_batches(catalog: GrowingCatalog, staging: DataFrame) -> DataFrame:
+    """Load the import batch by batch; rows added by import_batch and table over all loads so far.
 
-    Each batch is one labelled commit, so a replay stopped after any batch
-    resumes with the next one, and replaying completed batches adds nothing.
-    Returns rows added per (import_batch, table) over every batch loaded
-    under ``prefix``.
+    Batches that a finished load reported are done and never loaded again, so a replay can
+    be repeated or continued with a longer import.
     """
-    batches = sorted(
-        r[0] for r in staging.select("import_batch").where(F.col("import_batch").isNotNull()).distinct().collect()
-    )
-    pending = {b: batch_label(prefix, b) for b in batches if not store.has_label(batch_label(prefix, b))}
-    if pending:
-        rows = staging.where(F.col("import_batch").isin(list(pending)))
-        _write_load(store, rows, "import_batch", pending)
-    return (
-        load_report(store)
-        .where(F.col("load_label").startswith(f"{prefix}-"))
-        .select(
-            F.regexp_extract("load_label", r"-([0-9]+)$", 1).cast("int").alias("import_batch"),
-            "table_name",
-            "rows_added",
-        )
-    )
+    done = [row[0] for row in catalog.report().select("import_batch").distinct().collect()]
+    pending = staging.where(F.col("import_batch").isNotNull() & ~F.col("import_batch").isin(done))
+    if not pending.isEmpty():
+        load_import(catalog, pending, "import_batch")
+    return catalog.report().select("import_batch", "table_name", "rows_added")

@@ -99,8 +99,6 @@ def new_gathering_candidates(rows_with_ids: DataFrame, gathering: DataFrame) ->
     return cands.join(gathering.select(*GATHERING_KEY), GATHERING_KEY, "left_anti")
 
 
-
-
 @dataclass
 class CatalogDelta:
     """Rows each table gains from a cleaned import, plus what was held back.
@@ -202,8 +200,7 @@ def plan_batched_load(
     issued = issued or {}
     starts = {}
     for name, key in (("gathering_responsible", "gathering_responsible_id"), ("gathering", "gathering_id")):
-        known = issued.get(name)
-        starts[name] = known if known is not None else high_water(stored[name], key)
+        starts[name] = max(issued.get(name, 0), high_water(stored[name], key))
 
     taxon_new, taxon_withheld = _first_accepted(clean, "taxon_id", list(TAXON_NAMES), stored["taxon"], TAXON_LIMITS)
     site_new, site_withheld = _first_accepted(clean, "site_id", SITE_VALUES, stored["site"], SITE_LIMITS)
@@ -238,14 +235,38 @@ def plan_batched_load(
     sites = _known_from(stored["site"], site_new, "site_id").withColumnRenamed("_from", "_s_from")
     taxa = _known_from(stored["taxon"], taxon_new, "taxon_id").withColumnRenamed("_from", "_t_from")
 
-    usable = (
-        clean.where(F.col("site_id").isNotNull())
-        .withColumn("responsible_key", match_key("gathering_responsible", exact_names))
-        .join(resolvable, "responsible_key")
-        .where(F.col(BATCH) >= F.col("_r_from"))
-        .join(sites, "site_id")
-        .where(F.col(BATCH) >= F.col("_s_from"))
+    stored_specimens = (
+        stored["specimen"].select("specimen_id").where(F.col("specimen_id").isNotNull()).distinct()
+        .withColumn("_stored", F.lit(True))
+    )
+
+    def known(since: str) -> Column:
+        return F.col(since).isNotNull() & (F.col(BATCH) >= F.col(since))
+
+    # Written once: both the new gatherings and the outcome of every row are taken from it.
+    resolved = materialize(
+        clean.withColumn("responsible_key", match_key("gathering_responsible", exact_names))
+        .join(stored_specimens, "specimen_id", "left")
+        .join(taxa, "taxon_id", "left")
+        .join(sites, "site_id", "left")
+        .join(resolvable, "responsible_key", "left")
+        .select(
+            BATCH,
+            "specimen_id",
+            "specimen_description",
+            "specimen_cost",
+            "taxon_id",
+            "gathering_date",
+            "site_id",
+            "responsible_key",
+            "gathering_responsible_id",
+            F.coalesce("_stored", F.lit(False)).alias("_stored"),
+            known("_t_from").alias("_taxon_known"),
+            known("_s_from").alias("_site_known"),
+            known("_r_from").alias("_responsible_known"),
+        )
     )
+    usable = resolved.where(F.col("site_id").isNotNull() & F.col("_site_known") & F.col("_responsible_known"))
     candidates = usable.select(BATCH, *GATHERING_KEY).distinct().join(
         stored["gathering"].select(*GATHERING_KEY), GATHERING_KEY, "left_anti"
     )
@@ -268,27 +289,13 @@ def plan_batched_load(
             )
         )
     )
-    stored_specimens = (
-        stored["specimen"].select("specimen_id").where(F.col("specimen_id").isNotNull()).distinct()
-        .withColumn("_stored", F.lit(True))
-    )
-    checked = (
-        clean.withColumn("responsible_key", match_key("gathering_responsible", exact_names))
-        .join(stored_specimens, "specimen_id", "left")
-        .join(taxa, "taxon_id", "left")
-        .join(sites, "site_id", "left")
-        .join(resolvable, "responsible_key", "left")
-        .join(keys, GATHERING_KEY, "left")
-    )
-    def known(since: str) -> Column:
-        return F.col(since).isNotNull() & (F.col(BATCH) >= F.col(since))
-
+    checked = resolved.join(keys, GATHERING_KEY, "left")
     first_reason = (
         F.when(F.col("_stored"), F.lit("stored"))
         .when(F.col("site_id").isNull(), F.lit("no_site"))
-        .when(~known("_t_from"), F.lit("taxon_withheld"))
-        .when(~known("_s_from"), F.lit("site_withheld"))
-        .when(~known("_r_from"), F.lit("responsible_unresolved"))
+        .when(~F.col("_taxon_known"), F.lit("taxon_withheld"))
+        .when(~F.col("_site_known"), F.lit("site_withheld"))
+        .when(~F.col("_responsible_known"), F.lit("responsible_unresolved"))
         .when((F.col("gathering_ids") == 1) & known("_g_from"), F.lit("loaded"))
         .otherwise(F.lit("ambiguous_gathering"))
     )
@@ -341,8 +348,8 @@ def plan_catalog_load(
 ) -> CatalogDelta:
     """The five ordered loads for one import; each sees the rows the earlier ones add.
 
-    ``issued`` holds the highest id ever handed out per generated key when
-    the caller tracks it; otherwise ids continue after the stored maximum.
+    Generated ids continue after the highest stored one, or the highest ever
+    ``issued`` for the table where the caller knows a higher one.
     """
     return plan_batched_load(clean.withColumn(BATCH, F.lit(0)), stored, issued)
 

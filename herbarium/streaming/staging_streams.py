@@ -1,9 +1,9 @@
 """Streaming versions of the load, the de-duplication, the daily counts and the quarantine.
 
-Every stream reads its source folder as new files arrive (one file per
-micro-batch), keeps its progress in a checkpoint folder inside the catalog
-folder, and writes idempotently: a micro-batch that is run again after a
-restart finds its commit label already present and adds nothing.
+Every stream reads its source folder as new files arrive and keeps its progress in a folder
+of its own, so it goes on where it stopped.  Results are plain Parquet.  A micro-batch that
+Spark runs again after a failure may append rows a second time; each result is read in a way
+that counts them once.
 """
 
 from __future__ import annotations
@@ -12,21 +12,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from herbarium.model import CATALOG, STAGING_COLUMNS, STAGING_SCHEMA
+from herbarium.model import CATALOG, STAGING_SCHEMA
 from herbarium.operators import cleaning
 from herbarium.plans import catalog_load, requests
-from herbarium.sources.catalog_store import CatalogStore
+from herbarium.sources.growing_catalog import GrowingCatalog, read_if_written
 
-DEDUP_TABLE = "stream_dedup"
-DAILY_TABLE = "stream_daily_counts"
-REQUEST_STATUS_TABLE = "stream_request_status"
 
-
-def read_stream(spark: SparkSession, path: str, schema=STAGING_SCHEMA) -> DataFrame:
-    """Parquet files read as a stream; all files waiting at a start form one micro-batch.
-
-    So the result does not depend on how the waiting rows were cut into files.
+def read_stream(spark: SparkSession, path: str, schema: T.StructType = STAGING_SCHEMA) -> DataFrame:
+    """Parquet files read as a stream.
 
     ``path`` is a folder that receives files, or a file ``<name>.parquet``;
     then the stream takes every arriving file named ``<name>*.parquet``
@@ -38,67 +33,47 @@ def read_stream(spark: SparkSession, path: str, schema=STAGING_SCHEMA) -> DataFr
     return reader.parquet(path)
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None] | None = None, **sink) -> None:
-    """Process everything available now, then stop; progress is saved in ``checkpoint``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if handle is not None:
-        writer = writer.foreachBatch(handle)
-    else:
-        for k, v in sink.items():
-            writer = writer.option(k, v) if k != "format" else writer.format(v)
-        if "outputMode" in sink:
-            writer = writer.outputMode(sink["outputMode"])
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def stream_load(store: CatalogStore, source: str) -> DataFrame:
-    """Load staging files as they arrive, batch by batch, into the catalog folder.
-
-    Each micro-batch's import batches are loaded in ascending order under
-    labels that include the micro-batch id, so a micro-batch re-run after a
-    restart adds nothing.  Returns rows added per table over the whole stream.
-    """
-    def handle(batch: DataFrame, epoch: int) -> None:
-        catalog_load.replay_batches(store, batch, prefix=f"stream-e{epoch:010d}")
-
-    run_to_end(read_stream(store.spark, source), f"{store.root}/_streams/load", handle)
-    totals = (
-        catalog_load.load_report(store)
-        .where(F.col("load_label").startswith("stream-"))
-        .groupBy("table_name")
-        .agg(F.sum("rows_added").alias("rows_added"))
-    )
-    tables = store.spark.createDataFrame([(t,) for t in CATALOG], "table_name string")
-    return tables.join(totals, "table_name", "left").select(
-        "table_name", F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")
-    )
+def _run(stream: DataFrame, folder: str, mode: str = "append", handle: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process everything available now, then stop; without ``handle`` rows go to the folder's table ``rows``."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
+    writer = writer.foreachBatch(handle) if handle else writer.format("parquet").option("path", f"{folder}/rows")
+    writer.start().awaitTermination()
 
 
-def stream_dedup(store: CatalogStore, source: str) -> DataFrame:
-    """Pass each specimen_id on once: its earliest row, never again after it was emitted.
+def stream_load(catalog: GrowingCatalog, source: str, last_is_complete: bool = True) -> DataFrame:
+    """Load staging files as they arrive into a catalog; rows added per table over the whole stream.
 
-    The emitted table is the seen-id state; it survives restarts because
-    each micro-batch commits its new rows under its own label.
+    Arriving rows first land in a table of their own, exactly once.  An import batch is
+    loaded when all its files are there: when rows of a later batch have arrived, or at the
+    end of the import (``last_is_complete``).  Files of a batch may therefore arrive before and after a restart.
+    """
+    spark = catalog.spark
+    landing = f"{catalog.folder}/landing"
+    _run(read_stream(spark, source), landing)
+    landed = read_if_written(spark, f"{landing}/rows", STAGING_SCHEMA)
+    if not last_is_complete:
+        newest = landed.agg(F.max("import_batch")).first()[0]
+        landed = landed.where(F.col("import_batch") < F.lit(newest))
+    totals = catalog_load.replay_batches(catalog, landed).groupBy("table_name").agg(F.sum("rows_added").alias("rows_added"))
+    tables = spark.createDataFrame([(name,) for name in CATALOG], "table_name string")
+    return tables.join(totals, "table_name", "left").select("table_name", F.coalesce("rows_added", F.lit(0)).alias("rows_added"))
+
+
+def stream_dedup(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """One row per specimen_id: its earliest, whenever its copies arrive.
+
+    Each micro-batch keeps its first row of every id; the earliest of these is the result,
+    so an earlier copy that arrives after a restart still wins.
     """
-    order = [F.col("import_batch").asc_nulls_last(), F.col("imported_at").asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in STAGING_COLUMNS if c not in ("specimen_id", "import_batch", "imported_at")]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        label = f"dedup-e{epoch:010d}"
-        if store.has_label(label):
-            return
-        first = cleaning.dedup_by_key(batch, "specimen_id", order)
-        seen = store.read(DEDUP_TABLE, STAGING_SCHEMA).select("specimen_id")
-        store.commit(appends={DEDUP_TABLE: first.join(seen, "specimen_id", "left_anti")}, label=label)
+        cleaning.dedup_by_key(batch, "specimen_id").write.mode("append").parquet(f"{folder}/rows")
 
-    run_to_end(read_stream(store.spark, source), f"{store.root}/_streams/dedup", handle)
-    return store.read(DEDUP_TABLE, STAGING_SCHEMA)
+    _run(read_stream(spark, source), folder, handle=handle)
+    return cleaning.dedup_by_key(read_if_written(spark, f"{folder}/rows", STAGING_SCHEMA), "specimen_id")
 
 
-def stream_daily_counts(store: CatalogStore, source: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """Running counts per day of imported_at: rows, incomplete rows and distinct batches.
 
     A streaming aggregation keeps the counts in its state store, so late rows
@@ -106,75 +81,53 @@ def stream_daily_counts(store: CatalogStore, source: str) -> DataFrame:
     batches per day is small (a day lies in one or two monthly batches).
     """
     counts = (
-        read_stream(store.spark, source)
-        .withColumn("day", F.to_date("imported_at"))
-        .groupBy("day")
+        read_stream(spark, source)
+        .groupBy(F.to_date("imported_at").alias("day"))
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(~cleaning.is_complete(), F.lit(1))).alias("incomplete"),
-            F.collect_set("import_batch").alias("_batches"),
+            F.count("*").alias("rows"),
+            F.count(F.when(~cleaning.is_complete(), 1)).alias("incomplete"),
+            F.size(F.collect_set("import_batch")).cast("bigint").alias("batches"),
         )
     )
+    schema = T.StructType([*counts.schema.fields, T.StructField("epoch", T.LongType())])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        label = f"daily-e{epoch:010d}"
-        if not store.has_label(label):
-            store.commit(replaces={DAILY_TABLE: batch}, label=label)
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{store.root}/_streams/daily")
-        .trigger(availableNow=True)
-        .foreachBatch(handle)
-        .start()
-    )
-    query.awaitTermination()
-    return store.read(DAILY_TABLE).select(
-        "day", "rows", "incomplete", F.size("_batches").cast("bigint").alias("batches")
-    )
+        batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{folder}/rows")
 
+    _run(counts, folder, "complete", handle)
+    written = read_if_written(spark, f"{folder}/rows", schema)
+    latest = written.agg(F.max("epoch")).first()[0]
+    return written.where(F.col("epoch") == F.lit(latest)).drop("epoch").dropDuplicates(["day"])
 
-def stream_quarantine(store: CatalogStore, source: str) -> DataFrame:
-    """Divert incomplete rows to a quarantine folder as they arrive, exactly once.
+
+def stream_quarantine(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Divert incomplete rows to a quarantine table as they arrive, exactly once.
 
     The Parquet file sink records committed files in its own log, so rows of
     a micro-batch re-run after a restart are never written twice.
     """
-    out = f"{store.root}/quarantine"
-    quarantined = cleaning.quarantine_incomplete(read_stream(store.spark, source))
-    query = (
-        quarantined.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{store.root}/_streams/quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return store.spark.read.parquet(out)
+    quarantined = cleaning.quarantine_incomplete(read_stream(spark, source))
+    _run(quarantined, folder)
+    return read_if_written(spark, f"{folder}/rows", quarantined.schema)
 
 
-def stream_requests(store: CatalogStore, source: str, schema) -> DataFrame:
-    """Apply specimen insert requests as they arrive, as if the whole log ran in order.
+def stream_requests(spark: SparkSession, tables: dict[str, DataFrame], folder: str, source: str, schema: T.StructType) -> DataFrame:
+    """Apply specimen insert requests as they arrive, in order; every request with its status and arguments.
 
-    Each micro-batch is decided against the specimens stored so far
-    (including those inserted by earlier micro-batches) and commits its
-    inserted rows and statuses together.
+    Each micro-batch is decided against the specimens stored so far, including those that
+    earlier ones inserted.  Statuses and inserted rows are one table, so they cannot part, and
+    requests found there are never decided again.
     """
-    status_schema = "request_id bigint, status string, specimen_id bigint"
+    decided = T.StructType(
+        [T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType()), *CATALOG["specimen"].schema.fields]
+    )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        label = f"requests-e{epoch:010d}"
-        if store.has_label(label):
-            return
-        tables = store.tables()
-        decided = requests.apply_specimen_requests(batch, tables["specimen"], tables["taxon"], tables["gathering"])
-        store.commit(
-            appends={
-                "specimen": decided.where(F.col("status") == "inserted").select(*CATALOG["specimen"].columns),
-                REQUEST_STATUS_TABLE: decided.select("request_id", "status", "specimen_id"),
-            },
-            label=label,
-        )
-
-    run_to_end(read_stream(store.spark, source, schema), f"{store.root}/_streams/requests", handle)
-    return store.read(REQUEST_STATUS_TABLE, store.spark.createDataFrame([], status_schema).schema)
+        before = read_if_written(spark, f"{folder}/rows", decided)
+        specimen = tables["specimen"].select("specimen_id").unionByName(before.where("status = 'inserted'").select("specimen_id"))
+        new = batch.join(before.select("request_id"), "request_id", "left_anti")
+        rows = requests.apply_specimen_requests(new, specimen, tables["taxon"], tables["gathering"])
+        rows.select(*decided.names).write.mode("append").parquet(f"{folder}/rows")
+
+    _run(read_stream(spark, source, schema), folder, handle=handle)
+    return read_if_written(spark, f"{folder}/rows", decided)

@@ -1,6 +1,7 @@
 """The ordered loads on small catalogs that exercise each trap of the original procedures."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from herbarium.jobs import catalog_writes, loads as load_jobs, reports
 from herbarium.operators.keys import assign_keys
 from herbarium.plans import catalog_load
-from herbarium.sources.catalog_store import CatalogStore
+from herbarium.sources.growing_catalog import GrowingCatalog
 from tests.conftest import staging_row
 from tests.helpers import gathering_row, site_row, taxon_row, write_folder
 
@@ -109,15 +110,55 @@ def test_gathering_key_stored_twice_is_ambiguous(spark, tmp_path):
 
 def test_rerun_adds_nothing_and_keeps_ids(spark, tmp_path):
     folder = write_folder(spark, tmp_path, [staging_row(i, taxon_id=i % 3, site_id=100 + i % 2) for i in range(1, 30)])
-    store = CatalogStore(spark, str(tmp_path / "catalog"))
-    store.seed(folder)
+    catalog = GrowingCatalog(spark, folder, str(tmp_path / "added"))
     staging = spark.read.parquet(f"{folder}/specimen_staging.parquet")
-    first = catalog_load.load_import(store, staging, "one")
-    before = sorted(tuple(r) for r in store.read("gathering").collect())
-    assert catalog_load.load_import(store, staging, "one") is None
-    again = catalog_load.load_import(store, staging, "two")
-    assert sum(first.values()) > 0 and sum(again.values()) == 0
-    assert sorted(tuple(r) for r in store.read("gathering").collect()) == before
+    catalog_load.load_import(catalog, staging)
+    first = added_by_load(catalog)
+    before = sorted(tuple(r) for r in catalog.read("gathering").collect())
+    catalog_load.load_import(catalog, staging)
+    assert sum(first.values()) > 0 and added_by_load(catalog) == first
+    assert sorted(tuple(r) for r in catalog.read("gathering").collect()) == before
+
+
+def test_a_load_that_stops_before_its_report_adds_nothing(spark, tmp_path, monkeypatch):
+    folder = write_folder(spark, tmp_path, [staging_row(i, import_batch=1 + i % 2) for i in range(1, 9)])
+    catalog = GrowingCatalog(spark, folder, str(tmp_path / "added"))
+    staging = spark.read.parquet(f"{folder}/specimen_staging.parquet")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", stop)  # the report is written last
+    with pytest.raises(KeyboardInterrupt):
+        catalog_load.replay_batches(catalog, staging)
+    monkeypatch.undo()
+    assert catalog.read("specimen").count() == 0 and catalog.report().count() == 0
+    catalog_load.replay_batches(catalog, staging)
+    catalog_load.replay_batches(catalog, staging)
+    assert catalog.read("specimen").count() == 8
+    assert [r.gathering_id for r in catalog.read("gathering").collect()] == [1]
+
+
+def test_a_load_that_breaks_a_rule_writes_nothing(spark, tmp_path, monkeypatch):
+    folder = write_folder(spark, tmp_path, [staging_row(1), staging_row(2)])
+    catalog = GrowingCatalog(spark, folder, str(tmp_path / "added"))
+    planned = catalog_load.loads.plan_batched_load
+
+    def broken(*args, **kwargs):
+        delta = planned(*args, **kwargs)
+        return replace(delta, taxon=delta.taxon.limit(0))  # the new specimens lose their taxon
+
+    monkeypatch.setattr(catalog_load.loads, "plan_batched_load", broken)
+    with pytest.raises(catalog_load.LoadRejected, match="specimen.taxon_id"):
+        catalog_load.load_import(catalog, spark.read.parquet(f"{folder}/specimen_staging.parquet"))
+    assert not (tmp_path / "added").exists()
+
+
+def added_by_load(catalog):
+    totals = {}
+    for row in catalog.report().collect():
+        totals[row.table_name] = totals.get(row.table_name, 0) + row.rows_added
+    return totals
 
 
 def test_round_trip_rejoins_to_the_clean_rows(spark, tmp_path):
@@ -127,12 +168,11 @@ def test_round_trip_rejoins_to_the_clean_rows(spark, tmp_path):
         for i in range(1, 40)
     ]
     folder = write_folder(spark, tmp_path, rows)
-    store = CatalogStore(spark, str(tmp_path / "catalog"))
-    store.seed(folder)
-    catalog_load.load_import(store, spark.read.parquet(f"{folder}/specimen_staging.parquet"), "load")
+    catalog = GrowingCatalog(spark, folder, str(tmp_path / "added"))
+    catalog_load.load_import(catalog, spark.read.parquet(f"{folder}/specimen_staging.parquet"))
     from herbarium.plans.catalog_views import denormalize
 
-    flat = denormalize(store.tables()).select("specimen_id", "taxon_id", "gathering_date", "site_id", "gathering_responsible")
+    flat = denormalize(catalog.tables()).select("specimen_id", "taxon_id", "gathering_date", "site_id", "gathering_responsible")
     src = spark.createDataFrame(rows, spark.read.parquet(f"{folder}/specimen_staging.parquet").schema).select(
         "specimen_id", "taxon_id", "gathering_date", "site_id", "gathering_responsible"
     )
@@ -161,17 +201,17 @@ def test_replay_equals_loading_each_batch_in_turn(spark, tmp_path):
     folder = write_folder(spark, tmp_path, rows, taxon=[taxon_row(1)])
     staging = spark.read.parquet(f"{folder}/specimen_staging.parquet")
 
-    batched = CatalogStore(spark, str(tmp_path / "batched"))
-    batched.seed(folder)
+    batched = GrowingCatalog(spark, folder, str(tmp_path / "batched"))
     report = catalog_load.replay_batches(batched, staging).collect()
     got = {(r["import_batch"], r["table_name"]): r["rows_added"] for r in report}
 
-    stepwise = CatalogStore(spark, str(tmp_path / "stepwise"))
-    stepwise.seed(folder)
-    want = {}
+    stepwise = GrowingCatalog(spark, folder, str(tmp_path / "stepwise"))
+    want, before = {}, {}
     for b in (1, 2, 3):
-        added = catalog_load.load_import(stepwise, staging.where(F.col("import_batch") == b), f"step-{b}")
-        want.update({(b, t): n for t, n in added.items()})
+        catalog_load.load_import(stepwise, staging.where(F.col("import_batch") == b))
+        totals = added_by_load(stepwise)
+        want.update({(b, t): n - before.get(t, 0) for t, n in totals.items()})
+        before = totals
     assert got == want
     for name in ("taxon", "site", "specimen", "gathering", "gathering_responsible"):
         a = sorted(tuple(r) for r in batched.read(name).collect())

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from herbarium.jobs import catalog_writes, reports, staging
-from herbarium.sources.catalog_store import CatalogStore
+from herbarium.model import CATALOG
+from herbarium.sources.growing_catalog import create_empty_tables
+from herbarium.sources.tables import read_table
 from herbarium.sources.tables import SchemaMismatch
 from tests.conftest import staging_frame, staging_row
 from tests.helpers import gathering_row, write_folder
@@ -36,15 +38,26 @@ def test_unknown_catalog_table_fails(spark, tmp_path):
         reports.read_catalog_table(spark, folder, "datos")
 
 
-def test_failed_append_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_failed_append_adds_nothing(spark, tmp_path, ansi):
     folder = write_folder(spark, tmp_path / "data", [staging_row(1)], gathering=[gathering_row(7)])
-    store = CatalogStore(spark, str(tmp_path / "catalog"))
-    store.seed(folder)
-    # The first column does not convert to the target's bigint id.
-    bad = spark.createDataFrame([("seven", "1991-01-13", "2", "2216")], "a string, b string, c string, d string")
-    with pytest.raises(Exception):
-        catalog_writes.append_by_position(store, "gathering", bad)
-    assert [tuple(r) for r in store.read("gathering").collect()] == [tuple(spark.createDataFrame([gathering_row(7)], store.read("gathering").schema).first())]
-    good = spark.createDataFrame([("8", "1991-01-14", "2", "2216")], "a string, b string, c string, d string")
-    catalog_writes.append_by_position(store, "gathering", good)
-    assert sorted(r["gathering_id"] for r in store.read("gathering").collect()) == [7, 8]
+    stored = read_table(spark, folder, "gathering")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        # The first column does not convert to the target's bigint id.
+        bad = spark.createDataFrame([("seven", "1991-01-13", "2", "2216")], "a string, b string, c string, d string")
+        with pytest.raises(Exception, match="gathering.gathering_id cannot hold seven"):
+            catalog_writes.append_by_position(spark, "gathering", stored, bad)
+        good = spark.createDataFrame([("8", "1991-01-14", "2", None)], "a string, b string, c string, d string")
+        after = catalog_writes.append_by_position(spark, "gathering", stored, good)
+        assert sorted((r["gathering_id"], r["site_id"]) for r in after.collect()) == [(7, 2216), (8, None)]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_empty_tables_are_typed_and_created_once(spark, tmp_path):
+    for _ in range(2):
+        create_empty_tables(spark, str(tmp_path / "new"))
+    for name, spec in CATALOG.items():
+        table = read_table(spark, str(tmp_path / "new"), name)
+        assert table.count() == 0 and table.schema == spec.schema
