@@ -10,10 +10,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from herbarium.jobs import catalog_writes, checks, loads, profiles, reports, staging, streams
+from herbarium.jobs import catalog_writes, checks, curation, loads, profiles, reports, staging, streams
 from herbarium.session import build_session
 
-_MODULES = (staging, loads, checks, reports, catalog_writes, streams, profiles)
+_MODULES = (staging, loads, checks, reports, catalog_writes, streams, profiles, curation)
 # Helpers with the same signature that are building blocks, not jobs.
 _HELPERS = {"staging"}
 

@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs: name matching, length rules and strict conversions."""
 
 from herbarium.functions.text import (
+    canonical_decimal,
     folded_name,
     is_integer_text,
     match_key,
@@ -11,6 +12,7 @@ from herbarium.functions.text import (
 )
 
 __all__ = [
+    "canonical_decimal",
     "folded_name",
     "is_integer_text",
     "match_key",

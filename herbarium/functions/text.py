@@ -21,6 +21,9 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # up to seven fraction digits.
 _REQUEST_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,7}))?)?\z"
 
+# A decimal number: sign, whole part and fraction, with at least one digit.
+_DECIMAL = r"^([+-]?)(?=[.,]?[0-9])([0-9]*)(?:[.,]([0-9]*))?\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,6 +71,21 @@ def parse_request_date(c: Column | str) -> Column:
     return F.when(t.rlike(_REQUEST_DATE) & time_ok, day.try_cast(T.DateType()))
 
 
+def canonical_decimal(c: Column | str) -> Column:
+    """One spelling for each decimal number written as text; NULL when it is not readable as one.
+
+    Readable is an optional sign and ASCII digits with at most one '.' or ',', between
+    spaces.  The text is never converted to a number, so no digit is lost, however long it is.
+    """
+    t = F.trim(_col(c))
+    whole = F.regexp_extract(t, _DECIMAL, 2)
+    fraction = F.regexp_replace(F.regexp_extract(t, _DECIMAL, 3), r"0+\z", "")
+    whole = F.regexp_replace(whole, "^0+", "")
+    digits = F.concat(F.when(whole == "", "0").otherwise(whole), F.when(fraction == "", "").otherwise(F.concat(F.lit("."), fraction)))
+    negative = t.startswith("-") & (digits != "0")
+    return F.when(t.rlike(_DECIMAL), F.concat(F.when(negative, "-").otherwise(""), digits))
+
+
 def request_time_of_day(c: Column | str) -> Column:
     """True when readable request date text carries a time other than exact midnight."""
     t = _col(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,3 +156,53 @@ def replay_batches(catalog: GrowingCatalog, staging: DataFrame) -> DataFrame:
     if not pending.isEmpty():
         load_import(catalog, pending, "import_batch")
     return catalog.report().select("import_batch", "table_name", "rows_added")
+
+
+def load_audit(catalog: GrowingCatalog) -> DataFrame:
+    """Per import batch, how its specimens fared in the loads, beside the specimen rows really added."""
+
+    def having(*outcomes: str) -> Column:
+        return F.count(F.when(F.col("outcome").isin(*outcomes), 1))
+
+    fared = catalog.added(OUTCOMES, OUTCOME_SCHEMA).groupBy(ADDED_BY).agg(
+        F.sum("staging_rows").alias("staging_rows"),
+        having("loaded").alias("loaded"),
+        having("stored").alias("left_stored"),
+        having("incomplete").alias("incomplete"),
+        (F.count("*") - having("loaded", "stored", "incomplete")).alias("withheld"),
+    )
+    lengthened = catalog.added("specimen").groupBy(ADDED_BY).agg(F.count("*").alias("specimens_added"))
+    return fared.join(lengthened, ADDED_BY, "left").select(
+        F.col(ADDED_BY).alias("import_batch"),
+        "staging_rows",
+        "loaded",
+        "left_stored",
+        "incomplete",
+        "withheld",
+        F.coalesce("specimens_added", F.lit(0)).alias("specimens_added"),
+    )
+
+
+def withdraw_batch(catalog: GrowingCatalog, batch: int) -> dict[str, DataFrame]:
+    """Rows that loads added to each table, with ``withdrawn`` marking those to take back for a batch.
+
+    The batch's specimens go first, then the parents it added that no other batch's rows
+    still refer to: taxa and gatherings by specimens, responsibles and sites by the gatherings
+    that remain.  Rows stored before the loads are not looked at.
+    """
+    marked: dict[str, DataFrame] = {}
+    for name in reversed(LOAD_ORDER):
+        rows = catalog.added(name)
+        needed = [
+            marked[r.child].where("NOT withdrawn").select(F.col(r.column).alias(r.parent_column))
+            for r in REFERENCES
+            if r.parent == name
+        ]
+        if needed:
+            used = constraints.union_all(needed).distinct().withColumn("used", F.lit(True))
+            rows = rows.join(used, constraints.CATALOG[name].primary_key, "left")
+        else:
+            rows = rows.withColumn("used", F.lit(None).cast("boolean"))
+        withdrawn = (F.col(ADDED_BY) == batch) & F.col("used").isNull()
+        marked[name] = materialize(rows.withColumn("withdrawn", withdrawn).drop("used"))
+    return marked

@@ -117,16 +117,20 @@ def conform_taxon_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "requested_at", strict_bigint("taxon_id").alias("taxon_id"), *names)
 
 
+def taxon_names_fit() -> Column:
+    """True when every rank and the scientific name keep their length limits."""
+    fit = F.coalesce(trimmed_length("scientific_name") <= TEXT_LIMIT, F.lit(True))
+    for c in RANKS:
+        fit = fit & F.coalesce(trimmed_length(c) <= RANK_LIMIT, F.lit(True))
+    return fit
+
+
 def apply_taxon_requests(requests: DataFrame, taxon: DataFrame) -> DataFrame:
     """Every taxon request with its status; names are kept exactly as typed."""
     conformed = conform_taxon_requests(requests)
-    lengths = F.lit(True)
-    for c in RANKS:
-        lengths = lengths & F.coalesce(trimmed_length(c) <= RANK_LIMIT, F.lit(True))
-    lengths = lengths & F.coalesce(trimmed_length("scientific_name") <= TEXT_LIMIT, F.lit(True))
     stored = taxon.select("taxon_id").where(F.col("taxon_id").isNotNull())
     return _guarded_status(
-        conformed, ["taxon_id"], F.col("taxon_id").isNotNull() & lengths, stored, F.lit(True)
+        conformed, ["taxon_id"], F.col("taxon_id").isNotNull() & taxon_names_fit(), stored, F.lit(True)
     )
 
 
