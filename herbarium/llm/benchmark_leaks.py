@@ -126,17 +126,33 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence, one bit for each word of the item."""
+def _places(item: np.ndarray) -> dict[int, int]:
+    """For each word of the item, the places where it stands, as bits."""
     where: dict[int, int] = {}
     for k, word in enumerate(item.tolist()):
         where[word] = where.get(word, 0) | 1 << k
-    full = (1 << len(item)) - 1
+    return where
+
+
+def _common_subsequence(where: dict[int, int], size: int, text: list[int], least: float) -> int:
+    """Length of the longest common subsequence of an item and a text, or 0 when it cannot reach ``least``.
+
+    Words shared in any order bound it from above, so most texts need no comparison in order.
+    """
+    hits = [where[word] for word in text if word in where]
+    if len(hits) < least:
+        return 0
+    shared = 0
+    for hit in hits:
+        shared |= hit
+    if shared.bit_count() < least:
+        return 0
+    full = (1 << size) - 1
     row = full
-    for word in text.tolist():
-        if hit := row & where.get(word, 0):
+    for places in hits:
+        if hit := row & places:
             row = ((row + hit) | (row - hit)) & full
-    return len(item) - row.bit_count()
+    return size - row.bit_count()
 
 
 class _Runs:
@@ -184,39 +200,42 @@ def _leaks_of_block(docs: DataFrame, block: _Block, cosine: float, copied: float
     owners, offsets = (np.array([part[n] for part in parts], np.int64) for n in (0, 1))
     items = _unit(np.array([space[_lookup(block.vocabulary, words)[1]].sum(axis=0) for _, _, words in parts], np.float32))
     runs = _Runs(block.words)
+    places, answers = ([_places(words) for words in own] for own in (block.words, [words[-ANSWER_WORDS:] for words in block.words]))
+    sizes = np.array([len(words) for words in block.words], np.int64)
+    least = min(copied, reworded)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item int, overlap double, answered boolean"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            best: dict[tuple[int, int], tuple[float, bool]] = {}
             for part in hashed_words(pc.utf8_lower(batch.column(1)), PUNCTUATION):
-                doc, item, first = runs.shared(part.bounds, part.hashes)
-                found += zip(part.first + doc, item, first, part.bounds[doc], part.bounds[doc + 1], [part.hashes] * len(doc), strict=True)
+                found = [np.stack(runs.shared(part.bounds, part.hashes))]
                 at, place = _lookup(block.vocabulary, part.hashes)
-                if not len(at):
-                    continue
-                base, _, passages = _passages(part.bounds, at, place, space)
-                filled = np.flatnonzero(passages.any(axis=1))
-                for low in range(0, len(filled), 4096):
-                    rows = filled[low : low + 4096]
-                    near, which = np.nonzero(_unit(passages[rows]) @ items.T >= cosine)
-                    doc = np.searchsorted(base, rows[near], "right") - 1
-                    first = part.bounds[doc] + (rows[near] - base[doc] - STEPS + 1) * STEP - offsets[which]
-                    found += zip(part.first + doc, owners[which], first, part.bounds[doc], part.bounds[doc + 1], [part.hashes] * len(doc), strict=True)
-            best: dict[tuple[int, int], tuple[float, bool]] = {}
-            compared = set()
-            for doc, item, first, begin, end, hashes in found:
-                if (doc, item, first) in compared:
-                    continue
-                compared.add((doc, item, first))
-                words = block.words[item]
-                margin = min(len(words), len(words) // 2 + STEP * STEPS)
-                text = hashes[max(begin, first - margin) : max(begin, min(end, first + max(len(words), STEP * STEPS) + margin))]
-                overlap = _common_subsequence(words, text) / len(words)
-                answer = words[-ANSWER_WORDS:]
-                answered = _common_subsequence(answer, text) >= 0.8 * len(answer)
-                if overlap >= copied or overlap >= reworded and answered:
-                    best[doc, item] = max(best.get((doc, item), (0.0, False)), (overlap, answered))
+                if len(at):
+                    base, _, passages = _passages(part.bounds, at, place, space)
+                    filled = np.flatnonzero(passages.any(axis=1))
+                    for low in range(0, len(filled), 4096):
+                        rows = filled[low : low + 4096]
+                        near, which = np.nonzero(_unit(passages[rows]) @ items.T >= cosine)
+                        doc = np.searchsorted(base, rows[near], "right") - 1
+                        first = part.bounds[doc] + (rows[near] - base[doc] - STEPS + 1) * STEP - offsets[which]
+                        found.append(np.stack([doc, owners[which], first]))
+                doc, item, first = np.concatenate(found, axis=1)
+                # The text around each place, as far as the item can reach, within its document.
+                begin, end, size = part.bounds[doc], part.bounds[doc + 1], sizes[item]
+                margin = np.minimum(size, size // 2 + STEP * STEPS)
+                low = np.maximum(begin, first - margin)
+                high = np.maximum(begin, np.minimum(end, first + np.maximum(size, STEP * STEPS) + margin))
+                hashes = part.hashes.tolist()
+                for doc, item, low, high in np.unique(np.stack([part.first + doc, item, low, high], axis=1), axis=0).tolist():
+                    text, size = hashes[low:high], len(block.words[item])
+                    overlap = _common_subsequence(places[item], size, text, least * size) / size
+                    if overlap < least:
+                        continue
+                    closing = min(ANSWER_WORDS, size)
+                    answered = _common_subsequence(answers[item], closing, text, 0) >= 0.8 * closing
+                    if overlap >= copied or overlap >= reworded and answered:
+                        best[doc, item] = max(best.get((doc, item), (0.0, False)), (overlap, answered))
             if best:
                 rows, numbers = zip(*best, strict=True)
                 overlaps, answered = zip(*best.values(), strict=True)
