@@ -313,12 +313,16 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("column_name", "is_text", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("is_text") & (F.trim("value") == ""), F.col("n")).otherwise(0)).alias("empties"),
         F.count("value").alias("distinct_values"),
         F.max(F.when(F.col("is_text"), F.char_length("value"))).cast("int").alias("max_length"),
     )
+    # An empty import still has a profile.
+    columns = spark.createDataFrame([(c,) for c in STAGING_COLUMNS], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("nulls", "empties", "distinct_values")]
+    return columns.join(profile, "column_name", "left").select("column_name", *counts, "max_length")
 
 
 def read_catalog_table(spark: SparkSession, data_dir: str, table: str = "gathering") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from herbarium.model import ENTITY_COLUMNS, REQUIRED_FIELDS, STAGING_COLUMNS, STAGING_DATA_COLUMNS
+from herbarium.session import materialize
 
 
 def is_complete(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
@@ -61,14 +62,14 @@ def rank_duplicates(
     """Number the rows within each key 1..copies (rn) and count them (copies).
 
     Which copy gets which number is free, so the work is split to survive a
-    key holding a large share of the rows: each row falls into one of
-    ``buckets`` sub-groups by a hash of its values, rows are numbered within
+    key holding a large share of the rows, be they equal or not: rows are dealt
+    to ``buckets`` sub-groups in turn (and written once, so that the deal stays), numbered within
     (key, bucket) under ``order``, and each sub-group's numbers are shifted
     by the sizes of the key's earlier sub-groups, taken from a small table of
     per-(key, bucket) counts.  No task ever holds more than one bucket of a key.
     """
     order = list(order) if order is not None else survivor_order(df.columns)
-    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    salted = materialize(df.withColumn("_bucket", F.pmod(F.monotonically_increasing_id(), F.lit(buckets))))
     local = salted.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)))
     sizes = salted.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     by_key = Window.partitionBy(key)
