@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -30,16 +29,21 @@ from pyspark.sql import types as T
 from herbarium.llm.frames import with_source
 
 SPACE = "▁"  # how pieces write a space
-MEMORY = 1 << 18  # words and piece pairs remembered by each worker
+MEMORY = 1 << 17  # words remembered by each worker, twice, and an eighth of the piece pairs
 
 _NEVER = float("-inf")
 
 
+@lru_cache(maxsize=1)
+def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 class PieceEncoder:
     """Encodes single texts with the vocabulary of a merge-type SentencePiece model."""
 
     def __init__(self, model: bytes):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = _library(model)
         size = self.library.get_piece_size()
         special = [self.library.is_unknown, self.library.is_control, self.library.is_byte, self.library.is_unused]
         self.pieces = {i: self.library.id_to_piece(i) for i in range(size) if not any(test(i) for test in special)}
@@ -50,24 +54,34 @@ class PieceEncoder:
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces.values())
         self.words = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
         self.merges: dict[int, list[tuple[float, str, str]]] = {}
-        self.known_words: dict[str, list[int]] = {}
+        self.known_words: dict[str, tuple[int, ...]] = {}
+        self.older_words: dict[str, tuple[int, ...]] = {}
         self.known_pairs: dict[tuple[int, int], bool] = {}
+        # Merging can never leave the other pieces.
+        known = {piece: i for i, piece in self.pieces.items() if self._merged(i)[-1][1] == piece}
+        self.lengths = {i: len(piece) for piece, i in known.items()}
+        self.shorter = {
+            i: next((known[piece[:k]] for k in range(len(piece) - 1, 0, -1) if piece[:k] in known), None)
+            for piece, i in known.items()
+        }
         self.automaton = ahocorasick.Automaton()
-        for i, piece in self.pieces.items():
-            if self._merged(i)[-1][1] == piece:  # others can never be the result of merging
-                self.automaton.add_word(piece, (len(piece), i))
+        for piece, i in known.items():
+            self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
 
     def encode(self, text: str) -> list[int]:
-        known = self.known_words
-        words = self.words.findall(self.library.normalize(text))
-        for word in words:
-            if word not in known:
-                if len(known) >= MEMORY:
-                    known.clear()
-                    return [i for w in words for i in self._word(w)]
-                known[word] = self._word(word)
-        return list(chain.from_iterable(map(known.__getitem__, words)))
+        ids: list[int] = []
+        add, known = ids.extend, self.known_words.get
+        for word in self.words.findall(self.library.normalize(text)):
+            add(known(word) or self._remembered(word))
+        return ids
+
+    def _remembered(self, word: str) -> tuple[int, ...]:
+        """Ids of a word that was not met lately; words in use move on when the memory is full."""
+        if len(self.known_words) >= MEMORY:
+            self.older_words, self.known_words = self.known_words, {}
+        ids = self.known_words[word] = self.known_words.get(word) or self.older_words.get(word) or self._word(word)
+        return ids
 
     def _merged(self, piece: int) -> list[tuple[float, str, str]]:
         """What merging the piece's own text does: (next merge's score, first part, last part) at each step.
@@ -91,73 +105,82 @@ class PieceEncoder:
         return steps
 
     def _compatible(self, left: int, right: int) -> bool:
-        """Whether merging the text of both pieces leaves them apart.
+        """Whether merging the text of both pieces leaves them apart, for pairs not known yet.
 
         Each side merges on its own as long as nothing joins across the border, so the two
         recorded histories are replayed together, best score first and the left one on ties.
         """
-        answer = self.known_pairs.get((left, right))
-        if answer is None:
-            ours, theirs = self._merged(left), self._merged(right)
-            a = b = 0
-            while True:
-                here, there = ours[a][0], theirs[b][0]
-                across = self.scores.get(ours[a][2] + theirs[b][1], _NEVER)
-                if across > here and across >= there and across != _NEVER:
-                    answer = False
-                    break
-                if here == there == _NEVER:
-                    answer = True
-                    break
-                if here >= there:
-                    a += 1
-                else:
-                    b += 1
-            if len(self.known_pairs) >= 4 * MEMORY:
-                self.known_pairs.clear()
-            self.known_pairs[left, right] = answer
+        ours, theirs = self._merged(left), self._merged(right)
+        a = b = 0
+        while True:
+            here, there = ours[a][0], theirs[b][0]
+            across = self.scores.get(ours[a][2] + theirs[b][1], _NEVER)
+            if across > here and across >= there and across != _NEVER:
+                answer = False
+                break
+            if here == there == _NEVER:
+                answer = True
+                break
+            if here >= there:
+                a += 1
+            else:
+                b += 1
+        if len(self.known_pairs) >= 8 * MEMORY:
+            self.known_pairs.clear()
+        self.known_pairs[left, right] = answer
         return answer
 
-    def _word(self, word: str) -> list[int]:
-        starting: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, (length, piece) in self.automaton.iter(word):
-            end += 1
-            starting[end - length].append((end, piece))  # shorter ones come first
-        # Characters that no piece has.
-        unknown = () if all(starting) else {at for at, options in enumerate(starting) if not options}
+    def _word(self, word: str) -> tuple[int, ...]:
+        shorter, pairs, compatible = self.shorter, self.known_pairs, self._compatible
         failed = bytearray(len(word) // 8 + 1)
-        pairs, compatible = self.known_pairs, self._compatible
-        # The path holds a position and the piece that ends there; beside unknown text anything may stand.
-        path, at, last = [], 0, None
+        # The path holds each position with the piece before it and the piece taken there.  Beside a
+        # character that no piece has, taken as None, anything may stand.
+        path: list[tuple[int, int | None, int | None]] = []
+        at, last = 0, None
         while at < len(word):
-            if at in unknown:
-                path.append((at, last))
-                at, last = at + 1, None
-                continue
-            options = starting[at]
-            while options:  # only one path can reach a position, so each option is taken once
-                end, piece = options.pop()
+            # The longest pieces one after another, as far as they fit together.
+            for end, (length, piece) in self.automaton.iter_long(word, at):
+                end += 1
+                while at < end - length:
+                    path.append((at, last, None))
+                    at, last = at + 1, None
                 if failed[end >> 3] >> (end & 7) & 1:
+                    break
+                fits = last is None or pairs.get((last, piece))
+                if not (compatible(last, piece) if fits is None else fits):
+                    break
+                path.append((at, last, piece))
+                at, last = end, piece
+            else:
+                path += [(at, last, None), *((k, None, None) for k in range(at + 1, len(word)))] if at < len(word) else []
+                break
+            # Then the next shorter piece that fits, here or further back.
+            while True:
+                piece = shorter[piece]
+                if piece is None:
+                    failed[at >> 3] |= 1 << (at & 7)
+                    at, last, piece = path.pop()
                     continue
-                if last is None or pairs.get((last, piece)) or compatible(last, piece):
-                    path.append((at, last))
+                end = at + self.lengths[piece]
+                if failed[end >> 3] >> (end & 7) & 1:
+                    continue
+                fits = last is None or pairs.get((last, piece))
+                if compatible(last, piece) if fits is None else fits:
+                    path.append((at, last, piece))
                     at, last = end, piece
                     break
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                at, last = path.pop()
-        path.append((at, last))
-        if not unknown:
-            return [piece for _, piece in path[1:]]
+        taken = tuple([piece for _, _, piece in path])
+        if None not in taken:
+            return taken
         ids: list[int] = []
-        for (at, _), (_, piece) in zip(path, path[1:]):
+        for at, _, piece in path:
             if piece is not None:
                 ids.append(piece)
             elif self.bytes[0] != self.unknown:
                 ids.extend(self.bytes[b] for b in word[at].encode())
             elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
-        return ids
+        return tuple(ids)
 
 
 @lru_cache(maxsize=1)
@@ -196,7 +219,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", text: s
     names = schema.names
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _encoder(model).library
+        library = _library(model)
         for batch in batches:
             texts = pa.array([library.decode(row.as_py() or []) or "" for row in batch.column(source)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.drop_columns([source]).columns, texts], names=names)
