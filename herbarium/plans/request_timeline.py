@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from herbarium.functions import trimmed_length
 from herbarium.model import CATALOG, TEXT_LIMIT
-from herbarium.operators.constraints import union_all
 from herbarium.operators.keys import assign_keys, high_water
 from herbarium.plans.requests import GATHERING_KEY, conform_gathering_requests, conform_specimen_requests, conform_taxon_requests, taxon_names_fit
 from herbarium.session import materialize

@@ -4,8 +4,6 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from herbarium.functions import canonical_decimal
 from herbarium.jobs import curation
 from herbarium.model import CATALOG, STAGING_SCHEMA, TAXON_NAMES
@@ -57,7 +55,7 @@ def test_quarantine_keeps_the_rows_that_wait(spark):
         staging_row(2, import_batch=1, latitude=None), staging_row(2, import_batch=2, taxon_id=None, latitude=None),
         staging_row(3, import_batch=1, latitude=None), staging_row(3, import_batch=1),
         staging_row(None, import_batch=1), staging_row(4, import_batch=2, latitude=""),
-    ]
+    ]
     staging = spark.createDataFrame(rows, STAGING_SCHEMA)
     ledger = history.quarantine_ledger(staging)
     assert sorted(map(tuple, ledger.collect())) == [(1, 1, 3, 1, []), (2, 1, None, 2, ["latitude"])]
@@ -124,7 +122,7 @@ def test_withdrawn_batch_leaves_what_others_need(spark, tmp_path):
         rows.append(
             staging_row(i, import_batch=batch, taxon_id=20 + i % 7 * batch, site_id=300 + i % 5 + i % 2 * batch,
                         gathering_responsible=f"person {i % 4 * batch}", gathering_date=dt.date(1990, 1, 1 + i % 2))
-        )
+        )
     rows += [staging_row(0, import_batch=2), staging_row(500, import_batch=2, site_description=None), staging_row(None, import_batch=3)]
     folder = write_folder(spark, tmp_path / "data", rows)
     catalog = curation._replayed(spark, folder, "test")
