@@ -3,15 +3,18 @@
 A byte goes when some string of ``width`` bytes over it also starts in a document with a
 smaller id, that is, when the longest previous factor of a suffix reaches ``width``.  Only
 suffixes that agree in their first ``width`` bytes matter for that, so suffixes are dealt
-out by content: each string of ``width`` bytes belongs to the bucket of its smallest hashed
-sub-string, and neighbouring strings with the same bucket travel as one piece of text.
-Sub-strings with more text than a bucket should hold are counted first; the strings around
-them are dealt out one by one, by all their ``width`` bytes.
-A task orders the suffixes of one bucket, ties by document, and every suffix with a smaller
-document before it in its run of equals is a later copy.
-
-Each task first compares the pieces of its own documents, so a passage that a third of the
-corpus shares reaches its bucket about once for every few megabytes of text.
+out by content: the key of a string of ``width`` bytes is its smallest hashed sub-string,
+and neighbouring strings with the same key travel as one piece of text.
+
+1. Texts are packed into blocks of a few megabytes, written once.  Each block removes what
+   its own documents repeat, so a passage that a third of the corpus shares goes on about
+   once a block.
+2. Blocks ask, by key alone, which of their keys occur elsewhere.  Equal strings have equal
+   keys, so text with a key of its own stays where it is.
+3. The other pieces go to the bucket of their key.  Keys with more text than a bucket should
+   hold have their strings dealt out one by one, by all their ``width`` bytes.
+4. A task puts the suffixes of one bucket in order.  The previous and the next suffix of a
+   smaller document tell how long the longest earlier match is.
 """
 
 from __future__ import annotations
@@ -26,10 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herbarium.llm.words import mix, polynomial_sums, text_buffers
+from herbarium.session import materialize
 
 SEED_BYTES = 16
 SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
+KEYED_BYTES = 8 << 20  # text whose keys are compared at once
+COMPARED_BYTES = 1 << 20
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,46 +79,33 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1, least[starts], prints
 
 
-def _copies(ids: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Which of the strings with these document ids and fingerprints an earlier document here has too."""
-    copy = np.zeros(len(ids), bool)
-    if len(ids):
-        order = np.lexsort((ids, prints))
-        begins = np.append(True, prints[order][1:] != prints[order][:-1])
-        copy[order] = ids[order] > ids[order[begins][np.cumsum(begins) - 1]]
-    return copy
+def _same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether the strings at ``a`` equal those at ``b``, about a megabyte at a time."""
+    equal = np.zeros(len(a), bool)
+    ends = np.cumsum(lengths)
+    low = 0
+    while low < len(a):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] - lengths[low] + COMPARED_BYTES, "right")))
+        size = lengths[low:high]
+        alike = data[_spread(a[low:high], size)] == data[_spread(b[low:high], size)]
+        equal[low:high] = np.logical_and.reduceat(alike, np.cumsum(size) - size)
+        low = high
+    return equal
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Bytes, offsets, ids and text_ids of a few megabytes of texts at a time."""
-    for batch in batches:
-        ids, text_ids = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-        data, offsets = text_buffers(batch.column(2))
-        low = 0
-        while low < len(ids):
-            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
-            own = offsets[low : high + 1]
-            yield data[own[0] : own[-1]], own - own[0], ids[low:high], text_ids[low:high]
-            low = high
-
-
-def _crowded(docs: DataFrame, width: int, cells: int) -> tuple[np.ndarray, int]:
-    """The cells of bucket keys with more text than a bucket should hold, and the strings of ``width`` bytes in them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, strings = np.zeros(cells, np.int64), np.zeros(cells, np.int64)
-        for data, offsets, ids, _ in _slices(batches):
-            starts, ends, text_no, keys, prints = _pieces(data, offsets, width)
-            sent = ~_copies(ids[text_no], prints)
-            cell, lengths = (keys[sent] % np.uint64(cells)).astype(np.int64), (ends - starts)[sent]
-            np.add.at(sizes, cell, lengths)
-            np.add.at(strings, cell, lengths - width + 1)
-        used = np.flatnonzero(sizes)
-        yield pa.RecordBatch.from_pydict({"cell": used, "size": sizes[used], "strings": strings[used]})
-
-    sums = docs.select("id", "text_id", "text").mapInArrow(count, "cell long, size long, strings long").groupBy("cell")
-    large = sums.agg(F.sum("size").alias("size"), F.sum("strings").alias("strings")).where(F.col("size") > BUCKET_BYTES).toPandas()
-    return np.sort(large.cell.to_numpy(np.int64)), int(large.strings.sum())
+def _copies(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Which of the strings an earlier document of the same block has too."""
+    copy = np.zeros(len(ids), bool)
+    if not len(ids):
+        return copy
+    order = np.lexsort((ids, prints))
+    begins = np.append(True, prints[order][1:] != prints[order][:-1])
+    first = order[begins][np.cumsum(begins) - 1]
+    lengths = ends - starts
+    later = (ids[order] > ids[first]) & (lengths[order] == lengths[first])
+    order, first = order[later], first[later]
+    copy[order] = _same_bytes(data, starts[order], starts[first], lengths[order])
+    return copy
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
@@ -124,116 +117,209 @@ def _unpacked(packed: bytes, count: int) -> list[np.ndarray]:
     return [np.cumsum(x) for x in np.frombuffer(zstandard.decompress(packed), np.int64).reshape(count, -1)]
 
 
-def _later_copies(text: np.ndarray, docs: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """Positions in ``text`` (pieces laid end to end) whose suffix has an earlier match of ``width`` bytes."""
-    total, down = polynomial_sums(text)
-    piece_starts = np.cumsum(lengths) - lengths
-    at = _spread(piece_starts, lengths - width + 1)
-    owner = np.repeat(docs, lengths - width + 1)
-    keys = (total[at + width] - total[at]) * down[at]
-    order = np.argsort(keys)
-    keys = keys[order]
-    same = np.zeros(len(keys) + 1, bool)
-    same[1:-1] = keys[1:] == keys[:-1]
-    shared = order[same[1:] | same[:-1]]  # suffixes alone in their run have no earlier match
-    keys = (total[at[shared] + width] - total[at[shared]]) * down[at[shared]]
-    ranked = np.lexsort((owner[shared], keys))
-    shared, keys = shared[ranked], keys[ranked]
-    if not len(shared):
-        return shared
-    begins = np.append(True, keys[1:] != keys[:-1])
-    head = shared[begins][np.cumsum(begins) - 1]  # the earliest document's suffix of each run
-    later = np.flatnonzero(owner[shared] > owner[head])
-    equal = np.ones(len(later), bool)
-    for k in range(width):
-        equal &= text[at[shared[later]] + k] == text[at[head[later]] + k]
-    return np.sort(at[shared[later[equal]]])
-
-
-def _dealt(docs: DataFrame, width: int) -> DataFrame:
-    """The pieces of all texts by bucket; ``known`` ones are later copies already."""
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = max(1 << 12, 32 * n_bytes // BUCKET_BYTES)
-    crowded, strings = _crowded(docs, width, cells)
-    buckets = np.uint64(max(1, (n_bytes + width * strings) // BUCKET_BYTES))
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last position (exclusive) of each run of equal values."""
+    inner = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()
+    return zip([0, *inner], [*inner, len(values)], strict=True) if len(values) else iter(())
+
+
+def _batch(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else ((),) * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds.values(), strict=True)], names=list(kinds))
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[list]]]:
+    """Each bucket, which the first column names, and the rest of its rows."""
+    current, waiting = None, []
+    for batch in batches:
+        for bucket, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if bucket != current and waiting:
+                yield current, waiting
+                waiting = []
+            current = bucket
+            waiting.append(row)
+    if waiting:
+        yield current, waiting
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """The documents packed into numbered blocks: doc_ids, sizes and texts."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(batch.column(1))
+            low = 0
+            while low < batch.num_rows:
+                high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+                ids = batch.column(0).slice(low, high - low)
+                texts = zstandard.compress(data[offsets[low] : offsets[high]].tobytes(), 3)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                        pa.array([np.diff(offsets[low : high + 1])], pa.list_(pa.int64())),
+                        pa.array([texts], pa.binary()),
+                    ],
+                    names=["doc_ids", "sizes", "texts"],
+                )
+                low = high
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    packed = docs.select("doc_id", "text").mapInArrow(pack, f"doc_ids array<{kind}>, sizes array<long>, texts binary")
+    return materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _opened(batches: Iterator[pa.RecordBatch], *others: str) -> Iterator[tuple]:
+    """Bytes, offsets and doc_ids of each block, and its values of the other columns."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            data = np.frombuffer(zstandard.decompress(batch.column("texts")[k].as_py()), np.uint8)
+            offsets = np.append(0, np.cumsum(batch.column("sizes")[k].values.to_numpy()))
+            yield data, offsets, batch.column("doc_ids")[k].values, *(batch.column(name)[k].as_py() for name in others)
+
+
+def _keyed(data: np.ndarray, offsets: np.ndarray, doc_ids: pa.Array, width: int) -> tuple[np.ndarray, ...]:
+    """Start, end, document, key of every piece of a block, and whether an earlier document there has it."""
+    ids = doc_ids.cast(pa.int64()).fill_null(2**63 - 1).to_numpy()
+    starts, ends, text_no, keys, prints = _pieces(data, offsets, width)
+    return starts, ends, ids[text_no], mix(keys), _copies(data, starts, ends, ids[text_no], prints)
+
+
+def _shared_keys(blocks: DataFrame, width: int) -> DataFrame:
+    """By block and range of keys: whether each key is alone (0), shared (1) or crowded (2), and the bytes to compare."""
+    n_bytes = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    ranges = np.uint64(min(1 << 24, 1 + n_bytes // KEYED_BYTES))
+    crowd = BUCKET_BYTES // (2 * width)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, offsets, doc_ids, block in _opened(batches, "block"):
+            *_, keys, copy = _keyed(data, offsets, doc_ids, width)
+            keys, counts = np.unique(keys[~copy], return_counts=True)
+            part = ((keys >> np.uint64(40)) * ranges) >> np.uint64(24)
+            rows = [(int(part[a]), block, keys[a:b].astype(np.uint32).tobytes(), _packed(counts[a:b])) for a, b in _runs(part)]
+            yield _batch(rows, part=pa.int64(), block=pa.int64(), keys=pa.binary(), counts=pa.binary())
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in _by_bucket(batches):
+            blocks, keys, counts = zip(*rows, strict=True)
+            keys = [np.frombuffer(k, np.uint32) for k in keys]
+            counts = np.concatenate([_unpacked(c, 1)[0] for c in counts])
+            _, at = np.unique(np.concatenate(keys), return_inverse=True)
+            total = np.bincount(at, counts)[at]
+            state = (total > 1).astype(np.uint8) + (total > crowd)
+            size = counts * np.array([0, 2 * width, width * width])[state]
+            cuts = np.cumsum([0, *map(len, keys)])
+            yield _batch(
+                [(block, part, zstandard.compress(state[a:b].tobytes(), 1), int(size[a:b].sum())) for block, a, b in zip(blocks, cuts[:-1], cuts[1:], strict=True)],
+                block=pa.int64(),
+                part=pa.int64(),
+                states=pa.binary(),
+                size=pa.int64(),
+            )
+
+    asked = blocks.mapInArrow(ask, "part long, block long, keys binary, counts binary")
+    dealt = asked.repartition("part").sortWithinPartitions("part")
+    return materialize(dealt.mapInArrow(answer, "block long, part long, states binary, size long"))
+
+
+def _dealt(blocks: DataFrame, width: int) -> DataFrame:
+    """The pieces that may be repeated, by bucket; ``known`` ones are later copies already."""
+    shared = _shared_keys(blocks, width)
+    buckets = np.uint64(1 + (shared.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            yield from cut_slice(*part)
-
-    def cut_slice(data, offsets, ids, text_ids) -> Iterator[pa.RecordBatch]:
-        starts, ends, text_no, keys, prints = _pieces(data, offsets, width)
-        if not len(starts):
-            return
-        copy = _copies(ids[text_no], prints)
-        split = ~copy & np.isin((keys % np.uint64(cells)).astype(np.int64), crowded)
-        if split.any():
-            times = (ends - starts)[split] - width + 1
-            single, owner = _spread(starts[split], times), np.repeat(text_no[split], times)
-            total, down = polynomial_sums(data)
-            whole = mix((total[single + width] - total[single]) * down[single])
-            starts, ends = np.append(starts[~split], single), np.append(ends[~split], single + width)
-            text_no, keys = np.append(text_no[~split], owner), np.append(keys[~split], whole)
-            copy = np.append(copy[~split], _copies(ids[owner], whole))
-        bucket = np.where(copy, np.int64(-1), (mix(keys) % buckets).astype(np.int64))
-        order = np.argsort(bucket, kind="stable")
-        edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))
-        rows = []
-        for a, b in zip(edges, np.append(edges[1:], len(order)), strict=True):
-            part = order[a:b]
-            no, lengths = text_no[part], ends[part] - starts[part]
-            known = bucket[part[0]] < 0
-            text = b"" if known else zstandard.compress(data[_spread(starts[part], lengths)].tobytes(), 1)
-            home = int(ids[no[0]] % int(buckets)) if known else int(bucket[part[0]])
-            rows.append((home, known, _packed(ids[no], text_ids[no], starts[part] - offsets[no], lengths), text))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
-            names=["bucket", "known", "places", "pieces"],
-        )
-
-    return docs.select("id", "text_id", "text").mapInArrow(cut, "bucket long, known boolean, places binary, pieces binary")
-
-
-def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
-    """Removed stretches per document: id, text_id, start_at and end_at (bytes, may overlap).
-
-    ``docs`` has the columns id (long), text_id (long) and text.
+        for data, offsets, doc_ids, block, answers in _opened(batches, "block", "answers"):
+            starts, ends, ids, keys, copy = _keyed(data, offsets, doc_ids, width)
+            state = np.zeros(len(keys), np.uint8)
+            answers = sorted((a["part"], a["states"]) for a in answers)
+            state[~copy] = np.frombuffer(b"".join(zstandard.decompress(s) for _, s in answers), np.uint8)[np.unique(keys[~copy], return_inverse=True)[1]]
+            whole, split = copy | (state == 1), state == 2
+            if split.any():
+                times = (ends - starts)[split] - width + 1
+                single, owner = _spread(starts[split], times), np.repeat(ids[split], times)
+                total, down = polynomial_sums(data)
+                prints = mix((total[single + width] - total[single]) * down[single])
+                starts, ends = np.append(starts[whole], single), np.append(ends[whole], single + width)
+                copy = np.append(copy[whole], _copies(data, single, single + width, owner, prints))
+                ids, keys = np.append(ids[whole], owner), np.append(keys[whole], prints)
+            else:
+                starts, ends, ids, keys, copy = (x[whole] for x in (starts, ends, ids, keys, copy))
+            bucket = np.where(copy, np.int64(-1), (mix(keys) % buckets).astype(np.int64))
+            order = np.argsort(bucket, kind="stable")
+            rows = []
+            for a, b in _runs(bucket[order]):
+                part = order[a:b]
+                known, lengths = bool(copy[part[0]]), (ends - starts)[part]
+                text = b"" if known else zstandard.compress(data[_spread(starts[part], lengths)].tobytes(), 3)
+                home = block % int(buckets) if known else int(bucket[part[0]])
+                rows.append((home, known, block, _packed(ids[part], starts[part], lengths), text))
+            yield _batch(rows, bucket=pa.int64(), known=pa.bool_(), block=pa.int64(), places=pa.binary(), pieces=pa.binary())
+
+    answers = shared.groupBy("block").agg(F.collect_list(F.struct("part", "states")).alias("answers"))
+    return blocks.join(answers, "block").mapInArrow(cut, "bucket long, known boolean, block long, places binary, pieces binary")
+
+
+def _earlier_matches(text: np.ndarray, docs: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Positions in ``text`` (pieces laid end to end) whose longest previous factor reaches ``width`` bytes.
+
+    Factors of ``width`` bytes or more lie within a run of the suffix order whose neighbours agree
+    in ``width`` bytes.  The order is therefore carried no further than that, and within a run
+    the factor is found where a smaller document comes before or after.
     """
+    total, down = polynomial_sums(text)
+    laid = np.cumsum(lengths) - lengths
+    at = _spread(laid, lengths - width + 1)
+    prints = (total[at + width] - total[at]) * down[at]
+    order = np.argsort(prints)
+    prints = prints[order]
+    same = np.zeros(len(at) + 1, bool)
+    same[1:-1] = prints[1:] == prints[:-1]
+    at = np.sort(at[order[same[1:] | same[:-1]]])  # a suffix without its equal has no such factor
+    if not len(at):
+        return at
+    eight = np.lib.stride_tricks.sliding_window_view(text, 8)
+    words = [eight[at + k].view(">u8").ravel().astype(np.uint64) for k in (*range(0, width - 8, 8), width - 8)]
+    order = np.lexsort(words[::-1])
+    agree = np.ones(len(at) - 1, bool)
+    for word in words:
+        agree &= word[order][1:] == word[order][:-1]
+    run = np.append(0, np.cumsum(~agree))
+    doc = np.unique(docs, return_inverse=True)[1][np.searchsorted(laid, at[order], "right") - 1]
+    # Numbering the runs down (or up) keeps a running minimum from reaching into the next one.
+    falling, rising = doc - run * len(docs), doc + run * len(docs)
+    previous_smaller = np.minimum.accumulate(falling) < falling
+    next_smaller = np.minimum.accumulate(rising[::-1])[::-1] < rising
+    return np.sort(at[order[previous_smaller | next_smaller]])
+
+
+def _repeated_spans(blocks: DataFrame, width: int) -> DataFrame:
+    """Removed stretches by block, as packed starts and ends within its text; they may overlap."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def spans(ids, text_ids, starts, ends) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, text_ids, starts, ends)], names=["id", "text_id", "start_at", "end_at"])
-
-        def compare(rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-            ids, text_ids, starts, lengths = (np.concatenate(x) for x in zip(*(_unpacked(p, 4) for p, _ in rows), strict=True))
-            text = np.frombuffer(b"".join(zstandard.decompress(t) for _, t in rows), np.uint8)
-            found = _later_copies(text, ids, lengths, width)
-            laid = np.cumsum(lengths) - lengths
-            piece = np.searchsorted(laid, found, "right") - 1
-            new = np.append(True, (np.diff(found) != 1) | (np.diff(piece) != 0))[: len(found)]
-            a = np.flatnonzero(new)
-            b = np.append(a[1:], len(found))[: len(a)] - 1
-            owner = piece[a]
-            shift = starts[owner] - laid[owner]
-            return spans(ids[owner], text_ids[owner], found[a] + shift, found[b] + shift + width)
-
-        current, waiting = None, []
-        for batch in batches:
-            for bucket, known, places, pieces in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for _, rows in _by_bucket(batches):
+            spans = []
+            for known, block, places, _ in rows:
                 if known:
-                    ids, text_ids, starts, lengths = _unpacked(places, 4)
-                    yield spans(ids, text_ids, starts, starts + lengths)
-                    continue
-                if bucket != current and waiting:
-                    yield compare(waiting)
-                    waiting = []
-                current = bucket
-                waiting.append((places, pieces))
-        if waiting:
-            yield compare(waiting)
-
-    dealt = _dealt(docs, width).repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(match, "id long, text_id long, start_at long, end_at long")
+                    _, starts, lengths = _unpacked(places, 3)
+                    spans.append((block, _packed(starts, starts + lengths)))
+            rows = [row[1:] for row in rows if not row[0]]
+            if rows:
+                places = [_unpacked(row[1], 3) for row in rows]
+                home = np.repeat([row[0] for row in rows], [len(p[0]) for p in places])
+                ids, starts, lengths = (np.concatenate(x) for x in zip(*places, strict=True))
+                text = np.frombuffer(b"".join(zstandard.decompress(row[2]) for row in rows), np.uint8)
+                found = _earlier_matches(text, ids, lengths, width)
+                laid = np.cumsum(lengths) - lengths
+                piece = np.searchsorted(laid, found, "right") - 1
+                new = np.append(True, (np.diff(found) != 1) | (np.diff(piece) != 0))[: len(found)]
+                a = np.flatnonzero(new)
+                b = np.append(a[1:], len(found))[: len(a)] - 1
+                shift = (starts - laid)[piece[a]]
+                first, last, home = found[a] + shift, found[b] + shift + width, home[piece[a]]
+                spans += [(int(home[i]), _packed(first[i:j], last[i:j])) for i, j in _runs(home)]
+            yield _batch(spans, block=pa.int64(), spans=pa.binary())
+
+    dealt = _dealt(blocks, width).repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(match, "block long, spans binary")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -243,36 +329,30 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     on the input and never run across documents; overlaps count.  Rows that share a doc_id
     never remove each other's text, and a NULL doc_id counts as the largest id.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(text).alias("text_id"), text.alias("text"))
-    spans = repeated_spans(rows, width).groupBy("id", "text_id").agg(F.collect_list("start_at").alias("starts"), F.collect_list("end_at").alias("ends"))
+    blocks = _blocks(docs)
+    spans = _repeated_spans(blocks, width).groupBy("block").agg(F.collect_list("spans").alias("spans"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, starts, ends in zip(*(batch.column(k) for k in (1, 2, 3)), strict=True):
-                data = text.as_py().encode()
-                if not starts.is_valid:
-                    out.append((len(data), 0, 0, hashlib.sha256(data).hexdigest(), data))
-                    continue
-                a, b = starts.values.to_numpy(), ends.values.to_numpy()
-                change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, a, 1)
-                np.add.at(change, b, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                out.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-            columns = zip(*out, strict=True) if out else ((),) * 5
+        for data, offsets, doc_ids, spans in _opened(batches, "spans"):
+            change = np.zeros(len(data) + 1, np.int64)
+            for packed in spans or ():
+                starts, ends = _unpacked(packed, 2)
+                np.add.at(change, starts, 1)
+                np.add.at(change, ends, -1)
+            gone = np.cumsum(change)[:-1] > 0
+            fresh = gone.copy()
+            fresh[1:] &= ~gone[:-1]
+            inner = offsets[:-1][offsets[:-1] < len(data)]
+            fresh[inner] = gone[inner]  # a removed stretch ends with its document
+            removed, runs = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (gone, fresh))
+            kept, ends = data[~gone].tobytes(), np.cumsum(np.diff(offsets) - removed)
+            texts = [kept[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True))],
+                [doc_ids, pa.array(np.diff(offsets)), pa.array(removed), pa.array(runs), pa.array([hashlib.sha256(t).hexdigest() for t in texts]), pa.array(texts, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        rows.join(spans, ["id", "text_id"], "left")
-        .select("doc_id", "text", "starts", "ends")
-        .mapInArrow(finish, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
+    return blocks.join(spans, "block", "left").mapInArrow(
+        finish, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary"
     )
