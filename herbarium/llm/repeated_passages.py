@@ -258,6 +258,29 @@ def _dealt(blocks: DataFrame, width: int) -> DataFrame:
     return blocks.join(answers, "block").mapInArrow(cut, "bucket long, known boolean, block long, places binary, pieces binary")
 
 
+def _suffix_order(text: np.ndarray, at: np.ndarray, begins: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of some groups by their first ``width`` bytes, and whether neighbours agree in these.
+
+    Group ``k`` is the ``sizes[k]`` positions from ``at[begins[k]]`` on.  Its members have one fingerprint,
+    so its first member is put in order for all; if any of them differ after all, everything is sorted.
+    """
+    eight = np.ndarray(len(text) - 7, ">u8", text, strides=(1,)).astype(np.uint64)  # the eight bytes from each position on
+
+    def words(at: np.ndarray) -> list[np.ndarray]:
+        return [eight[at + k] for k in (*range(0, width - 8, 8), width - 8)]
+
+    def agree(at: np.ndarray) -> np.ndarray:
+        return np.logical_and.reduce([word[1:] == word[:-1] for word in words(at)])
+
+    order = np.lexsort(words(at[begins])[::-1])
+    ordered = at[_spread(begins[order], sizes[order])]
+    same = agree(ordered)
+    if np.count_nonzero(same) != len(ordered) - len(begins):
+        ordered = ordered[np.lexsort(words(ordered)[::-1])]
+        same = agree(ordered)
+    return ordered, same
+
+
 def _earlier_matches(text: np.ndarray, docs: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
     """Positions in ``text`` (pieces laid end to end) whose longest previous factor reaches ``width`` bytes.
 
@@ -273,22 +296,18 @@ def _earlier_matches(text: np.ndarray, docs: np.ndarray, lengths: np.ndarray, wi
     prints = prints[order]
     same = np.zeros(len(at) + 1, bool)
     same[1:-1] = prints[1:] == prints[:-1]
-    at = np.sort(at[order[same[1:] | same[:-1]]])  # a suffix without its equal has no such factor
-    if not len(at):
-        return at
-    eight = np.lib.stride_tricks.sliding_window_view(text, 8)
-    words = [eight[at + k].view(">u8").ravel().astype(np.uint64) for k in (*range(0, width - 8, 8), width - 8)]
-    order = np.lexsort(words[::-1])
-    agree = np.ones(len(at) - 1, bool)
-    for word in words:
-        agree &= word[order][1:] == word[order][:-1]
+    at, begins = at[order], np.flatnonzero(~same[:-1] & same[1:])
+    sizes = np.flatnonzero(same[:-1] & ~same[1:]) + 1 - begins
+    if not len(begins):  # a suffix without its equal has no such factor
+        return begins
+    at, agree = _suffix_order(text, at, begins, sizes, width)
     run = np.append(0, np.cumsum(~agree))
-    doc = np.unique(docs, return_inverse=True)[1][np.searchsorted(laid, at[order], "right") - 1]
+    doc = np.unique(docs, return_inverse=True)[1][np.searchsorted(laid, at, "right") - 1]
     # Numbering the runs down (or up) keeps a running minimum from reaching into the next one.
     falling, rising = doc - run * len(docs), doc + run * len(docs)
     previous_smaller = np.minimum.accumulate(falling) < falling
     next_smaller = np.minimum.accumulate(rising[::-1])[::-1] < rising
-    return np.sort(at[order[previous_smaller | next_smaller]])
+    return np.sort(at[previous_smaller | next_smaller])
 
 
 def _repeated_spans(blocks: DataFrame, width: int) -> DataFrame:
