@@ -8,9 +8,11 @@ executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herbarium.llm.benchmark_leaks import drop_benchmark_leaks
 from herbarium.llm.exact_duplicates import drop_exact_duplicates
+from herbarium.llm.frames import fresh_name
 from herbarium.llm.near_duplicates import drop_near_duplicates
 from herbarium.llm.source_mixing import mix_sources
 from herbarium.llm.toxicity import score_toxicity, train_toxicity
@@ -20,7 +22,8 @@ from herbarium.session import materialize
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model, "toxicity").where("toxicity < 0.5").select(*docs.columns)
+    score = fresh_name(docs, "toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
