@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herbarium.llm.frames import fresh_name
+from herbarium.operators.key_filter import bitmaps, key_cells, maybe_listed
 from herbarium.session import materialize
 
-FILTER_BITS = 1 << 27  # at most 16 MB when sent to the tasks, however large the corpus
 WHITESPACE_RUN = r"[\x20\x09-\x0D]+"
 
 
@@ -23,36 +23,9 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE_RUN, " ")
 
 
-def _cells(key: Column) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(FILTER_BITS)) + 1 for seed in (1, 2)]
-
-
 def repeated_cells(rows: DataFrame, key: str) -> DataFrame:
-    """The filter: bitmaps of the cells hit more than once, one row per 32,768 cells."""
-    return (
-        rows.select(F.explode(F.array(*_cells(F.col(key)))).alias("cell"))
-        .groupBy("cell")
-        .count()
-        .where("count > 1")
-        .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
-    )
-
-
-def maybe_repeated(rows: DataFrame, key: str, cells: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether both cells of the row are set.
-
-    The filter goes to every task, which FILTER_BITS bounds; no row is shuffled.
-    """
-    columns, hits = rows.columns, []
-    for k, cell in enumerate(_cells(F.col(key))):
-        bucket, bits = f"{flag}_bucket{k}", f"{flag}_bits{k}"
-        side = cells.select(F.col("bucket").alias(bucket), F.col("bits").alias(bits))
-        rows = rows.join(F.broadcast(side), F.bitmap_bucket_number(cell) == F.col(bucket), "left")
-        at = F.bitmap_bit_position(cell).cast("int")
-        byte = F.conv(F.hex(F.substring(bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        hits.append(F.getbit(byte, at % 8) == 1)
-    return rows.select(*columns, F.coalesce(hits[0] & hits[1], F.lit(False)).alias(flag))
+    """The filter of the cells that were hit more than once."""
+    return bitmaps(rows.select(F.explode(key_cells(key)).alias("cell")).groupBy("cell").count().where("count > 1"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -70,7 +43,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    flagged = maybe_repeated(rows, "text_sha256", repeated_cells(rows, "text_sha256"), "again")
+    flagged = maybe_listed(rows, ["text_sha256"], repeated_cells(rows, "text_sha256"), "again")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     repeated = flagged.where("again")
     groups = repeated.groupBy("text_sha256").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
@@ -91,7 +64,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     key, flag, row = (fresh_name(docs, x) for x in ("text_key", "again", "whole_row"))
     keyed = docs.withColumn(key, F.sha2(normalized(F.col("text")), 256))
-    flagged = maybe_repeated(keyed, key, repeated_cells(keyed.select(key), key), flag)
+    flagged = maybe_listed(keyed, [key], repeated_cells(keyed.select(key), key), flag)
     first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), F.col("doc_id")))
     survivors = flagged.where(F.col(flag)).groupBy(key).agg(first.alias(row)).select(f"{row}.*")
     return flagged.where(~F.col(flag)).select(*docs.columns).unionByName(survivors)

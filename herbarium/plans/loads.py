@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from herbarium.functions import match_key, trimmed_length
 from herbarium.model import RANK_LIMIT, RANKS, TAXON_NAMES, TEXT_LIMIT
 from herbarium.operators.cleaning import drop_incomplete, survivor_order
+from herbarium.operators.key_filter import bitmaps, key_cells, maybe_listed
 from herbarium.operators.keys import assign_keys, high_water
 from herbarium.session import materialize
 
@@ -355,15 +356,18 @@ def plan_catalog_load(
 
 
 def clean_batches(staging: DataFrame, batch: str = "import_batch") -> DataFrame:
-    """Cleaned rows of every import batch on its own: one per (batch, specimen_id)."""
-    w = Window.partitionBy(batch, "specimen_id").orderBy(*survivor_order(staging.columns))
-    return (
-        drop_incomplete(staging)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-        .withColumn(BATCH, F.col(batch))
-    )
+    """Cleaned rows of every import batch on its own: one per (batch, specimen_id).
+
+    Whole rows are wide, so only those whose key may occur again are shuffled to choose a survivor.
+    """
+    key = [batch, "specimen_id"]
+    complete = drop_incomplete(staging)
+    repeated = complete.groupBy(*key).count().where("count > 1")
+    filled = materialize(bitmaps(repeated.select(F.explode(key_cells(*key)).alias("cell"))))
+    flagged = maybe_listed(complete, key, filled, "_again")
+    w = Window.partitionBy(*key).orderBy(*survivor_order(staging.columns))
+    survivors = flagged.where("_again").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return flagged.where("NOT _again").unionByName(survivors).drop("_again").withColumn(BATCH, F.col(batch))
 
 
 def staging_outcome(staging: DataFrame, delta: CatalogDelta, batch: Column | None = None) -> DataFrame:

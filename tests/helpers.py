@@ -23,3 +23,22 @@ def site_row(site_id, lat="10.4500", lon="-84.0100", desc="Bosque nuboso"):
 
 def gathering_row(gid, date=dt.date(1991, 1, 13), rid=2, site=2216):
     return (gid, date, rid, site)
+
+
+def rows_shuffled(df):
+    """Run the frame; the rows that its shuffles wrote."""
+    df.collect()
+
+    def total(node):
+        kind = node.getClass().getSimpleName()
+        if kind.startswith("Reused"):
+            return 0
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(total(children.apply(k)) for k in range(children.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from herbarium.jobs import catalog_writes, loads as load_jobs, reports
+from herbarium.model import CATALOG
 from herbarium.operators.keys import assign_keys
-from herbarium.plans import catalog_load
+from herbarium.plans import catalog_load, loads
+from herbarium.session import materialize
 from herbarium.sources.growing_catalog import GrowingCatalog
-from tests.conftest import staging_row
-from tests.helpers import gathering_row, site_row, taxon_row, write_folder
+from tests.conftest import staging_frame, staging_row
+from tests.helpers import gathering_row, rows_shuffled, site_row, taxon_row, write_folder
 
 
 def _added(spark, folder):
@@ -232,3 +234,12 @@ def test_exact_name_mode_keeps_case_and_trailing_spaces_apart(spark):
     default = loads.plan_batched_load(clean, empty).gathering_responsible.count()
     exact = loads.plan_batched_load(clean, empty, exact_names=True).gathering_responsible.count()
     assert (default, exact) == (2, 3)
+
+
+def test_only_rows_that_may_be_copies_are_shuffled_to_clean_a_batch(spark):
+    rows = [staging_row(i, import_batch=1 + i % 2) for i in range(2000)]
+    rows += [staging_row(7, import_batch=2, specimen_cost="9.00"), staging_row(7, import_batch=1), staging_row(8, import_batch=2)]
+    clean = loads.clean_batches(staging_frame(spark, rows))
+    assert rows_shuffled(clean) <= 6
+    got = {(r.import_batch, r.specimen_id): r.specimen_cost for r in clean.collect()}
+    assert clean.count() == len(got) == 2002 and got[2, 7] == "10.00"
