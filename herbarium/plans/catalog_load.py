@@ -135,9 +135,9 @@ def load_import(catalog: GrowingCatalog, staging: DataFrame, batch: str | None =
     stored = catalog.tables()
     clean = materialize(loads.clean_batches(keyed, ADDED_BY))
     delta = loads.plan_batched_load(clean, stored, catalog.highest_issued(), reuse_outcome=True)
-    added = {
-        name: materialize(df.withColumnRenamed(loads.BATCH, ADDED_BY)) for name, df in delta.additions(with_batch=True).items()
-    }
+    added = {name: df.withColumnRenamed(loads.BATCH, ADDED_BY) for name, df in delta.additions(with_batch=True).items()}
+    # New specimens are rows of the outcome, which is written already.
+    added = {name: df if name == "specimen" else materialize(df) for name, df in added.items()}
     validate_additions(stored, added)
     outcomes = loads.staging_outcome(keyed, delta, F.col(ADDED_BY))
     beside = {OUTCOMES: outcomes, WITHHELD: _withheld(delta)}

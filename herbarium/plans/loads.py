@@ -31,6 +31,8 @@ SITE_LIMITS = {"latitude": TEXT_LIMIT, "longitude": TEXT_LIMIT}
 
 # The import batch a row belongs to while loads are planned.
 BATCH = "_batch"
+# What the rows of one collecting event in one import batch share.
+EVENT = [BATCH, "gathering_date", "responsible_key", "site_id"]
 # Stored rows are known from before the first batch.
 ALWAYS = -(2**31)
 
@@ -144,14 +146,10 @@ def _first_accepted(clean: DataFrame, key: str, values: list[str], stored: DataF
     batch that adds it; withheld lists (batch, key) pairs held back while
     the key was still unknown, with the number of versions.
     """
-    stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
-    versions = (
-        clean.where(F.col(key).isNotNull())
-        .select(BATCH, key, *values)
-        .distinct()
-        .join(stored_keys, key, "left_anti")
-        .withColumn("_ok", _within(limits))
-    )
+    # Few keys of an import are new.  Written once, their list has a known size, so Spark can send it to
+    # the rows; value sets of stored keys are then never shuffled.
+    new_keys = materialize(clean.select(key).where(F.col(key).isNotNull()).distinct().join(stored.select(key), key, "left_anti"))
+    versions = clean.select(BATCH, key, *values).join(new_keys, key, "left_semi").distinct().withColumn("_ok", _within(limits))
     per_batch = versions.groupBy(BATCH, key).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min(F.col("_ok").cast("int")).alias("_ok"),
@@ -167,17 +165,6 @@ def _first_accepted(clean: DataFrame, key: str, values: list[str], stored: DataF
     return added, withheld
 
 
-def _known_from(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
-    """Key -> the first batch at which it is known (stored keys: always)."""
-    return (
-        stored.select(key, F.lit(ALWAYS).alias("_from"))
-        .where(F.col(key).isNotNull())
-        .unionByName(added.select(key, F.col(BATCH).alias("_from")))
-        .groupBy(key)
-        .agg(F.min("_from").alias("_from"))
-    )
-
-
 def plan_batched_load(
     clean: DataFrame,
     stored: dict[str, DataFrame],
@@ -194,7 +181,8 @@ def plan_batched_load(
     batches in one plan replaces a sequence of small jobs by a few shuffles,
     whatever the number of batches.  Generated ids grow with the batch, as
     they would in sequence.  With ``reuse_outcome`` the per-row outcome is
-    written once, for callers that read it in several actions.  With
+    written once, without the columns of its gathering, for callers that read
+    it in several actions.  With
     ``exact_names`` collectors' names must match character for character
     instead of by :func:`herbarium.functions.match_key`.
     """
@@ -233,41 +221,25 @@ def plan_batched_load(
             responsible_new.select("responsible_key", "gathering_responsible_id", F.col(BATCH).alias("_r_from"))
         )
     )
-    sites = _known_from(stored["site"], site_new, "site_id").withColumnRenamed("_from", "_s_from")
-    taxa = _known_from(stored["taxon"], taxon_new, "taxon_id").withColumnRenamed("_from", "_t_from")
-
-    stored_specimens = (
-        stored["specimen"].select("specimen_id").where(F.col("specimen_id").isNotNull()).distinct()
-        .withColumn("_stored", F.lit(True))
-    )
-
-    def known(since: str) -> Column:
-        return F.col(since).isNotNull() & (F.col(BATCH) >= F.col(since))
-
-    # Written once: both the new gatherings and the outcome of every row are taken from it.
-    resolved = materialize(
-        clean.withColumn("responsible_key", match_key("gathering_responsible", exact_names))
-        .join(stored_specimens, "specimen_id", "left")
-        .join(taxa, "taxon_id", "left")
-        .join(sites, "site_id", "left")
+    # Both lists are short, and what an import batch holds of a key that is not withheld is known by then.
+    taxon_withheld, site_withheld = materialize(taxon_withheld), materialize(site_withheld)
+
+    # Sites, collectors and gatherings are looked up once for each event of a batch, not for each of its specimens.
+    named = clean.withColumn("responsible_key", match_key("gathering_responsible", exact_names))
+    events = materialize(
+        named.select(*EVENT)
+        .where(F.col("site_id").isNotNull())
+        .distinct()
+        .join(site_withheld.select(BATCH, "site_id", F.lit(True).alias("_site_withheld")), [BATCH, "site_id"], "left")
         .join(resolvable, "responsible_key", "left")
         .select(
-            BATCH,
-            "specimen_id",
-            "specimen_description",
-            "specimen_cost",
-            "taxon_id",
-            "gathering_date",
-            "site_id",
-            "responsible_key",
+            *EVENT,
             "gathering_responsible_id",
-            F.coalesce("_stored", F.lit(False)).alias("_stored"),
-            known("_t_from").alias("_taxon_known"),
-            known("_s_from").alias("_site_known"),
-            known("_r_from").alias("_responsible_known"),
+            F.col("_site_withheld").isNull().alias("_site_known"),
+            (F.col("_r_from").isNotNull() & (F.col(BATCH) >= F.col("_r_from"))).alias("_responsible_known"),
         )
     )
-    usable = resolved.where(F.col("site_id").isNotNull() & F.col("_site_known") & F.col("_responsible_known"))
+    usable = events.where("_site_known AND _responsible_known")
     candidates = usable.select(BATCH, *GATHERING_KEY).distinct().join(
         stored["gathering"].select(*GATHERING_KEY), GATHERING_KEY, "left_anti"
     )
@@ -290,14 +262,25 @@ def plan_batched_load(
             )
         )
     )
-    checked = resolved.join(keys, GATHERING_KEY, "left")
+    found = events.join(keys, GATHERING_KEY, "left").drop("gathering_responsible_id")
+    stored_specimens = (
+        stored["specimen"].select("specimen_id").where(F.col("specimen_id").isNotNull()).distinct()
+        .withColumn("_stored", F.lit(True))
+    )
+    # The stored specimens come last: the window below needs the rows dealt by specimen as well.
+    checked = (
+        named.select(*EVENT, "specimen_id", "specimen_description", "specimen_cost", "taxon_id")
+        .join(taxon_withheld.select(BATCH, "taxon_id", F.lit(True).alias("_taxon_withheld")), [BATCH, "taxon_id"], "left")
+        .join(found, EVENT, "left")
+        .join(stored_specimens, "specimen_id", "left")
+    )
     first_reason = (
-        F.when(F.col("_stored"), F.lit("stored"))
+        F.when(F.col("_stored").isNotNull(), F.lit("stored"))
         .when(F.col("site_id").isNull(), F.lit("no_site"))
-        .when(~F.col("_taxon_known"), F.lit("taxon_withheld"))
+        .when(F.col("taxon_id").isNull() | F.col("_taxon_withheld").isNotNull(), F.lit("taxon_withheld"))
         .when(~F.col("_site_known"), F.lit("site_withheld"))
         .when(~F.col("_responsible_known"), F.lit("responsible_unresolved"))
-        .when((F.col("gathering_ids") == 1) & known("_g_from"), F.lit("loaded"))
+        .when((F.col("gathering_ids") == 1) & (F.col(BATCH) >= F.col("_g_from")), F.lit("loaded"))
         .otherwise(F.lit("ambiguous_gathering"))
     )
     checked = checked.withColumn("_reason", first_reason)
@@ -327,7 +310,7 @@ def plan_batched_load(
         )
     )
     if reuse_outcome:
-        outcome = materialize(outcome)
+        outcome = materialize(outcome.drop("gathering_date", "site_id", "responsible_key", "gathering_is_new"))
     specimen_new = outcome.where(F.col("outcome") == "loaded").select(
         "specimen_id", "specimen_description", "specimen_cost", "taxon_id", "gathering_id", BATCH
     )

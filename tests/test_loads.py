@@ -243,3 +243,22 @@ def test_only_rows_that_may_be_copies_are_shuffled_to_clean_a_batch(spark):
     assert rows_shuffled(clean) <= 6
     got = {(r.import_batch, r.specimen_id): r.specimen_cost for r in clean.collect()}
     assert clean.count() == len(got) == 2002 and got[2, 7] == "10.00"
+
+
+def test_a_load_shuffles_each_specimen_a_few_times(spark, monkeypatch):
+    clean = materialize(staging_frame(spark, [staging_row(i) for i in range(2000)]).withColumn(loads.BATCH, F.lit(1)))
+    stored = {name: spark.createDataFrame([], spec.schema) for name, spec in CATALOG.items()}
+    shuffled = []
+
+    def counted(df):
+        shuffled.append(rows_shuffled(df))
+        return materialize(df)
+
+    monkeypatch.setattr(loads, "materialize", counted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        assert loads.plan_batched_load(clean, stored, reuse_outcome=True).specimen.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(shuffled) < 5.5 * 2000
