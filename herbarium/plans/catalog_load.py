@@ -201,8 +201,8 @@ def withdraw_batch(catalog: GrowingCatalog, batch: int) -> dict[str, DataFrame]:
         if needed:
             used = constraints.union_all(needed).distinct().withColumn("used", F.lit(True))
             rows = rows.join(used, constraints.CATALOG[name].primary_key, "left")
+            withdrawn = (F.col(ADDED_BY) == batch) & F.col("used").isNull()
+            marked[name] = materialize(rows.withColumn("withdrawn", withdrawn).drop("used"))
         else:
-            rows = rows.withColumn("used", F.lit(None).cast("boolean"))
-        withdrawn = (F.col(ADDED_BY) == batch) & F.col("used").isNull()
-        marked[name] = materialize(rows.withColumn("withdrawn", withdrawn).drop("used"))
+            marked[name] = rows.withColumn("withdrawn", F.col(ADDED_BY) == batch)
     return marked

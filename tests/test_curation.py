@@ -9,6 +9,7 @@ from herbarium.jobs import curation
 from herbarium.model import CATALOG, STAGING_SCHEMA, TAXON_NAMES
 from herbarium.operators import history
 from herbarium.operators.taxon_candidates import taxon_merge_candidates
+from herbarium.plans import catalog_load
 from herbarium.plans.merges import merge_duplicates
 from tests.conftest import staging_row
 from tests.helpers import gathering_row, taxon_row, write_folder
@@ -143,6 +144,8 @@ def test_withdrawn_batch_leaves_what_others_need(spark, tmp_path):
         expected.add((name, len(own), len(own) - needed, needed))
     assert {tuple(r) for r in curation.withdraw_import_batch(spark, folder, 2).collect()} == expected
     assert any(row[3] for row in expected) and any(row[2] for row in expected)
+    specimens = catalog_load.withdraw_batch(catalog, 2)["specimen"]
+    assert set(specimens.inputFiles()) == set(catalog.added("specimen").inputFiles())  # read where they are, not copied
 
     audit = {r.import_batch: r for r in curation.batch_load_audit(spark, folder).collect()}
     ids = defaultdict(set)
