@@ -15,7 +15,7 @@ decoding use the sentencepiece library.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,6 +30,7 @@ from herbarium.llm.frames import with_source
 
 SPACE = "▁"  # how pieces write a space
 MEMORY = 1 << 17  # words remembered by each worker, twice, and an eighth of the piece pairs
+ROWS = 256  # rows whose ids or texts a worker holds at once
 
 _NEVER = float("-inf")
 
@@ -39,6 +40,31 @@ def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
+def _separate_groups(pieces: Iterable[str]) -> list[str]:
+    """Characters that stand together in some piece are in one group; merges never join two groups."""
+    groups: list[frozenset[str]] = []
+    for characters in {frozenset(piece) - {SPACE} for piece in pieces}:
+        if len(characters) > 1:
+            met = [group for group in groups if not group.isdisjoint(characters)]
+            groups = [group for group in groups if group.isdisjoint(characters)] + [characters.union(*met)]
+    return ["".join(sorted(group)) for group in sorted(groups, key=len, reverse=True)]
+
+
+class _WordMemory(dict[str, bytes]):
+    """Packed ids of the words met lately; words in use move on when the memory is full."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= MEMORY:
+            self.older = dict(self)
+            self.clear()
+        ids = self[word] = self.older.get(word) or self.encode(word)
+        return ids
+
+
 class PieceEncoder:
     """Encodes single texts with the vocabulary of a merge-type SentencePiece model."""
 
@@ -52,11 +78,14 @@ class PieceEncoder:
         self.unknown = self.library.unk_id()
         # Where no piece has a space after another character, merges never cross the start of a word.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces.values())
-        self.words = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        parts = [f"[^{SPACE}]+"]
+        if self.bytes[0] != self.unknown:  # else unknown characters side by side share one id
+            groups = [re.escape(group) for group in _separate_groups(self.pieces.values())]
+            parts = [*(f"[{group}]+" for group in groups), f"[^{SPACE}{''.join(groups)}]+"]
+        self.words = re.compile(".+" if crossing else f"{SPACE}*(?:{'|'.join(parts)})|{SPACE}+", re.DOTALL)
         self.merges: dict[int, list[tuple[float, str, str]]] = {}
-        self.known_words: dict[str, tuple[int, ...]] = {}
-        self.older_words: dict[str, tuple[int, ...]] = {}
-        self.known_pairs: dict[tuple[int, int], bool] = {}
+        self.known_words = _WordMemory(lambda word: np.array(self._word(word), np.int32).tobytes())
+        self.known_pairs: dict[int, bool] = {}  # by left << 32 | right
         # Merging can never leave the other pieces.
         known = {piece: i for i, piece in self.pieces.items() if self._merged(i)[-1][1] == piece}
         self.lengths = {i: len(piece) for piece, i in known.items()}
@@ -70,18 +99,11 @@ class PieceEncoder:
         self.automaton.make_automaton()
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        add, known = ids.extend, self.known_words.get
-        for word in self.words.findall(self.library.normalize(text)):
-            add(known(word) or self._remembered(word))
-        return ids
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
-    def _remembered(self, word: str) -> tuple[int, ...]:
-        """Ids of a word that was not met lately; words in use move on when the memory is full."""
-        if len(self.known_words) >= MEMORY:
-            self.older_words, self.known_words = self.known_words, {}
-        ids = self.known_words[word] = self.known_words.get(word) or self.older_words.get(word) or self._word(word)
-        return ids
+    def packed(self, text: str) -> bytes:
+        """The ids as 32-bit integers one after another."""
+        return b"".join(map(self.known_words.__getitem__, self.words.findall(self.library.normalize(text))))
 
     def _merged(self, piece: int) -> list[tuple[float, str, str]]:
         """What merging the piece's own text does: (next merge's score, first part, last part) at each step.
@@ -127,7 +149,7 @@ class PieceEncoder:
                 b += 1
         if len(self.known_pairs) >= 8 * MEMORY:
             self.known_pairs.clear()
-        self.known_pairs[left, right] = answer
+        self.known_pairs[left << 32 | right] = answer
         return answer
 
     def _word(self, word: str) -> tuple[int, ...]:
@@ -146,7 +168,7 @@ class PieceEncoder:
                     at, last = at + 1, None
                 if failed[end >> 3] >> (end & 7) & 1:
                     break
-                fits = last is None or pairs.get((last, piece))
+                fits = last is None or pairs.get(last << 32 | piece)
                 if not (compatible(last, piece) if fits is None else fits):
                     break
                 path.append((at, last, piece))
@@ -164,7 +186,7 @@ class PieceEncoder:
                 end = at + self.lengths[piece]
                 if failed[end >> 3] >> (end & 7) & 1:
                     continue
-                fits = last is None or pairs.get((last, piece))
+                fits = last is None or pairs.get(last << 32 | piece)
                 if compatible(last, piece) if fits is None else fits:
                     path.append((at, last, piece))
                     at, last = end, piece
@@ -183,6 +205,13 @@ class PieceEncoder:
         return tuple(ids)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, so that a worker never holds the results of a whole batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)  # built once in each Python worker
@@ -201,16 +230,24 @@ def encode_pieces(texts: DataFrame, model_path: str, text: str = "text", ids: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in batches:
-            rows = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in batch.column(source)]
-            bounds = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            values = pa.array(np.concatenate([*rows, np.zeros(0, np.int32)]))
-            found = pa.ListArray.from_arrays(pa.array(bounds), values)
+        for batch in _small(batches):
+            rows = [encoder.packed(t.as_py() or "") for t in batch.column(source)]
+            bounds = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+            found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.drop_columns([source]).columns, found], names=names)
 
     return rows.mapInArrow(encode, schema)
 
 
+def _id_lists(column: pa.ListArray) -> Iterator[list[int]]:
+    """The ids of each row (NULL: none), without an Arrow object for every id."""
+    ids = column.flatten().to_numpy(zero_copy_only=False)
+    at = 0
+    for length in column.value_lengths().fill_null(0).to_pylist():
+        yield ids[at : at + length].tolist()
+        at += length
+
+
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """The frame with its column of piece ids replaced by the text they stand for (NULL: empty)."""
     model = Path(model_path).read_bytes()
@@ -220,8 +257,8 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", text: s
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _library(model)
-        for batch in batches:
-            texts = pa.array([library.decode(row.as_py() or []) or "" for row in batch.column(source)], pa.string())
+        for batch in _small(batches):
+            texts = pa.array([library.decode(row) or "" for row in _id_lists(batch.column(source))], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.drop_columns([source]).columns, texts], names=names)
 
     return rows.mapInArrow(decode, schema)

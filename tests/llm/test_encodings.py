@@ -6,11 +6,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from herbarium.llm import conversation_tries
+from herbarium.llm import conversation_tries, piece_encoding
 from herbarium.llm.conversation_tries import DoubleArray, prefix_tree, turn_sequences
 from herbarium.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces
 from herbarium.llm.whitening import fit_whitening, quantized, usable_vector, whiten
@@ -33,6 +34,43 @@ def test_pieces_equal_the_librarys(model):
         assert encoder.encode(text) == library.encode(text), repr(text)
 
 
+def test_a_word_is_encoded_once_whatever_surrounds_it(model):
+    with open(model, "rb") as file:
+        encoder = PieceEncoder(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    text = "an orchid, (an orchid) orchid. ### orchid!"
+    assert encoder.encode(text) == library.encode(text)
+    assert [word for word in encoder.known_words if "orchid" in word] == ["▁orchid"]
+    assert encoder.encode("orchid日본Ж.-x²") == library.encode("orchid日본Ж.-x²")
+
+
+def test_word_memory_keeps_words_in_use(model, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "MEMORY", 3)
+    with open(model, "rb") as file:
+        encoder = PieceEncoder(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    text = "one two three one four five six one two one"
+    assert encoder.encode(text) == library.encode(text)
+    assert len(encoder.known_words) <= 3 and len(encoder.known_words.older) <= 3
+
+
+def test_missing_and_empty_id_lists_decode_to_empty_texts(spark, model):
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    ids = library.encode("two words")
+    frame = spark.createDataFrame([(1, None), (2, ids), (3, []), (4, None), (5, ids[:1])], "row int, ids array<int>").coalesce(1)
+    decoded = {row.row: row.text for row in decode_pieces(frame, model).collect()}
+    assert decoded == {1: "", 2: "two words", 3: "", 4: "", 5: library.decode(ids[:1])}
+
+
+def test_rows_are_encoded_a_few_at_a_time(spark, model):
+    batch = pa.record_batch({"row": range(2 * piece_encoding.ROWS + 1)})
+    parts = list(piece_encoding._small(iter([batch, batch.slice(0, 0)])))
+    assert [part.num_rows for part in parts] == [piece_encoding.ROWS, piece_encoding.ROWS, 1]
+    frame = spark.range(2 * piece_encoding.ROWS + 1).select("id", F.concat(F.lit("row "), "id").alias("text")).coalesce(1)
+    decoded = decode_pieces(encode_pieces(frame, model), model, text="decoded").collect()
+    assert [(row.id, row.decoded) for row in decoded] == [(k, f"row {k}") for k in range(frame.count())]
+
+
 def test_encoded_rows_decode_again(spark, model):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     texts = [None, "", " ", "One  two\n", "one", "one", "x" * 200000, "a b " * 50000, " " * 3000]
